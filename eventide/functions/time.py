@@ -15,9 +15,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Largest epoch-millisecond magnitude with a timestamp (9999-12-31 end).
+MAX_TIMESTAMP_MS = 253_402_300_799_999
+
+
 def ms_to_timestamp(c: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp (an instant; null stays null)."""
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds to a timestamp (an instant).  Null, and times
+    outside years 1 to 9999, give null instead of failing the query."""
+    x = _col(c)
+    return F.when(x.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(x))
 
 
 def timestamp_to_ms(c: Column | str) -> Column:

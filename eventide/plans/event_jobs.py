@@ -337,3 +337,265 @@ def early_fire_evicting_report(spark: SparkSession, data_dir: str, span_ms: int
     classified = _report_classified(spark, data_dir, ["ts", "user_id", "page", "seq"])
     out = lateness.early_fire_evicting(classified, ["user_id"], F.col("page") == "fire", F.col("page") == "test", span_ms)
     return out.select("user_id", "window_start", "window_end", "kind", "trigger_seq", "n_buffered", "n_events", "max_ts")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements that state each job's result over the same tables
+# (registered as views under their names); the tests compare against them.
+
+_TIMED = "FROM page_events WHERE ts IS NOT NULL AND user_id IS NOT NULL"
+
+
+def _floor_to(col: str, size: int) -> str:
+    return f"({col} - (({col} % {size}) + {size}) % {size})"
+
+
+STRING_SLICE_SQL = """
+SELECT seq, page, substring(page, 1, 2) AS head2, substring(page, 3, 6) AS mid FROM page_events
+"""
+
+STRING_PREDICATES_SQL = """
+SELECT seq, page = 'fire' AS is_fire, page <> 'test' AS not_test,
+       starts_with(page, 'product/') AS is_product, length(page) > 0 AS non_empty
+FROM page_events
+"""
+
+TIME_FUNCTIONS_SQL = f"""
+SELECT seq, epoch_ms(ts) AS event_time,
+       strftime(epoch_ms(ts), '%Y-%m-%d--%H') AS hour_label,
+       {_floor_to('ts', 10000)} AS window_start, {_floor_to('ts', 10000)} + 10000 AS window_end
+FROM page_events
+"""
+
+REDISTRIBUTE_SQL = "SELECT event_id, ts, user_id, page, duration, ingest_ts, seq FROM page_events"
+
+TUMBLING_EVENT_WINDOW_SQL = f"""
+SELECT substring(page, 2, 1) AS key, {_floor_to('ts', 4000)} AS window_start,
+       {_floor_to('ts', 4000)} + 4000 AS window_end, count(*) AS n_events
+FROM page_events WHERE ts IS NOT NULL AND page IS NOT NULL GROUP BY ALL
+"""
+
+SLIDING_EVENT_WINDOW_SQL = f"""
+SELECT substring(page, 2, 1) AS key, {_floor_to('ts', 1000)} - k * 1000 AS window_start,
+       {_floor_to('ts', 1000)} - k * 1000 + 5000 AS window_end, count(*) AS n_events
+FROM page_events CROSS JOIN range(5) r(k) WHERE ts IS NOT NULL AND page IS NOT NULL GROUP BY ALL
+"""
+
+TUMBLING_PROCESSING_WINDOW_SQL = f"""
+WITH t AS (SELECT page, epoch_us(ingest_ts) // 1000 AS ms FROM page_events WHERE page IS NOT NULL)
+SELECT substring(page, 2, 1) AS key, {_floor_to('ms', 4000)} AS window_start,
+       {_floor_to('ms', 4000)} + 4000 AS window_end, count(*) AS n_events
+FROM t GROUP BY ALL
+"""
+
+SLIDING_PROCESSING_WINDOW_SQL = f"""
+WITH t AS (SELECT user_id, epoch_us(ingest_ts) // 1000 AS ms FROM page_events WHERE user_id IS NOT NULL)
+SELECT user_id, {_floor_to('ms', 1000)} - k * 1000 AS window_start,
+       {_floor_to('ms', 1000)} - k * 1000 + 5000 AS window_end, count(*) AS n_events
+FROM t CROSS JOIN range(5) r(k) GROUP BY ALL
+"""
+
+DAILY_PAGE_COUNTS_SQL = f"""
+SELECT page, {_floor_to('ts', 86400000)} AS window_start, {_floor_to('ts', 86400000)} + 86400000 AS window_end,
+       count(*) AS n_events, count(DISTINCT user_id) AS n_users, sum(duration) AS sum_duration
+FROM page_events WHERE ts IS NOT NULL AND page IS NOT NULL GROUP BY ALL
+"""
+
+_SLIDING_ROWS = f"""
+WITH w AS (
+  SELECT *, {_floor_to('ts', 10000)} - k * 10000 AS window_start
+  FROM page_events CROSS JOIN range(3) r(k) WHERE ts IS NOT NULL AND user_id IS NOT NULL)
+"""
+
+
+def _first_row_sql(agg: str) -> str:
+    return _SLIDING_ROWS + f"""
+SELECT user_id, window_start, window_start + 30000 AS window_end,
+       f.e AS event_id, f.t AS ts, f.p AS page, d AS duration, f.s AS seq
+FROM (SELECT user_id, window_start, arg_min({{'e': event_id, 't': ts, 'p': page, 's': seq}}, seq) AS f,
+             {agg}(duration) AS d
+      FROM w GROUP BY user_id, window_start)
+"""
+
+
+WINDOW_SUM_SQL = _first_row_sql("sum")
+WINDOW_MAX_SQL = _first_row_sql("max")
+
+WINDOW_MAX_BY_SQL = _SLIDING_ROWS + """
+SELECT user_id, window_start, window_start + 30000 AS window_end,
+       b.e AS event_id, b.t AS ts, b.p AS page, b.d AS duration, b.s AS seq
+FROM (SELECT user_id, window_start,
+             arg_max({'e': event_id, 't': ts, 'p': page, 'd': duration, 's': seq}, (duration, -seq)) AS b
+      FROM w WHERE duration IS NOT NULL GROUP BY user_id, window_start)
+"""
+
+
+def _top_rows_sql(key: str, where: str) -> str:
+    return f"""
+WITH w AS (
+  SELECT *, {_floor_to('ts', 10000)} - k * 10000 AS window_start
+  FROM page_events CROSS JOIN range(3) r(k) WHERE ts IS NOT NULL AND duration IS NOT NULL AND {where})
+SELECT {key}, window_start, window_end, rank, duration, event_id, seq FROM (
+  SELECT {key}, window_start, window_start + 30000 AS window_end, duration, event_id, seq,
+         CAST(row_number() OVER (PARTITION BY {key}, window_start ORDER BY duration DESC, seq) AS INTEGER) AS rank
+  FROM w) WHERE rank <= 2
+"""
+
+
+WINDOW_TOP_ROWS_SQL = _top_rows_sql("page", "page IS NOT NULL")
+WINDOW_TOP_ROWS_BY_USER_SQL = _top_rows_sql("user_id", "user_id IS NOT NULL")
+
+WINDOW_TOP_GROUPS_SQL = f"""
+WITH w AS (
+  SELECT *, {_floor_to('ts', 10000)} - k * 10000 AS window_start
+  FROM page_events CROSS JOIN range(3) r(k)
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL AND page IS NOT NULL AND duration IS NOT NULL),
+g AS (SELECT user_id, window_start, page, sum(duration) AS sum_duration, count(*) AS n_events
+      FROM w GROUP BY ALL)
+SELECT user_id, window_start, window_end, rank, page, sum_duration, n_events, avg_duration FROM (
+  SELECT *, window_start + 30000 AS window_end, sum_duration / n_events AS avg_duration,
+         CAST(row_number() OVER (PARTITION BY user_id, window_start
+                                 ORDER BY sum_duration / n_events DESC, page) AS INTEGER) AS rank
+  FROM g) WHERE rank <= 2
+"""
+
+EVICTING_WINDOW_SQL = f"""
+WITH w AS (SELECT user_id, ts, page, {_floor_to('ts', 10000)} AS window_start {_TIMED}),
+m AS (SELECT *, max(ts) OVER (PARTITION BY user_id, window_start) AS mx FROM w)
+SELECT user_id, window_start, window_start + 10000 AS window_end, count(*) AS n_before,
+       count(*) FILTER (WHERE ts > mx - 10 AND page IS DISTINCT FROM 'test') AS n_kept, max(ts) AS max_ts
+FROM m GROUP BY user_id, window_start
+"""
+
+
+def _watermarked(delay_ms: int, where: str = "ts IS NOT NULL AND user_id IS NOT NULL") -> str:
+    return f"""
+SELECT *, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay_ms} - 1 AS wm
+FROM page_events WHERE {where}
+"""
+
+
+_SLIDING_COUNTED = f"""
+WITH ev AS ({_watermarked(100)}),
+w AS (SELECT *, {_floor_to('ts', 10000)} - k * 10000 AS window_start FROM ev CROSS JOIN range(3) r(k)),
+c AS (SELECT * FROM w WHERE wm IS NULL OR wm < window_start + 30000 - 1)
+"""
+
+SLIDING_WINDOW_ANALYTICS_SQL = _SLIDING_COUNTED + """
+SELECT user_id, window_start, window_start + 30000 AS window_end, count(*) AS n_events,
+       sum(duration) AS sum_duration, avg(duration) AS avg_duration, max(duration) AS max_duration,
+       arg_max(event_id, (duration, -seq)) FILTER (WHERE duration IS NOT NULL) AS max_event_id
+FROM c GROUP BY user_id, window_start
+"""
+
+STREAM_RESTART_WINDOW_COUNTS_SQL = _SLIDING_COUNTED + """
+SELECT user_id, window_start, window_start + 30000 AS window_end, count(*) AS n_events
+FROM c GROUP BY user_id, window_start
+"""
+
+_REPORT_CLASSIFIED = f"""
+WITH ev AS ({_watermarked(30000)}),
+w AS (SELECT *, {_floor_to('ts', 10000)} AS window_start FROM ev),
+c AS (SELECT *, CASE WHEN wm IS NULL OR wm < window_start + 10000 - 1 THEN 'on_time'
+                     WHEN wm < window_start + 10000 - 1 + 2000 THEN 'late_accepted'
+                     ELSE 'late_dropped' END AS cls FROM w)
+"""
+
+LATE_WINDOW_REPORT_SQL = _REPORT_CLASSIFIED + """
+SELECT user_id, window_start, window_start + 10000 AS window_end, count(*) AS n_events,
+       count(*) FILTER (WHERE cls = 'late_accepted') AS n_late_accepted,
+       'start:' || window_start || ',end:' || (window_start + 10000) || ' count:' || count(*) AS report
+FROM c WHERE cls <> 'late_dropped' GROUP BY user_id, window_start
+"""
+
+LATE_DATA_OUTPUT_SQL = _REPORT_CLASSIFIED + """
+SELECT seq, event_id, user_id, ts, page, duration, window_start, wm AS watermark_ms
+FROM c WHERE cls = 'late_dropped'
+"""
+
+LATENESS_CLASS_SUMMARY_SQL = _REPORT_CLASSIFIED + """
+SELECT window_start, window_start + 10000 AS window_end, cls AS lateness_class, count(*) AS n_rows
+FROM c GROUP BY ALL
+"""
+
+EARLY_FIRE_WINDOW_SQL = _REPORT_CLASSIFIED + """,
+k AS (SELECT * FROM c WHERE cls <> 'late_dropped'),
+r AS (SELECT *,
+        count(*) FILTER (WHERE cls = 'on_time') OVER (PARTITION BY user_id, window_start ORDER BY seq
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_on,
+        count(*) OVER (PARTITION BY user_id, window_start ORDER BY seq
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_all
+      FROM k)
+SELECT user_id, window_start, window_start + 10000 AS window_end, 'early' AS kind, seq AS trigger_seq, n_on AS n_events
+FROM r WHERE cls = 'on_time' AND page = 'fire'
+UNION ALL
+SELECT user_id, window_start, window_start + 10000, 'on_time', NULL, count(*)
+FROM k WHERE cls = 'on_time' GROUP BY user_id, window_start
+UNION ALL
+SELECT user_id, window_start, window_start + 10000, 'late', seq, n_all FROM r WHERE cls = 'late_accepted'
+"""
+
+WATERMARK_AUDIT_SQL = f"""
+WITH ev AS ({_watermarked(1000, "ts IS NOT NULL")})
+SELECT seq, event_id, ts, wm AS watermark_ms, epoch_us(ingest_ts) // 1000 AS processing_ms,
+       epoch_us(ingest_ts) // 1000 - ts AS lag_ms
+FROM ev
+"""
+
+BROADCAST_ENRICH_SQL = """
+WITH p AS (SELECT user_id, arg_max({'n': name, 'r': region}, seq) AS s FROM profile_updates GROUP BY user_id)
+SELECT e.seq, e.event_id, e.user_id, e.page, p.s.n AS name, p.s.r AS region
+FROM page_events e LEFT JOIN p ON e.user_id = p.user_id
+"""
+
+EVENT_ENRICHMENT_SQL = """
+WITH m AS (
+  SELECT e.seq, arg_max({'n': u.name, 'r': u.region}, (u.ingest_ts, u.seq)) AS s
+  FROM page_events e JOIN profile_updates u ON u.user_id = e.user_id AND u.ingest_ts <= e.ingest_ts
+  GROUP BY e.seq)
+SELECT e.seq, e.event_id, e.user_id, e.page, m.s.n AS name, m.s.r AS region
+FROM page_events e LEFT JOIN m ON e.seq = m.seq
+"""
+
+ENRICHED_REGION_WINDOW_COUNTS_SQL = f"""
+WITH p AS (SELECT user_id, arg_max({{'r': region}}, seq) AS s FROM profile_updates GROUP BY user_id),
+e AS (SELECT e.ts, e.user_id, p.s.r AS region FROM page_events e LEFT JOIN p ON e.user_id = p.user_id
+      WHERE e.ts IS NOT NULL)
+SELECT region, {_floor_to('ts', 3600000)} AS window_start, {_floor_to('ts', 3600000)} + 3600000 AS window_end,
+       count(*) AS n_events, count(DISTINCT user_id) AS n_users
+FROM e GROUP BY ALL
+"""
+
+WINDOW_COGROUP_SQL = f"""
+WITH b AS (
+  SELECT user_id, {_floor_to('ts', 5000)} AS ws, 0 AS side, seq, page AS v {_TIMED}
+  UNION ALL
+  SELECT user_id, {_floor_to('updated_ms', 5000)}, 1, seq, name FROM profile_updates
+  WHERE user_id IS NOT NULL AND updated_ms IS NOT NULL)
+SELECT user_id, ws AS window_start, ws + 5000 AS window_end,
+       coalesce(string_agg(v, '' ORDER BY side, seq), '') AS joined,
+       count(*) FILTER (WHERE side = 0) AS n_left, count(*) FILTER (WHERE side = 1) AS n_right
+FROM b GROUP BY user_id, ws
+"""
+
+WINDOW_JOIN_SQL = f"""
+WITH l AS (SELECT user_id, {_floor_to('ts', 5000)} AS ws, seq, page {_TIMED}),
+r AS (SELECT user_id, {_floor_to('updated_ms', 5000)} AS ws, seq, name FROM profile_updates
+      WHERE user_id IS NOT NULL AND updated_ms IS NOT NULL)
+SELECT l.user_id, l.ws AS window_start, l.ws + 5000 AS window_end, l.seq AS event_seq, r.seq AS update_seq,
+       l.page, r.name
+FROM l JOIN r ON l.user_id = r.user_id AND l.ws = r.ws
+"""
+
+KEYED_HISTORY_SQL = """
+SELECT seq, user_id,
+       list_slice(list_filter(list(page) OVER (PARTITION BY user_id ORDER BY seq
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                              lambda x: x IS NOT NULL), -10, -1) AS pages
+FROM page_events WHERE user_id IS NOT NULL
+"""
+
+USER_PAGE_HISTORY_SQL = """
+SELECT user_id, list(page ORDER BY seq) AS pages, count(*) AS n_pages
+FROM page_events WHERE user_id IS NOT NULL AND page IS NOT NULL GROUP BY user_id
+"""

@@ -80,3 +80,74 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = records.parse_event_records(raw_records(spark, data_dir, ["topic", "value"]))
     lines = parsed.filter("ok").select(F.lit("lines").alias("origin"), *EVENT_FIELDS)
     return routing.union_all(typed, lines)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements that state each job's result over the same tables
+# (registered as views under their names); the tests compare against them.
+
+
+def _fields_sql(value: str = "value") -> str:
+    """The record's fields on its topic's separator, trailing empties dropped."""
+    return (
+        f"CASE WHEN {value} IS NULL THEN NULL WHEN {value} = '' THEN [''] "
+        f"WHEN topic = 'page-log-ssv' THEN (CASE WHEN rtrim({value}, ' ') = '' THEN []::VARCHAR[] "
+        f"ELSE string_split(rtrim({value}, ' '), ' ') END) "
+        f"ELSE (CASE WHEN rtrim({value}, ',') = '' THEN []::VARCHAR[] ELSE string_split(rtrim({value}, ','), ',') END) END"
+    )
+
+
+def _long_sql(f: str) -> str:
+    return f"CASE WHEN regexp_full_match({f}, '-?[0-9]+') THEN TRY_CAST({f} AS BIGINT) END"
+
+
+def _double_sql(f: str) -> str:
+    body = f"regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    pattern = "[\\x00-\\x20]*[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)[\\x00-\\x20]*"
+    return f"CASE WHEN regexp_full_match({f}, '{pattern}') THEN TRY_CAST({body} AS DOUBLE) END"
+
+
+_PARSED = f"""
+WITH f AS (SELECT *, {_fields_sql()} AS fs FROM event_lines),
+p AS (SELECT *, {_long_sql('fs[1]')} AS c0, {_long_sql('fs[2]')} AS c1, {_long_sql('fs[3]')} AS c2,
+             fs[4] AS c3, {_double_sql('fs[5]')} AS c4 FROM f),
+q AS (SELECT *, coalesce(len(fs) >= 5 AND c0 IS NOT NULL AND c1 IS NOT NULL AND c2 IS NOT NULL
+                         AND c4 IS NOT NULL, false) AS ok FROM p)
+"""
+
+STRING_SPLIT_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, fs AS fields, fs[2] AS field_1
+FROM (SELECT *, {_fields_sql()} AS fs FROM event_lines)
+"""
+
+CASTS_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, {_long_sql('fs[1]')} AS id_long, {_double_sql('fs[5]')} AS duration_double,
+       CAST({_long_sql('fs[1]')} AS VARCHAR) AS id_text
+FROM (SELECT *, {_fields_sql()} AS fs FROM event_lines)
+"""
+
+PARSE_RECORDS_SQL = _PARSED + """
+SELECT topic, kafka_partition, kafka_offset, ok,
+       CASE WHEN ok THEN c0 END AS event_id, CASE WHEN ok THEN c1 END AS ts, CASE WHEN ok THEN c2 END AS user_id,
+       CASE WHEN ok THEN c3 END AS page, CASE WHEN ok THEN c4 END AS duration
+FROM q
+"""
+
+KAFKA_EVENT_INGEST_SQL = _PARSED + """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, c0 AS event_id, c1 AS ts, c2 AS user_id, c3 AS page,
+       c4 AS duration, epoch_ms(c1) AS event_time
+FROM q WHERE ok
+"""
+
+KAFKA_EVENT_TIME_SOURCE_SQL = _PARSED + """,
+b AS (SELECT min(kafka_ts) AS lo, max(kafka_ts) AS hi FROM event_lines)
+SELECT DISTINCT topic, kafka_partition, kafka_offset, value,
+       CASE WHEN ok THEN epoch_ms(c1) END AS event_time
+FROM q, b WHERE kafka_ts > lo + (hi - lo) / 2
+"""
+
+UNION_ALL_SQL = _PARSED + """
+SELECT 'events' AS origin, event_id, ts, user_id, page, duration FROM page_events
+UNION ALL
+SELECT 'lines', c0, c1, c2, c3, c4 FROM q WHERE ok
+"""

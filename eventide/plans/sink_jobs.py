@@ -30,9 +30,15 @@ EVENT_SCHEMA = T.StructType(
 TARGET_COLS = ["event_id", "ts", "user_id", "page", "duration", "updated_at"]
 
 
+# Text formats write timestamps with microseconds, so nothing is lost.
+TEXT_FORMAT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def format_sink(spark: SparkSession, data_dir: str, fmt: str = "json", **options: str) -> DataFrame:
     """Write the event log through a chosen format and read it back with
     the input's schema."""
+    if fmt in ("json", "csv"):
+        options = {**TEXT_FORMAT_OPTIONS, **options}
     src = read_table(spark, data_dir, "page_events", EVENT_SCHEMA.names)
     path = scratch_path(spark, f"format-sink-{fmt}")
     files.write_format(src, path, fmt, **options)
@@ -142,3 +148,32 @@ def event_exactly_once_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     append_events_once(spark, data_dir, table, checkpoint)
     cols = ["seq", "event_id", "ts", "user_id", "page", "duration"]
     return tables.read_batches(spark, table).select(*cols)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements that state what each written output reads back as.
+
+FORMAT_SINK_SQL = "SELECT event_id, ts, user_id, page, duration, ingest_ts, seq FROM page_events"
+
+KAFKA_FORWARD_SQL = "SELECT value FROM event_lines WHERE value IS NOT NULL"
+
+HOURLY_FILE_ARCHIVE_SQL = """
+SELECT strftime(kafka_ts, '%Y-%m-%d--%H') AS bucket, value AS line
+FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, value FROM event_lines WHERE value IS NOT NULL)
+"""
+
+PROFILE_PARQUET_EXPORT_SQL = """
+SELECT uid, info FROM profile_records
+WHERE uid IS NOT NULL AND info IS NOT NULL AND NOT coalesce(list_bool_or(list_transform(map_values(info), lambda v: v IS NULL)), false)
+"""
+
+EVENT_UPSERT_TO_TABLE_SQL = """
+WITH latest AS (
+  SELECT event_id, arg_max({'ts': ts, 'u': user_id, 'p': page, 'd': duration, 'at': ingest_ts}, seq) AS r
+  FROM page_events GROUP BY event_id)
+SELECT event_id, r.ts AS ts, r.u AS user_id, r.p AS page, r.d AS duration, r.at AS updated_at FROM latest
+UNION ALL
+SELECT * FROM stored_events WHERE event_id NOT IN (SELECT event_id FROM page_events)
+"""
+
+EVENT_EXACTLY_ONCE_INSERT_SQL = "SELECT seq, event_id, ts, user_id, page, duration FROM page_events"

@@ -84,3 +84,36 @@ def map_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(info.isNotNull(), F.size(info)).cast("int").alias("n_keys"),
         F.when(info.isNotNull(), F.array_sort(F.map_keys(info))).alias("keys"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements that state each job's result over the same tables
+# (registered as views under their names); the tests compare against them.
+
+STRING_FORMAT_SQL = """
+SELECT seq, '(' || coalesce(address, 'null') || ',' || coalesce(CAST(cnt AS VARCHAR), 'null') || ')' AS tuple_text,
+       coalesce(name, 'null') || '@' || coalesce(address, 'null') AS label
+FROM user_tallies
+"""
+
+ARITHMETIC_SQL = """
+SELECT seq, cnt, cnt % 2 AS rem2, cnt + 1 AS plus1, cnt // 2 AS half, cnt - 1 AS minus1,
+       CASE WHEN cnt IS NOT NULL THEN greatest(cnt, 10) END AS at_least_10
+FROM user_tallies
+"""
+
+ROLLING_ADDRESS_TOTALS_SQL = """
+SELECT seq, address, id, cnt, sum(cnt) OVER w AS sum_cnt, min(cnt) OVER w AS min_cnt,
+       first_value(id) OVER w AS first_id, first_value(name) OVER w AS first_name,
+       (arg_min({'i': id, 's': seq}, (cnt, seq)) OVER w).i AS min_by_id,
+       (arg_min({'i': id, 's': seq}, (cnt, seq)) OVER w).s AS min_by_seq
+FROM user_tallies WHERE address IS NOT NULL AND cnt IS NOT NULL
+WINDOW w AS (PARTITION BY address ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+MAP_FUNCTIONS_SQL = """
+SELECT uid,
+       CASE WHEN info IS NULL OR NOT map_contains(info, 'lang') THEN 'unknown' ELSE map_extract_value(info, 'lang') END AS lang,
+       CAST(cardinality(info) AS INTEGER) AS n_keys, list_sort(map_keys(info)) AS keys
+FROM profile_records
+"""

@@ -156,3 +156,65 @@ def shard_concat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     src = lines(spark, data_dir, ["source", "line_no", "arrival_ts", "value"])
     return ordered_concat(src, "source", ["arrival_ts", "line_no"], F.unix_micros("arrival_ts"), "value", "", "concat", "n_rows")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements that state each job's result over the same tables
+# (registered as views under their names); the tests compare against them.
+# Case mapping is left out: DuckDB maps some letters differently (for
+# example it upper-cases 'ß' to 'ẞ' where Unicode full mapping gives 'SS').
+
+# Space tokens with trailing empty tokens dropped, as a DuckDB list.
+_TOKENS = (
+    "CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(value, ' '), ' ') END"
+)
+
+FILTER_ROWS_SQL = """
+SELECT 'line' AS kind, line_no AS ref, value AS text FROM text_lines WHERE length(value) > 0
+UNION ALL
+SELECT 'tally', seq, CAST(cnt AS VARCHAR) FROM user_tallies WHERE cnt IS NOT NULL AND cnt % 2 = 0
+"""
+
+PARSE_WITH_RAW_OUTPUT_SQL = f"""
+SELECT source, line_no, t[1] AS first, t[2] AS second
+FROM (SELECT source, line_no, {_TOKENS} AS t FROM text_lines)
+"""
+
+PREFIX_SIDE_OUTPUT_SQL = "SELECT source, line_no, value FROM text_lines WHERE starts_with(value, 'hello')"
+
+PREFIX_SPLIT_ROUTE_SQL = """
+SELECT source, line_no, value, CASE WHEN starts_with(value, 'hello') THEN 'hello' ELSE 'other' END AS route
+FROM text_lines
+"""
+
+CO_FLAT_MAP_SQL = f"""
+SELECT 'text' AS side, unnest({_TOKENS}) AS out FROM text_lines
+UNION ALL
+SELECT 'number', CAST(cnt AS VARCHAR) FROM user_tallies WHERE cnt IS NOT NULL
+"""
+
+TEXT_WORD_TOTALS_SQL = f"""
+SELECT word, count(*) AS n FROM (SELECT unnest({_TOKENS}) AS word FROM text_lines) GROUP BY word
+"""
+
+RUNNING_WORD_COUNT_SQL = f"""
+WITH t AS (
+  SELECT source, line_no, arrival_ts, unnest(range(0, len({_TOKENS}))) AS i, {_TOKENS} AS toks FROM text_lines)
+SELECT source, line_no, CAST(i AS INTEGER) AS pos, toks[i + 1] AS word,
+       count(*) OVER (PARTITION BY toks[i + 1] ORDER BY arrival_ts, source, line_no, i
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_n
+FROM t
+"""
+
+RUNNING_CONCAT_SQL = """
+SELECT source, line_no,
+       string_agg(value, '') OVER (PARTITION BY source ORDER BY arrival_ts, line_no
+                                   ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS concat
+FROM text_lines
+"""
+
+SHARD_CONCAT_TOTALS_SQL = """
+SELECT source, string_agg(value, '' ORDER BY arrival_ts, line_no) AS concat, count(*) AS n_rows
+FROM text_lines GROUP BY source
+"""

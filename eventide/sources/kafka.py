@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import ms_to_timestamp
 from eventide.operators import records
 
 NAME_COLS = ["topic", "kafka_partition", "kafka_offset"]
@@ -64,7 +65,7 @@ def with_event_time(df: DataFrame, zero_delay_watermark: bool = True) -> DataFra
     """Add ``event_time`` from field 1 (epoch ms) of a parsable value, else
     null.  On a stream a zero-delay watermark is put on it."""
     parsed = records.parse_event_records(df, keep_value=True)
-    out = parsed.withColumn("event_time", F.timestamp_millis(F.col("ts"))).drop("ok", *[n for n, _ in records.EVENT_FIELDS])
+    out = parsed.withColumn("event_time", ms_to_timestamp(F.col("ts"))).drop("ok", *[n for n, _ in records.EVENT_FIELDS])
     if df.isStreaming and zero_delay_watermark:
         out = out.withWatermark("event_time", "0 seconds")
     return out
@@ -79,7 +80,7 @@ def ingest_events(df: DataFrame, watermark: str | None = None) -> tuple[DataFram
     """
     unique = distinct_records(df, watermark)
     good, bad = records.split_parsed(unique)
-    good = good.withColumn("event_time", F.timestamp_millis(F.col("ts")))
+    good = good.withColumn("event_time", ms_to_timestamp(F.col("ts")))
     return good, bad
 
 
