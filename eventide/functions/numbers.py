@@ -34,16 +34,10 @@ def parse_long(c: Column | str) -> Column:
 
 def parse_double(c: Column | str) -> Column:
     """Text to a double: a decimal or exponent number, NaN or Infinity, with
-    surrounding spaces allowed; anything else gives null."""
+    surrounding spaces allowed; anything else gives null.  Spark's cast
+    reads every form the pattern admits, so one match and one cast do."""
     v = _col(c)
-    body = F.regexp_replace(v, r"^[\x{0000}-\x{0020}]+|[\x{0000}-\x{0020}]+$", "")
-    unsigned = F.regexp_replace(body, r"^[+-]", "")
-    negative = body.startswith("-")
-    special = (
-        F.when(unsigned == "NaN", F.lit(float("nan")))
-        .when(unsigned == "Infinity", F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-    )
-    return F.when(v.rlike(DOUBLE_TEXT), F.coalesce(special, body.try_cast("double")))
+    return F.when(v.rlike(DOUBLE_TEXT), v.try_cast("double"))
 
 
 def long_text(c: Column | str) -> Column:

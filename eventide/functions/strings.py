@@ -29,17 +29,21 @@ def control_trim(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
 
 
-def split_dropping_trailing(c: Column | str, separator: str) -> Column:
+def split_dropping_trailing(c: Column | str, separator: str | Column) -> Column:
     """Split on a literal separator and drop trailing empty strings.
 
     This is the classic split-with-limit-zero rule: ``"a,,b,,"`` gives
     ``["a", "", "b"]``, a value made only of separators gives ``[]`` and the
     empty string gives ``[""]``.  Leading and inner empty fields are kept.
-    A null value gives null.
+    A null value gives null.  ``separator`` is a literal string, or a
+    column holding an already regex-escaped separator per row.
     """
     v = _col(c)
-    sep = re.escape(separator)
-    stripped = F.regexp_replace(v, f"(?:{sep})+$", "")
+    if isinstance(separator, str):
+        sep = F.lit(re.escape(separator))
+    else:
+        sep = separator
+    stripped = F.regexp_replace(v, F.concat(F.lit("(?:"), sep, F.lit(")+$")), F.lit(""))
     return (
         F.when(v.isNull(), F.lit(None))
         .when(v == "", F.array(F.lit("")))

@@ -9,6 +9,7 @@ converts; otherwise it is rejected as a whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,22 @@ TOPIC_SEPARATORS: Mapping[str, str] = {"page-log": ",", "page-log-ssv": " "}
 DEFAULT_SEPARATOR = ","
 
 
+def separator_of(
+    topic: Column | None,
+    separators: Mapping[str, str] = TOPIC_SEPARATORS,
+    default_separator: str = DEFAULT_SEPARATOR,
+) -> Column:
+    """The regex-escaped separator of each row's topic."""
+    out = F.lit(re.escape(default_separator))
+    if topic is None or not separators:
+        return out
+    expr = None
+    for name, sep in separators.items():
+        lit = F.lit(re.escape(sep))
+        expr = F.when(topic == name, lit) if expr is None else expr.when(topic == name, lit)
+    return expr.otherwise(out)
+
+
 def record_fields(
     value: Column,
     topic: Column | None = None,
@@ -39,15 +56,24 @@ def record_fields(
     default_separator: str = DEFAULT_SEPARATOR,
 ) -> Column:
     """The record's fields, split on the separator of its topic with
-    trailing empty fields dropped."""
-    out = split_dropping_trailing(value, default_separator)
-    if topic is None:
-        return out
+    trailing empty fields dropped.  Each topic's trailing separators are
+    stripped with its own fixed pattern; the split uses a single-character
+    separator, which splits without a regular expression."""
+    if topic is None or not separators:
+        return split_dropping_trailing(value, default_separator)
+    sep = separator_of(topic, separators, default_separator)
+    stripped = F.regexp_replace(value, f"(?:{re.escape(default_separator)})+$", "")
     expr = None
-    for name, sep in separators.items():
-        branch = split_dropping_trailing(value, sep)
+    for name, s in separators.items():
+        branch = F.regexp_replace(value, f"(?:{re.escape(s)})+$", "")
         expr = F.when(topic == name, branch) if expr is None else expr.when(topic == name, branch)
-    return expr.otherwise(out) if expr is not None else out
+    stripped = expr.otherwise(stripped)
+    return (
+        F.when(value.isNull(), F.lit(None))
+        .when(value == "", F.array(F.lit("")))
+        .when(stripped == "", F.array().cast("array<string>"))
+        .otherwise(F.split(stripped, sep, -1))
+    )
 
 
 def _convert(field: Column, kind: str) -> Column:
@@ -92,6 +118,13 @@ def _all(conds: list[Column]) -> Column:
     return acc
 
 
+def leading_fields(value: Column, topic: Column | None, n: int, separators: Mapping[str, str] = TOPIC_SEPARATORS) -> Column:
+    """The first ``n`` fields of a record (the rest stays in one more
+    element).  Dropping trailing empty fields never changes these when the
+    last typed field must be non-empty, so no pattern is needed."""
+    return F.split(value, separator_of(topic, separators), n + 1)
+
+
 def parse_event_records(
     df: DataFrame,
     value_col: str = "value",
@@ -100,9 +133,18 @@ def parse_event_records(
     separators: Mapping[str, str] = TOPIC_SEPARATORS,
     keep_value: bool = False,
 ) -> DataFrame:
-    """Add ``ok`` and the typed event fields to every row; no row is dropped."""
+    """Add ``ok`` and the typed event fields to every row; no row is dropped.
+
+    The record is split once with a field limit; the last declared field
+    is numeric and so never empty when valid, which makes the limited
+    split agree with the split that drops trailing empty fields.
+    """
     topic = F.col(topic_col) if topic_col else None
-    with_fields = df.withColumn("_fields", record_fields(F.col(value_col), topic, separators))
+    if schema[-1][1] == "string":
+        fields = record_fields(F.col(value_col), topic, separators)
+    else:
+        fields = leading_fields(F.col(value_col), topic, len(schema), separators)
+    with_fields = df.withColumn("_fields", fields)
     parsed = parse_fields(with_fields, "_fields", schema)
     if not keep_value:
         parsed = parsed.drop(value_col)
@@ -117,21 +159,28 @@ def parse_strict(df: DataFrame, **kwargs) -> DataFrame:
     return parsed.withColumn("ok", F.when(F.col("ok"), F.lit(True)).otherwise(failed.cast("boolean"))).drop(value_col)
 
 
+def rows_where(df: DataFrame, cond: Column, columns: Sequence[str]) -> DataFrame:
+    """Rows where ``cond`` holds, keeping ``columns``.
+
+    Written as a generator over a zero- or one-element array: the optimizer
+    would push a plain filter below the parsing projection and evaluate the
+    parse twice (once for the condition, once for the output); a generator
+    keeps one evaluation per row.
+    """
+    picked = F.when(F.coalesce(cond, F.lit(False)), F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(F.coalesce(picked, F.array().cast(f"array<{df.select(F.struct(*columns)).schema[0].dataType.simpleString()}>"))))
+
+
 def split_parsed(df: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
     """Lenient parse: ``(parsed, quarantine)``.  The quarantine keeps the
     rejected rows with their raw value and a reason."""
     parsed = parse_event_records(df, keep_value=True, **kwargs)
     value_col = kwargs.get("value_col", "value")
     names = [n for n, _ in kwargs.get("schema", EVENT_FIELDS)]
-    good = parsed.filter("ok").drop("ok", value_col)
-    bad = (
-        parsed.filter(~F.col("ok"))
-        .drop("ok", *names)
-        .withColumn(
-            "reason",
-            F.when(F.col(value_col).isNull(), F.lit("null value")).otherwise(F.lit("does not parse")),
-        )
-    )
+    rest = [c for c in parsed.columns if c not in (value_col, "ok", *names)]
+    good = rows_where(parsed, F.col("ok"), [*rest, *names])
+    reason = F.when(F.col(value_col).isNull(), F.lit("null value")).otherwise(F.lit("does not parse"))
+    bad = rows_where(parsed.withColumn("reason", reason), ~F.col("ok"), [*rest, value_col, "reason"])
     return good, bad
 
 

@@ -77,8 +77,8 @@ def kafka_event_time_source(spark: SparkSession, data_dir: str, start=None) -> D
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event log and the parsable raw records as one event stream."""
     typed = read_table(spark, data_dir, "page_events", EVENT_FIELDS).select(F.lit("events").alias("origin"), *EVENT_FIELDS)
-    parsed = records.parse_event_records(raw_records(spark, data_dir, ["topic", "value"]))
-    lines = parsed.filter("ok").select(F.lit("lines").alias("origin"), *EVENT_FIELDS)
+    parsed, _ = records.split_parsed(raw_records(spark, data_dir, ["topic", "value"]))
+    lines = parsed.select(F.lit("lines").alias("origin"), *EVENT_FIELDS)
     return routing.union_all(typed, lines)
 
 
