@@ -36,10 +36,15 @@ def with_watermark(
     delay_ms: int = 0,
     out_col: str = "watermark_ms",
     per_block: int | None = None,
+    prior_max: int | None = None,
 ) -> DataFrame:
-    """Add the watermark in force before each row (null for the first)."""
+    """Add the watermark in force before each row (null for the first).
+
+    ``prior_max`` is the largest time seen before this input (a stream's
+    earlier micro-batches); rows then also see it."""
     out = prefix_max_before(df, ts_col, order_col, "_max_before", per_block=per_block)
-    return out.withColumn(out_col, F.col("_max_before") - F.lit(int(delay_ms)) - F.lit(1)).drop("_max_before")
+    before = F.col("_max_before") if prior_max is None else F.greatest(F.col("_max_before"), F.lit(int(prior_max)))
+    return out.withColumn(out_col, before - F.lit(int(delay_ms)) - F.lit(1)).drop("_max_before")
 
 
 def lateness_class(window_end: Column, watermark: Column, lateness_ms: int) -> Column:
@@ -61,9 +66,10 @@ def classify_rows(
     ts_col: str = "ts",
     order_col: str = "seq",
     per_block: int | None = None,
+    prior_max: int | None = None,
 ) -> DataFrame:
     """One row per (row, window) with ``watermark_ms`` and ``lateness_class``."""
-    marked = with_watermark(df, ts_col, order_col, delay_ms, per_block=per_block)
+    marked = with_watermark(df, ts_col, order_col, delay_ms, per_block=per_block, prior_max=prior_max)
     windowed = assign_windows(marked, ts_col, size, slide)
     return windowed.withColumn("lateness_class", lateness_class(F.col("window_end"), F.col("watermark_ms"), lateness_ms))
 
