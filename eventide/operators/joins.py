@@ -22,7 +22,7 @@ from eventide.functions.time import ms_to_timestamp
 from eventide.operators.scan import running
 from eventide.operators.windows import bounds_ms, window_of
 
-# Largest dimension, in bytes as Spark estimates it after the latest-row
+# Largest dimension, in bytes of its values after the latest-row
 # aggregate, that is shipped whole to every task.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -33,13 +33,21 @@ def latest_per_key(dim: DataFrame, key: str, order_col: str, values: Sequence[st
     return dim.groupBy(key).agg(best.alias("_row")).select(key, *[F.col(f"_row.{v}").alias(v) for v in values])
 
 
-def measured_bytes(df: DataFrame) -> int | None:
-    """Spark's size estimate of a plan, or None when it cannot tell."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes()))
-    except Exception:
-        return None
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of the rows' values: strings by their UTF-8 length, other
+    values at 8 bytes (16 for a null-free row overhead).  One aggregate
+    over the (small) dimension gives a proven size, not an estimate."""
+    parts = [F.lit(16)]
+    for field in df.schema.fields:
+        name = F.col(f"`{field.name}`")
+        if field.dataType.typeName() == "string":
+            parts.append(F.coalesce(F.octet_length(name), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return int(df.agg(F.sum(total.cast("bigint")).alias("b")).first()["b"] or 0)
 
 
 def enrich_latest(
@@ -50,12 +58,12 @@ def enrich_latest(
 ) -> DataFrame:
     """Left join events to the current dimension row of their key.
 
-    The dimension side is broadcast when its estimated size is known and
-    under ``limit_bytes``; otherwise the join shuffles both sides (and
-    adaptive execution can still switch to a broadcast at run time).
+    The dimension side is broadcast when its measured size is under
+    ``limit_bytes``, so the events are never shuffled for the join;
+    otherwise the join shuffles both sides (and adaptive execution can
+    still switch to a broadcast at run time).
     """
-    size = measured_bytes(dim_latest)
-    right = F.broadcast(dim_latest) if size is not None and size <= limit_bytes else dim_latest
+    right = F.broadcast(dim_latest) if measured_bytes(dim_latest) <= limit_bytes else dim_latest
     return events.join(right, key, "left")
 
 
