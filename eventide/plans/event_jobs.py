@@ -339,7 +339,7 @@ def early_fire_evicting_report(spark: SparkSession, data_dir: str, span_ms: int
     return out.select("user_id", "window_start", "window_end", "kind", "trigger_seq", "n_buffered", "n_events", "max_ts")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements that state each job's result over the same tables
 # (registered as views under their names); the tests compare against them.
 

@@ -82,7 +82,7 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.union_all(typed, lines)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements that state each job's result over the same tables
 # (registered as views under their names); the tests compare against them.
 

@@ -150,7 +150,7 @@ def event_exactly_once_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_batches(spark, table).select(*cols)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements that state what each written output reads back as.
 
 FORMAT_SINK_SQL = "SELECT event_id, ts, user_id, page, duration, ingest_ts, seq FROM page_events"
@@ -177,3 +177,26 @@ SELECT * FROM stored_events WHERE event_id NOT IN (SELECT event_id FROM page_eve
 """
 
 EVENT_EXACTLY_ONCE_INSERT_SQL = "SELECT seq, event_id, ts, user_id, page, duration FROM page_events"
+
+KAFKA_LINES_TO_UPSERT_SQL = """
+WITH f AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, value,
+         CASE WHEN topic = 'page-log-ssv' THEN string_split(value, ' ') ELSE string_split(value, ',') END AS fs
+  FROM event_lines WHERE value IS NOT NULL),
+p AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(fs[1], '-?[0-9]+') THEN TRY_CAST(fs[1] AS BIGINT) END AS c0,
+         CASE WHEN regexp_full_match(fs[2], '-?[0-9]+') THEN TRY_CAST(fs[2] AS BIGINT) END AS c1,
+         CASE WHEN regexp_full_match(fs[3], '-?[0-9]+') THEN TRY_CAST(fs[3] AS BIGINT) END AS c2,
+         fs[4] AS c3,
+         CASE WHEN regexp_full_match(fs[5], '[\\x00-\\x20]*[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)[\\x00-\\x20]*')
+              THEN TRY_CAST(regexp_replace(fs[5], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE) END AS c4
+  FROM f),
+latest AS (
+  SELECT c0 AS event_id, arg_max({'ts': c1, 'u': c2, 'p': c3, 'd': c4, 'at': kafka_ts}, (kafka_ts, kafka_offset)) AS r
+  FROM p WHERE len(fs) >= 5 AND c0 IS NOT NULL AND c1 IS NOT NULL AND c2 IS NOT NULL AND c4 IS NOT NULL
+  GROUP BY c0)
+SELECT event_id, r.ts AS ts, r.u AS user_id, r.p AS page, r.d AS duration, r.at AS updated_at FROM latest
+UNION ALL
+SELECT * FROM stored_events WHERE event_id NOT IN (SELECT event_id FROM latest)
+"""

@@ -158,7 +158,7 @@ def shard_concat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_concat(src, "source", ["arrival_ts", "line_no"], F.unix_micros("arrival_ts"), "value", "", "concat", "n_rows")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements that state each job's result over the same tables
 # (registered as views under their names); the tests compare against them.
 # Case mapping is left out: DuckDB maps some letters differently (for

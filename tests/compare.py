@@ -1,8 +1,8 @@
 """Compare a Spark result with a DuckDB result as multisets of rows.
 
 Values are normalised so the two engines agree on representation:
-timestamps become epoch microseconds, floats are rounded to 9 significant
-digits (NaN and infinities become text), lists become tuples and maps
+timestamps become epoch microseconds, floats are rounded to 12 significant
+digits and compared with a tolerance (NaN and infinities become text), lists become tuples and maps
 sorted tuples.
 """
 
