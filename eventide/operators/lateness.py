@@ -94,6 +94,64 @@ def late_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("lateness_class") == LATE_DROPPED)
 
 
+def _emissions(
+    classified: DataFrame,
+    keys: Sequence[str],
+    marker: Column,
+    order_col: str,
+    ts_col: str | None = None,
+) -> DataFrame:
+    """One pass over each ``(key, window)`` partition that turns every
+    counted row into the emissions it causes: ``early`` at an on-time
+    marker row, ``late`` at an accepted late row, and ``on_time`` at the
+    last on-time row (the window-end firing, which counts every on-time
+    row).  Columns: key columns, window bounds, ``kind``, ``trigger_seq``,
+    ``_upto`` (last row counted), ``n_events`` and, with ``ts_col``,
+    ``max_ts`` (largest time counted)."""
+    counted = classified.filter(F.col("lateness_class") != LATE_DROPPED)
+    part = [*keys, "window_start"]
+    order = F.col(order_col)
+    w_run = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_all = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_on_time = F.col("lateness_class") == ON_TIME
+    running = counted.withColumns(
+        {
+            "_n_on_time": F.count(F.when(is_on_time, F.lit(1))).over(w_run),
+            "_n_all": F.count(F.lit(1)).over(w_run),
+            "_last_on_time": F.max(F.when(is_on_time, order)).over(w_all),
+            "_on_time_total": F.count(F.when(is_on_time, F.lit(1))).over(w_all),
+        }
+    )
+    if ts_col is not None:
+        running = running.withColumns(
+            {
+                "_max_on_time": F.max(F.when(is_on_time, F.col(ts_col))).over(w_run),
+                "_max_all": F.max(ts_col).over(w_run),
+                "_max_on_time_total": F.max(F.when(is_on_time, F.col(ts_col))).over(w_all),
+            }
+        )
+
+    def emission(kind: str, trigger: Column, n: Column, max_ts: Column | None) -> Column:
+        fields = [F.lit(kind).alias("kind"), trigger.cast("bigint").alias("trigger_seq"), order.alias("_upto"), n.alias("n_events")]
+        if max_ts is not None:
+            fields.append(max_ts.alias("max_ts"))
+        return F.struct(*fields)
+
+    with_ts = ts_col is not None
+    early = emission("early", order, F.col("_n_on_time"), F.col("_max_on_time") if with_ts else None)
+    final = emission("on_time", F.lit(None), F.col("_on_time_total"), F.col("_max_on_time_total") if with_ts else None)
+    late = emission("late", order, F.col("_n_all"), F.col("_max_all") if with_ts else None)
+    caused = F.filter(
+        F.array(
+            F.when(is_on_time & F.coalesce(marker, F.lit(False)), early),
+            F.when(is_on_time & (order == F.col("_last_on_time")), final),
+            F.when(F.col("lateness_class") == LATE_ACCEPTED, late),
+        ),
+        lambda e: e.isNotNull(),
+    )
+    return running.select(*part, "window_end", F.inline(caused))
+
+
 def early_fire_emissions(
     classified: DataFrame,
     keys: Sequence[str],
@@ -104,33 +162,12 @@ def early_fire_emissions(
     on-time marker row, one ``on_time`` at window end, and ``late`` at each
     accepted late row.  Dropped rows never count and counts never reset.
 
-    One window partition on ``(key, window)`` gives both running counts;
+    A single window pass over ``(key, window)`` yields every emission;
     every on-time row precedes every accepted row of a window, because the
     watermark never moves back.
     """
-    counted = classified.filter(F.col("lateness_class") != LATE_DROPPED)
-    part = [*keys, "window_start"]
-    w = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_on_time = F.col("lateness_class") == ON_TIME
-    running = counted.withColumns(
-        {
-            "_n_on_time": F.count(F.when(is_on_time, F.lit(1))).over(w),
-            "_n_all": F.count(F.lit(1)).over(w),
-        }
-    )
-    early = running.filter(is_on_time & F.coalesce(marker, F.lit(False))).select(
-        *part, "window_end", F.lit("early").alias("kind"), F.col(order_col).alias("trigger_seq"), F.col("_n_on_time").alias("n_events")
-    )
-    late = running.filter(F.col("lateness_class") == LATE_ACCEPTED).select(
-        *part, "window_end", F.lit("late").alias("kind"), F.col(order_col).alias("trigger_seq"), F.col("_n_all").alias("n_events")
-    )
-    final = (
-        counted.filter(is_on_time)
-        .groupBy(*part, "window_end")
-        .agg(F.count(F.lit(1)).alias("n_events"))
-        .select(*part, "window_end", F.lit("on_time").alias("kind"), F.lit(None).cast("bigint").alias("trigger_seq"), "n_events")
-    )
-    return early.unionByName(final).unionByName(late)
+    out = _emissions(classified, keys, marker, order_col)
+    return out.drop("_upto")
 
 
 def evicted_counts(
@@ -182,31 +219,7 @@ def early_fire_evicting(
     span = int(span_ms)
     counted = classified.filter(F.col("lateness_class") != LATE_DROPPED)
     part = [*keys, "window_start"]
-    w = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_on_time = F.col("lateness_class") == ON_TIME
-    running = counted.withColumns(
-        {
-            "_n_on_time": F.count(F.when(is_on_time, F.lit(1))).over(w),
-            "_max_on_time": F.max(F.when(is_on_time, F.col(ts_col))).over(w),
-            "_n_all": F.count(F.lit(1)).over(w),
-            "_max_all": F.max(ts_col).over(w),
-        }
-    )
-    early = running.filter(is_on_time & F.coalesce(marker, F.lit(False))).select(
-        *part, "window_end", F.lit("early").alias("kind"), F.col(order_col).alias("trigger_seq"),
-        F.col(order_col).alias("_upto"), F.col("_n_on_time").alias("n_buffered"), F.col("_max_on_time").alias("max_ts"),
-    )
-    late = running.filter(F.col("lateness_class") == LATE_ACCEPTED).select(
-        *part, "window_end", F.lit("late").alias("kind"), F.col(order_col).alias("trigger_seq"),
-        F.col(order_col).alias("_upto"), F.col("_n_all").alias("n_buffered"), F.col("_max_all").alias("max_ts"),
-    )
-    final = (
-        counted.filter(is_on_time)
-        .groupBy(*part, "window_end")
-        .agg(F.max(order_col).alias("_upto"), F.count(F.lit(1)).alias("n_buffered"), F.max(ts_col).alias("max_ts"))
-        .select(*part, "window_end", F.lit("on_time").alias("kind"), F.lit(None).cast("bigint").alias("trigger_seq"), "_upto", "n_buffered", "max_ts")
-    )
-    emissions = early.unionByName(final).unionByName(late)
+    emissions = _emissions(classified, keys, marker, order_col, ts_col).withColumnRenamed("n_events", "n_buffered")
     probes = emissions.withColumn(
         "_bucket",
         F.explode(F.sequence(F.floor((F.col("max_ts") - F.lit(span - 1)) / span), F.floor(F.col("max_ts") / span)).cast("array<bigint>")),
