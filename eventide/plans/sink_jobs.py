@@ -59,8 +59,8 @@ def word_count_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFram
         F.regexp_extract("value", r"^\((.*),(-?[0-9]+)\)$", 2).cast("bigint").alias("n"),
     )
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-    as_csv = spark.read.options(**files.CSV_OPTIONS).schema(schema).csv(csv_path)
-    return {"text": as_text, "csv": as_csv.withColumn("word", F.coalesce("word", F.lit("")))}
+    as_csv = spark.read.options(**files.CSV_READ_OPTIONS).schema(schema).csv(csv_path)
+    return {"text": as_text, "csv": as_csv}
 
 
 def text_word_count_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Reading back: an unquoted empty field is null and a quoted empty field
+# ("") is the empty string.  The parser reports an unquoted empty field as
+# the null marker, so the marker must be a value that never occurs.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def tuple_lines(df: DataFrame, cols: list[str]) -> DataFrame:

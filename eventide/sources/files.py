@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eventide.sinks.files import CSV_OPTIONS
+from eventide.sinks.files import CSV_READ_OPTIONS
 
 
 def text_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def csv_stream(spark: SparkSession, folder: str, schema: StructType | str, **opt
     """Typed rows of CSV files (with a header) as they arrive, with a
     declared schema: nothing is inferred.  An empty unquoted field is null;
     a quoted field keeps commas, tabs, spaces and any Unicode text."""
-    return spark.readStream.schema(schema).options(**{**CSV_OPTIONS, **options}).csv(folder)
+    return spark.readStream.schema(schema).options(**{**CSV_READ_OPTIONS, **options}).csv(folder)
 
 
 def table_stream(
