@@ -254,6 +254,19 @@ def early_fire_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("user_id", "window_start", "window_end", "kind", "trigger_seq", "n_events")
 
 
+def late_window_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report a 10 s window emits under 30 s disorder and 2 s
+    lateness: once when the watermark passes its end (``on_time``), then a
+    corrected one for each accepted late row (``late``), each with the
+    cumulative count and its report text."""
+    classified = _report_classified(spark, data_dir, ["ts", "user_id", "seq"])
+    out = lateness.early_fire_emissions(classified, ["user_id"], F.lit(False))
+    return out.select(
+        "user_id", "window_start", "window_end", "kind", "trigger_seq", "n_events",
+        lateness.window_report_text(F.col("window_start"), F.col("window_end"), F.col("n_events")).alias("report"),
+    )
+
+
 def watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each timed event: the watermark under 1 s disorder before it, its
     arrival clock in ms and how far the arrival lags the event time."""
@@ -535,6 +548,21 @@ UNION ALL
 SELECT user_id, window_start, window_start + 10000, 'late', seq, n_all FROM r WHERE cls = 'late_accepted'
 """
 
+LATE_WINDOW_REPORT_UPDATES_SQL = _REPORT_CLASSIFIED + """,
+k AS (SELECT * FROM c WHERE cls <> 'late_dropped'),
+r AS (SELECT *, count(*) OVER (PARTITION BY user_id, window_start ORDER BY seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_all
+      FROM k),
+e AS (
+  SELECT user_id, window_start, 'on_time' AS kind, NULL::BIGINT AS trigger_seq, count(*) AS n_events
+  FROM k WHERE cls = 'on_time' GROUP BY user_id, window_start
+  UNION ALL
+  SELECT user_id, window_start, 'late', seq, n_all FROM r WHERE cls = 'late_accepted')
+SELECT user_id, window_start, window_start + 10000 AS window_end, kind, trigger_seq, n_events,
+       'start:' || window_start || ',end:' || (window_start + 10000) || ' count:' || n_events AS report
+FROM e
+"""
+
 WATERMARK_AUDIT_SQL = f"""
 WITH ev AS ({_watermarked(1000, "ts IS NOT NULL")})
 SELECT seq, event_id, ts, wm AS watermark_ms, epoch_us(ingest_ts) // 1000 AS processing_ms,

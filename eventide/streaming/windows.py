@@ -102,3 +102,44 @@ def read_window_counts(spark: SparkSession, out_root: str, keys: Sequence[str])
 def read_late_rows(spark: SparkSession, out_root: str) -> DataFrame:
     """Rows the stream set aside as too late."""
     return spark.read.parquet(f"{out_root.rstrip('/')}/late").drop("batch")
+
+
+def start_watermarked_counts(
+    stream: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    keys: Sequence[str],
+    time_col: str,
+    size: str | int,
+    slide: str | int | None = None,
+    delay: str = "0 seconds",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Counts per key and window on a timestamp column with Spark's own
+    streaming aggregation: a watermark of ``delay`` bounds the state, and
+    rows later than the watermark are dropped by Spark.  Update mode writes,
+    per micro-batch, every window whose count changed, into a folder named
+    by the batch id; ``read_latest_counts`` keeps the last value of each."""
+    from eventide.operators.windows import bounds_ms, window_of
+
+    counts = (
+        stream.withWatermark(time_col, delay)
+        .groupBy(*keys, window_of(F.col(time_col), size, slide).alias("_window"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        out = batch.select(*keys, *[v.alias(k) for k, v in bounds_ms("_window").items()], "n")
+        out.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch={int(batch_id)}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def read_latest_counts(spark: SparkSession, out_root: str, keys: Sequence[str]) -> DataFrame:
+    """The last count written for each key and window."""
+    parts = spark.read.parquet(out_root)
+    latest = F.max_by(F.col("n"), F.col("batch"))
+    return parts.groupBy(*keys, "window_start", "window_end").agg(latest.alias("n"))

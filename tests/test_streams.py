@@ -178,3 +178,65 @@ def test_text_concat_survives_a_failed_batch(spark, data_root):
     got = sorted(tuple(r) for r in st.read_ordered_concat(spark, out, "source", "concat", "n_rows").collect())
     want = sorted(tuple(r) for r in txt.shard_concat_totals(spark, folder).select("source", "concat", "n_rows").collect())
     assert got == want
+
+
+def _line_files(spark, folder):
+    src = spark.read.parquet(os.path.join(folder, "text_lines.parquet"))
+    root = tempfile.mkdtemp(prefix="eventide-lines-")
+    hours = src.withColumn("h", F.date_trunc("hour", "arrival_ts"))
+    cuts = [r[0] for r in hours.select("h").distinct().orderBy("h").collect()]
+    for i, h in enumerate(cuts[::6]):
+        part = hours.filter((F.col("h") >= h) & (F.col("h") < F.lit(h) + F.expr("INTERVAL 6 HOURS"))).drop("h")
+        part.coalesce(1).write.parquet(os.path.join(root, f"part-{i:03d}"))
+    return src.schema, root
+
+
+def test_word_counts_with_spark_watermarks(spark, data_root):
+    from eventide.operators.text import lower_words
+
+    folder = os.path.join(data_root, "sf0.01")
+    schema, root = _line_files(spark, folder)
+    out, checkpoint = tempfile.mkdtemp(prefix="eventide-words-"), tempfile.mkdtemp(prefix="eventide-ckpt-")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/*")
+    words = lower_words(stream, keep=["arrival_ts"])
+    sw.start_watermarked_counts(words, out, checkpoint, ["word"], "arrival_ts", "5 seconds", trigger={"availableNow": True}).awaitTermination()
+    got = sorted(tuple(r) for r in sw.read_latest_counts(spark, out, ["word"]).select("window_start", "window_end", "word", "n").collect())
+    want = sorted(tuple(r) for r in txt.window_word_count(spark, folder).collect())
+    assert got == want
+
+
+def test_enrichment_per_batch_sees_dimension_changes(spark, feed):
+    folder, root, schema = feed
+    profiles = spark.read.parquet(os.path.join(folder, "profile_updates.parquet"))
+    latest = ev.joins.latest_per_key(profiles, "user_id", "seq", ["name", "region"])
+    dim_root = tempfile.mkdtemp(prefix="eventide-dim-")
+    latest.limit(0).write.parquet(f"{dim_root}/v0")
+    latest.write.parquet(f"{dim_root}/v1")
+    current = ["v0"]
+    sink, checkpoint = tempfile.mkdtemp(prefix="eventide-enriched-"), tempfile.mkdtemp(prefix="eventide-ckpt-")
+    staged = tempfile.mkdtemp(prefix="eventide-staged-")
+    names = sorted(os.listdir(root))
+
+    def load(session):
+        return session.read.parquet(f"{dim_root}/{current[-1]}")
+
+    def write(df, batch_id):
+        df.select("seq", "user_id", "name", "region").write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{staged}/*")
+        st.enrich_each_batch(stream, load, "user_id", write, checkpoint, {"availableNow": True}).awaitTermination()
+
+    for name in names[:2]:
+        os.symlink(os.path.join(root, name), os.path.join(staged, name))
+    run()
+    current.append("v1")
+    for name in names[2:]:
+        os.symlink(os.path.join(root, name), os.path.join(staged, name))
+    run()
+    rows = spark.read.parquet(sink)
+    early = rows.filter("batch < 2")
+    assert early.count() > 0 and early.filter(F.col("name").isNotNull()).count() == 0
+    later = rows.filter("batch >= 2").select("seq", "name", "region")
+    want = ev.broadcast_enrich(spark, folder).select("seq", "name", "region")
+    assert sorted(map(tuple, later.collect()), key=str) == sorted(map(tuple, want.join(later.select("seq"), "seq").collect()), key=str)
