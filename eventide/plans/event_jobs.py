@@ -211,6 +211,29 @@ def sliding_window_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def window_top_groups_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``window_top_groups`` over the rows the 100 ms watermark keeps: the
+    table form of the top-pages output of the stream job."""
+    counted = _sliding_counted(spark, data_dir, ["ts", "user_id", "page", "duration", "seq"])
+    per_page = counted.filter(F.col("page").isNotNull() & F.col("duration").isNotNull()).groupBy(
+        "user_id", "window_start", "window_end", "page"
+    ).agg(F.sum("duration").alias("sum_duration"), F.count(F.lit(1)).alias("n_events"))
+    per_page = per_page.withColumn("avg_duration", F.col("sum_duration") / F.col("n_events"))
+    ranked = windows.top_k(per_page, ["user_id", "window_start"], [F.col("avg_duration").desc(), F.col("page").asc()], 2)
+    return ranked.select(
+        "user_id", "window_start", "window_end", F.col("rank").cast("int"), "page", "sum_duration", "n_events", "avg_duration"
+    )
+
+
+def window_top_rows_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``window_top_rows`` over the rows the 100 ms watermark keeps: the
+    table form of the top-rows output of the stream job."""
+    counted = _sliding_counted(spark, data_dir, ["event_id", "ts", "user_id", "page", "duration", "seq"])
+    kept = counted.filter(F.col("page").isNotNull() & F.col("duration").isNotNull())
+    ranked = windows.top_k(kept, ["page", "window_start"], [F.col("duration").desc(), F.col("seq").asc()], 2)
+    return ranked.select("page", "window_start", "window_end", F.col("rank").cast("int"), "duration", "event_id", "seq")
+
+
 def stream_restart_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user 30 s/10 s window counts under a 100 ms watermark (the table
     form of the restartable stream job in ``eventide.streaming.windows``)."""

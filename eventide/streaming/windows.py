@@ -33,7 +33,7 @@ def _batch_dir(root: str, part: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{part}/batch={int(batch_id)}"
 
 
-def _prior_max(spark: SparkSession, root: str, batch_id: int) -> int | None:
+def prior_max(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """Largest event time of the batches committed before ``batch_id``."""
     path = f"{root.rstrip('/')}/state"
     try:
@@ -68,7 +68,7 @@ def start_window_counts(
             rows = rows.filter(F.col(k).isNotNull())
         rows.persist()
         try:
-            prior = _prior_max(spark, out_root, batch_id)
+            prior = prior_max(spark, out_root, batch_id)
             classified = lateness.classify_rows(
                 rows, size, slide, delay_ms=delay_ms, lateness_ms=lateness_ms, ts_col=ts_col, order_col=order_col, prior_max=prior
             )

@@ -240,3 +240,20 @@ def test_enrichment_per_batch_sees_dimension_changes(spark, feed):
     later = rows.filter("batch >= 2").select("seq", "name", "region")
     want = ev.broadcast_enrich(spark, folder).select("seq", "name", "region")
     assert sorted(map(tuple, later.collect()), key=str) == sorted(map(tuple, want.join(later.select("seq"), "seq").collect()), key=str)
+
+
+def test_sliding_analytics_stream_with_restart(spark, feed):
+    from eventide.streaming import analytics
+
+    folder, root, schema = feed
+    out = tempfile.mkdtemp(prefix="eventide-analytics-")
+
+    def start(stream, checkpoint):
+        return analytics.start(stream, out, checkpoint, trigger={"availableNow": True})
+
+    _run_in_two_parts(spark, root, schema, start)
+    from .compare import same_rows, spark_rows
+
+    assert same_rows(spark_rows(analytics.read_windows(spark, out)), spark_rows(ev.sliding_window_analytics(spark, folder)))
+    assert same_rows(spark_rows(analytics.read_top_pages(spark, out)), spark_rows(ev.window_top_groups_on_time(spark, folder)))
+    assert same_rows(spark_rows(analytics.read_top_rows(spark, out)), spark_rows(ev.window_top_rows_on_time(spark, folder)))
