@@ -226,3 +226,33 @@ def test_general_loop_agrees_with_closed_form(spark):
     )
     closed = strip_prefix_words(df, ["hello", "warn", "error", "info"], max_rounds=3)
     assert sorted(map(tuple, looped.collect())) == sorted(map(tuple, closed.collect()))
+
+
+def test_keyed_fold_blocks_agree(spark, data_root):
+    import os
+
+    from eventide.operators.udfs import keyed_fold
+    from eventide.plans.udf_jobs import COUNT_AND_PREVIOUS
+
+    src = spark.read.parquet(os.path.join(data_root, "sf0.01", "page_events.parquet"))
+    rows = src.filter(F.col("user_id").isNotNull()).select("seq", "user_id", "page")
+    small = sorted(map(tuple, keyed_fold(rows, "user_id", "seq", COUNT_AND_PREVIOUS, per_block=500).collect()))
+    whole = sorted(map(tuple, keyed_fold(rows, "user_id", "seq", COUNT_AND_PREVIOUS, per_block=10**9).collect()))
+    assert small == whole
+
+
+def test_ordered_concat_and_last_lines_blocks_agree(spark, data_root):
+    import os
+
+    src = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet"))
+    block = F.unix_micros("arrival_ts")
+    order = ["arrival_ts", "line_no"]
+    a = keyed.ordered_concat(src, "source", order, block, "value", "", "concat", "n", per_block=100)
+    b = keyed.ordered_concat(src, "source", order, block, "value", "", "concat", "n", per_block=10**9)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    c = scan.running_last_n(src, ["source"], order, block, "value", 10, "last", skip_nulls=False, per_block=50)
+    d = scan.running_last_n(src, ["source"], order, block, "value", 10, "last", skip_nulls=False, per_block=10**9)
+    key = ["source", "line_no", "last"]
+    assert sorted(map(lambda r: (r[0], r[1], tuple(r[2])), c.select(*key).collect())) == sorted(
+        map(lambda r: (r[0], r[1], tuple(r[2])), d.select(*key).collect())
+    )
