@@ -1 +1 @@
-"""functions"""
+"""Column functions for strings, numbers and epoch-millisecond times."""

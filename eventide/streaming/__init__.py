@@ -1 +1 @@
-"""streaming"""
+"""Stream forms of the jobs, restartable from their checkpoints."""
