@@ -257,3 +257,26 @@ def test_sliding_analytics_stream_with_restart(spark, feed):
     assert same_rows(spark_rows(analytics.read_windows(spark, out)), spark_rows(ev.sliding_window_analytics(spark, folder)))
     assert same_rows(spark_rows(analytics.read_top_pages(spark, out)), spark_rows(ev.window_top_groups_on_time(spark, folder)))
     assert same_rows(spark_rows(analytics.read_top_rows(spark, out)), spark_rows(ev.window_top_rows_on_time(spark, folder)))
+
+
+def test_as_of_enrichment_from_two_streams(spark, feed):
+    folder, root, schema = feed
+    updates_src = spark.read.parquet(os.path.join(folder, "profile_updates.parquet"))
+    upd_root = tempfile.mkdtemp(prefix="eventide-updates-")
+    updates_src.coalesce(1).write.parquet(os.path.join(upd_root, "part-000"))
+    log_root, log_ckpt = tempfile.mkdtemp(prefix="eventide-log-"), tempfile.mkdtemp(prefix="eventide-ckpt-")
+    updates = spark.readStream.schema(updates_src.schema).parquet(f"{upd_root}/*")
+    st.start_change_log(updates, log_root, log_ckpt, {"availableNow": True}).awaitTermination()
+    sink, ckpt = tempfile.mkdtemp(prefix="eventide-asof-"), tempfile.mkdtemp(prefix="eventide-ckpt-")
+
+    def write(df, batch_id):
+        df.select("seq", "event_id", "user_id", "page", "name", "region").write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    events = _stream(spark, root, schema)
+    st.enrich_as_of_each_batch(
+        events, log_root, "user_id", "ingest_ts", "seq", ["name", "region"], write, ckpt, {"availableNow": True}
+    ).awaitTermination()
+    cols = ["seq", "event_id", "user_id", "page", "name", "region"]
+    got = sorted(map(tuple, spark.read.parquet(sink).select(*cols).collect()), key=str)
+    want = sorted(map(tuple, ev.event_enrichment(spark, folder).select(*cols).collect()), key=str)
+    assert got == want
