@@ -38,3 +38,31 @@ def run_available(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "pa
         .start()
     )
     query.awaitTermination()
+
+
+def start_record_ingest(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None):
+    """Parse a stream of topic records into events with their event time,
+    writing parsed rows and the quarantine of unparsable records to folders
+    named by batch id.  Offsets live in the checkpoint and a replayed batch
+    replaces its folders, so a restart neither loses nor repeats a record;
+    re-read copies of a record are collapsed by ``read_ingested``."""
+    from eventide.sources import kafka
+
+    root = out_root.rstrip("/")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        good, bad = kafka.ingest_events(batch)
+        good.write.mode("overwrite").parquet(f"{root}/events/batch={int(batch_id)}")
+        bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={int(batch_id)}")
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
+    """Parsed events, one row per record name (re-read copies collapsed)."""
+    from eventide.sources import kafka
+
+    return kafka.distinct_records(spark.read.parquet(f"{out_root.rstrip('/')}/events").drop("batch"))

@@ -280,3 +280,26 @@ def test_as_of_enrichment_from_two_streams(spark, feed):
     got = sorted(map(tuple, spark.read.parquet(sink).select(*cols).collect()), key=str)
     want = sorted(map(tuple, ev.event_enrichment(spark, folder).select(*cols).collect()), key=str)
     assert got == want
+
+
+def test_record_ingest_resumes_without_loss_or_duplicates(spark, data_root):
+    from eventide.plans import record_jobs
+    from eventide.streaming import jobs
+
+    folder = os.path.join(data_root, "odd")
+    src = spark.read.parquet(os.path.join(folder, "event_lines.parquet"))
+    root = tempfile.mkdtemp(prefix="eventide-records-")
+    for i in range(4):
+        src.filter(F.pmod(F.col("kafka_offset"), F.lit(4)) == i).coalesce(1).write.parquet(os.path.join(root, f"part-{i:03d}"))
+    out = tempfile.mkdtemp(prefix="eventide-ingest-")
+
+    def start(stream, checkpoint):
+        return jobs.start_record_ingest(stream, out, checkpoint, {"availableNow": True})
+
+    _run_in_two_parts(spark, root, src.schema, start)
+    cols = ["topic", "kafka_partition", "kafka_offset", "event_id", "ts", "user_id", "page", "duration", "event_time"]
+    from .compare import diff, same_rows, spark_rows
+
+    got = spark_rows(jobs.read_ingested(spark, out).select(*cols))
+    want = spark_rows(record_jobs.kafka_event_ingest(spark, folder).select(*cols))
+    assert same_rows(got, want), diff(got, want)
