@@ -303,3 +303,55 @@ def test_record_ingest_resumes_without_loss_or_duplicates(spark, data_root):
     got = spark_rows(jobs.read_ingested(spark, out).select(*cols))
     want = spark_rows(record_jobs.kafka_event_ingest(spark, folder).select(*cols))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_hourly_archive_stream_writes_each_line_once_across_a_restart(spark, data_root):
+    from eventide.sinks import files
+    from eventide.sources import kafka
+
+    folder = os.path.join(data_root, "sf0.01")
+    records = kafka.distinct_records(spark.read.parquet(os.path.join(folder, "event_lines.parquet"))).filter(F.col("value").isNotNull())
+    root = tempfile.mkdtemp(prefix="eventide-records-")
+    for i in range(4):
+        records.filter(F.pmod(F.col("kafka_offset"), F.lit(4)) == i).coalesce(1).write.parquet(os.path.join(root, f"part-{i:03d}"))
+    out = tempfile.mkdtemp(prefix="eventide-archive-")
+
+    def start(stream, checkpoint):
+        q = files.archive_hourly_stream(stream, out, checkpoint, records_per_file_cap=500)
+        q.processAllAvailable()
+        q.stop()
+        return q
+
+    _run_in_two_parts(spark, root, records.schema, start)
+    got = sorted((r.bucket, r.line) for r in files.read_archive(spark, out).collect())
+    want = sorted(
+        (r.bucket, r.value)
+        for r in records.select(files.hour_bucket("kafka_ts").alias("bucket"), "value").collect()
+    )
+    assert got == want
+
+
+def test_text_stream_reads_each_file_once_and_resumes(spark):
+    from eventide.sources import files as file_sources
+
+    watched = tempfile.mkdtemp(prefix="eventide-watched-")
+    sink, checkpoint = tempfile.mkdtemp(prefix="eventide-text-"), tempfile.mkdtemp(prefix="eventide-ckpt-")
+
+    def put(name, lines):
+        with open(os.path.join(watched, name), "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+
+    def run():
+        q = file_sources.text_stream(spark, watched).writeStream.format("parquet").option("path", sink).option(
+            "checkpointLocation", checkpoint
+        ).trigger(processingTime="2 seconds").start()
+        q.processAllAvailable()
+        q.stop()
+
+    put("a.txt", ["one", "", " two\t"])
+    run()
+    put("b.txt", ["three"])
+    os.utime(os.path.join(watched, "a.txt"))
+    run()
+    got = sorted(r.value for r in spark.read.parquet(sink).collect())
+    assert got == sorted(["one", "", " two\t", "three"])
