@@ -195,7 +195,8 @@ def prefix_max_before(
 
     The table is cut into order ranges; a block's own prefix is a window
     inside it and the maximum of earlier blocks comes from a broadcast table
-    of at most ``MAX_BLOCKS`` rows, so no step gathers the table in one task.
+    of at most ``MAX_BLOCKS`` rows, so no step gathers more than one block
+    in one task.  A table that fits one block is one window.
     """
     order = F.col(order_col)
     plan = plan or plan_blocks(df, order, rows_per_block(df, per_block))
