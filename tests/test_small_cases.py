@@ -256,3 +256,23 @@ def test_ordered_concat_and_last_lines_blocks_agree(spark, data_root):
     assert sorted(map(lambda r: (r[0], r[1], tuple(r[2])), c.select(*key).collect())) == sorted(
         map(lambda r: (r[0], r[1], tuple(r[2])), d.select(*key).collect())
     )
+
+
+def test_outputs_written_from_one_cached_batch(spark, tmp_path):
+    df = spark.createDataFrame([("hello a",), ("b",), ("hello c",)], "value string")
+    written = {}
+
+    def writer(name):
+        def write(frame):
+            path = str(tmp_path / name)
+            frame.write.mode("overwrite").parquet(path)
+            written[name] = sorted(r.value for r in spark.read.parquet(path).collect())
+
+        return write
+
+    routing.write_outputs(
+        df,
+        {"main": writer("main"), "side": writer("side")},
+        lambda batch: routing.side_output(batch, F.col("value").startswith("hello")),
+    )
+    assert written == {"main": ["b", "hello a", "hello c"], "side": ["hello a", "hello c"]}
