@@ -96,9 +96,12 @@ def profile_export_split(spark: SparkSession, data_dir: str) -> dict[str, DataFr
     )
     tagged = src.withColumn("reason", reason)
     valid = tagged.filter(F.col("reason").isNull())
+    # Valid rows have a uid, a map and no null value, so the fallbacks below
+    # never apply; they only let Spark declare both fields (and the map's
+    # values) required in the written schema.
     required = valid.select(
         F.coalesce(F.col("uid"), F.lit(0).cast("bigint")).alias("uid"),
-        F.coalesce(F.transform_values("info", lambda k, v: F.coalesce(v, F.lit(""))), F.create_map().cast("map<string,string>")).alias("info"),
+        F.coalesce(F.transform_values("info", lambda k, v: F.coalesce(v, F.lit(""))), F.create_map(F.lit(""), F.lit(""))).alias("info"),
     )
     return {"valid": required, "quarantine": tagged.filter(F.col("reason").isNotNull())}
 

@@ -106,3 +106,18 @@ def test_text_scan_reads_every_line(spark):
         fh.write("x\n\n \tz\r\nü\n")
     got = sorted(r.value for r in file_sources.text_scan(spark, root).collect())
     assert got == sorted(["x", "", " \tz\r", "ü"])
+
+
+def test_profile_export_declares_required_fields(spark, data_root):
+    from eventide.plans import sink_jobs
+
+    folder = os.path.join(data_root, "odd")
+    back = sink_jobs.profile_parquet_export(spark, folder)
+    written = sink_jobs.profile_export_split(spark, folder)["valid"].schema
+    fields = {f.name: f for f in written.fields}
+    assert not fields["uid"].nullable and not fields["info"].nullable
+    assert not fields["info"].dataType.valueContainsNull
+    split = sink_jobs.profile_export_split(spark, folder)
+    total = spark.read.parquet(os.path.join(folder, "profile_records.parquet")).count()
+    assert back.count() + split["quarantine"].count() == total
+    assert split["quarantine"].filter(F.col("reason").isNull()).count() == 0
