@@ -6,9 +6,11 @@ rows of a key in one task.  When one key holds a large share of the rows
 the data.  This module computes the same values in three parallel steps:
 
 1. Cut the order into *blocks*: contiguous ranges of a numeric column that
-   rises with the order (``seq``, an arrival time in microseconds).  The
-   block width comes from one small statistics query (min, max, count), so
-   each block holds about ``rows_per_block`` rows.
+   rises with the order (``seq``, an arrival time in microseconds).  One
+   statistics query (min, max, count) gives the number of blocks, and
+   approximate quantiles of the column give equal-depth boundaries, so
+   each block holds about ``rows_per_block`` rows even when arrivals come
+   in bursts.
 2. Aggregate each ``(key, block)`` to one partial row, then take the prefix
    of the partials over the blocks of each key.  The partial table has at
    most one row per key and block, and a hot key is one row per block.
@@ -43,12 +45,14 @@ _BLK = "_blk"
 
 @dataclass(frozen=True)
 class BlockPlan:
-    """How the order column is cut into blocks."""
+    """How the order column is cut into blocks: equal-depth boundaries
+    (``splits``) when known, else equal-width ranges from ``low``."""
 
     low: int
     width: int
     count: int
     n_blocks: int
+    splits: tuple[float, ...] | None = None
 
     @property
     def single(self) -> bool:
@@ -63,22 +67,46 @@ def rows_per_block(df: DataFrame, override: int | None = None) -> int:
 
 
 def plan_blocks(df: DataFrame, block_expr: Column, per_block: int) -> BlockPlan:
-    """One small aggregate over the order column: its range and row count."""
+    """Statistics of the order column (range and row count) and, when more
+    than one block is needed, equal-depth block boundaries."""
     row = df.agg(F.min(block_expr).alias("lo"), F.max(block_expr).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None or n == 0:
         return BlockPlan(0, 1, 0, 1)
     n_blocks = max(1, min(MAX_BLOCKS, math.ceil(n / per_block)))
     width = max(1, math.ceil((int(hi) - int(lo) + 1) / n_blocks))
-    return BlockPlan(int(lo), width, int(n), n_blocks)
+    if n_blocks == 1:
+        return BlockPlan(int(lo), width, int(n), 1)
+    probs = [i / n_blocks for i in range(1, n_blocks)]
+    cuts = df.select(block_expr.cast("double").alias("_o")).approxQuantile("_o", probs, 0.25 / n_blocks)
+    inner = sorted({c for c in cuts if c is not None and not math.isnan(c) and float(lo) < c <= float(hi)})
+    if not inner:
+        return BlockPlan(int(lo), width, int(n), n_blocks)
+    splits = (float("-inf"), *inner, float("inf"))
+    return BlockPlan(int(lo), width, int(n), len(splits) - 1, splits)
 
 
 def block_of(block_expr: Column, plan: BlockPlan) -> Column:
-    """Block number of a row (0-based); null order values go to block 0."""
+    """Equal-width block number of a row (0-based); null order values go to
+    block 0.  ``with_block`` uses the equal-depth boundaries when known."""
     offset = (block_expr - F.lit(plan.low)).cast("bigint")
     return F.coalesce(F.floor(offset / F.lit(plan.width)).cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def with_block(df: DataFrame, block_expr: Column, plan: BlockPlan, out_col: str = "_blk") -> DataFrame:
+    """Add the block number of each row.  Block numbers rise with the order
+    column, whichever way the boundaries were chosen."""
+    if plan.single:
+        return df.withColumn(out_col, F.lit(0).cast("bigint"))
+    if not plan.splits:
+        return df.withColumn(out_col, block_of(block_expr, plan))
+    from pyspark.ml.feature import Bucketizer
+
+    staged = df.withColumn("_blk_in", F.coalesce(block_expr.cast("double"), F.lit(float(plan.low))))
+    cut = Bucketizer(splits=list(plan.splits), inputCol="_blk_in", outputCol="_blk_out", handleInvalid="keep")
+    return cut.transform(staged).withColumn(out_col, F.col("_blk_out").cast("bigint")).drop("_blk_in", "_blk_out")
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -98,7 +126,7 @@ def running(
     plan = plan or plan_blocks(df, block_expr, rows_per_block(df, per_block))
     keys = list(keys)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    inner = df.withColumn(_BLK, block_of(block_expr, plan) if not plan.single else F.lit(0).cast("bigint"))
+    inner = with_block(df, block_expr, plan, _BLK)
     w_run = Window.partitionBy(*keys, _BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_all = Window.partitionBy(*keys, _BLK).orderBy(*order)
 
@@ -200,7 +228,7 @@ def prefix_max_before(
     """
     order = F.col(order_col)
     plan = plan or plan_blocks(df, order, rows_per_block(df, per_block))
-    inner = df.withColumn(_BLK, block_of(order, plan) if not plan.single else F.lit(0).cast("bigint"))
+    inner = with_block(df, order, plan, _BLK)
     w_in = Window.partitionBy(_BLK).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     out = inner.withColumn("_in_max", F.max(value).over(w_in))
     if plan.single:
