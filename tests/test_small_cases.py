@@ -276,3 +276,18 @@ def test_outputs_written_from_one_cached_batch(spark, tmp_path):
         lambda batch: routing.side_output(batch, F.col("value").startswith("hello")),
     )
     assert written == {"main": ["b", "hello a", "hello c"], "side": ["hello a", "hello c"]}
+
+
+def test_unfinished_rows_come_apart_and_strict_parsing_stops_on_dirty_records(spark, data_root):
+    import os
+
+    from eventide.operators.iterate import unfinished
+
+    rows = [("hello hello hello x",), ("warn y",), ("z",)]
+    out = strip_prefix_words(spark.createDataFrame(rows, "value string"), ["hello", "warn"], max_rounds=2)
+    assert [r.value for r in unfinished(out).collect()] == ["hello x"]
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "event_lines.parquet")).select("topic", "value")
+    with pytest.raises(Exception):
+        records.parse_strict(lines).collect()
+    good, bad = records.split_parsed(lines)
+    assert good.count() + bad.count() == lines.count() and bad.count() > 0
