@@ -37,12 +37,16 @@ TEXT_FORMAT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 def format_sink(spark: SparkSession, data_dir: str, fmt: str = "json", **options: str) -> DataFrame:
     """Write the event log through a chosen format and read it back with
     the input's schema."""
-    if fmt in ("json", "csv"):
-        options = {**TEXT_FORMAT_OPTIONS, **options}
+    write_options = read_options = options
+    if fmt == "json":
+        write_options = read_options = {**TEXT_FORMAT_OPTIONS, **options}
+    elif fmt == "csv":
+        write_options = {**files.CSV_OPTIONS, **TEXT_FORMAT_OPTIONS, **options}
+        read_options = {**files.CSV_READ_OPTIONS, **TEXT_FORMAT_OPTIONS, **options}
     src = read_table(spark, data_dir, "page_events", EVENT_SCHEMA.names)
     path = scratch_path(spark, f"format-sink-{fmt}")
-    files.write_format(src, path, fmt, **options)
-    return spark.read.format(fmt).options(**options).schema(EVENT_SCHEMA).load(path)
+    files.write_format(src, path, fmt, **write_options)
+    return spark.read.format(fmt).options(**read_options).schema(EVENT_SCHEMA).load(path)
 
 
 def word_count_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

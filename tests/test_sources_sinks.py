@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from eventide.sinks import files, tables
@@ -121,3 +123,15 @@ def test_profile_export_declares_required_fields(spark, data_root):
     total = spark.read.parquet(os.path.join(folder, "profile_records.parquet")).count()
     assert back.count() + split["quarantine"].count() == total
     assert split["quarantine"].filter(F.col("reason").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("fmt", ["csv", "orc", "json", "parquet"])
+def test_format_sink_round_trips_every_event(spark, data_root, fmt):
+    from eventide.plans import sink_jobs
+
+    from .compare import diff, same_rows, spark_rows
+
+    folder = os.path.join(data_root, "odd")
+    got = spark_rows(sink_jobs.format_sink(spark, folder, fmt))
+    want = spark_rows(spark.read.parquet(os.path.join(folder, "page_events.parquet")).select(*sink_jobs.EVENT_SCHEMA.names))
+    assert same_rows(got, want), diff(got, want)
