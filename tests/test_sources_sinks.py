@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from eventide.sinks import files, tables
