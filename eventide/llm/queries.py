@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, secret_scan, sharding, simhash, substring_dedup
+from eventide.llm import decontamination, language, pieces, secret_scan, sharding, simhash, substring_dedup
 from eventide.sources.tables import read_table
 
 
@@ -58,3 +58,14 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among eight shards, and with a ninth one added."""
     placed = sharding.shard(read_table(spark, data_dir, "documents", ["doc_id", "text"]), 8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its exact text."""
+    return pieces.encode_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, predicted from its text, with a score."""
+    found = language.identify(read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"]))
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
