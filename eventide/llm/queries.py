@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, language, pieces, secret_scan, sharding, simhash, substring_dedup
+from eventide.llm import (
+    decontamination,
+    embeddings,
+    html,
+    language,
+    personal_data,
+    pieces,
+    secret_scan,
+    sharding,
+    simhash,
+    substring_dedup,
+)
 from eventide.sources.tables import read_table
 
 
@@ -69,3 +80,33 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, predicted from its text, with a score."""
     found = language.identify(read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"]))
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links with close ones of its label, and the group they form."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html.extract(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the places of e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS
+    ]
+    order = F.array(*map(F.lit, personal_data.KINDS))
+    ranked = F.transform(
+        F.concat("base", "added"), lambda s: F.struct(F.array_position(order, s["kind"]), s["start"], s["end"], s["kind"].alias("kind"))
+    )
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secret_scan.as_text(F.col("base")), 256).alias("base_sha256"),
+        secret_scan.as_text(F.array_sort(ranked)).alias("spans"),
+    )
