@@ -219,4 +219,4 @@ def clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Rows with a null ``doc_id`` are judged together with all other such rows.
     """
     held = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("held_id")).distinct()
-    return docs.join(held, F.col("doc_id").eqNullSafe(F.col("held_id")), "left_anti")
+    return docs.join(held, docs["doc_id"].eqNullSafe(held["held_id"]), "left_anti")

@@ -123,7 +123,11 @@ def _bucket(text: str) -> int:
 
 
 def fit(graphs: list[Graph], steps: int = 200, rate: float = 0.5) -> Field:
-    """Train by pseudo-likelihood: each token's label given its neighbours' labels."""
+    """Train by pseudo-likelihood: each token's label given its neighbours' labels.
+
+    What repeats a token of a pattern without being part of one has no known
+    label and is left out.
+    """
     n = 1 + len(KINDS)
     field = Field(np.zeros((FEATURES, n)), np.zeros((n, n)), np.eye(n))
     if not graphs:
@@ -133,6 +137,10 @@ def fit(graphs: list[Graph], steps: int = 200, rate: float = 0.5) -> Field:
     chain = np.concatenate([g.chain + o for g, o in zip(graphs, offsets)])
     skip = np.concatenate([g.skip + o for g, o in zip(graphs, offsets)])
     right = np.eye(n)[label]
+    unknown = np.zeros(len(label), dtype=bool)
+    for a, b in (skip.T, skip.T[::-1]):
+        unknown[a] |= (label[a] == 0) & (label[b] > 0)
+    chain, skip = (e[~unknown[e].any(axis=1)] for e in (chain, skip))
     ends = [(np.concatenate([e, e[:, ::-1]]), w) for e, w in ((chain, field.chain), (skip, field.skip))]
     for _ in range(steps):
         scores = field.unary[features].sum(axis=1)
@@ -140,6 +148,7 @@ def fit(graphs: list[Graph], steps: int = 200, rate: float = 0.5) -> Field:
             np.add.at(scores, e[:, 0], weights[label[e[:, 1]]])
         wrong = np.exp(scores - scores.max(axis=1, keepdims=True))
         wrong = wrong / wrong.sum(axis=1, keepdims=True) - right
+        wrong[unknown] = 0
         back = np.zeros_like(field.unary)
         np.add.at(back, features, wrong[:, None, :])
         field.unary -= rate * back / (1 + np.bincount(features.ravel(), minlength=FEATURES)[:, None])

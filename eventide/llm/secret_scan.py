@@ -162,16 +162,17 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     is replaced.  Rows of the same (or null) id share their index entries, which only
     adds candidates.
     """
-    met = candidates(trigram_index(docs, rules), rules).select(F.col("doc_id").alias("candidate_id"), F.col("kinds").alias("candidate_kinds"))
-    joined = docs.join(met.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
+    met = candidates(trigram_index(docs, rules), rules).withColumnRenamed("doc_id", "candidate_id")
+    rows = docs.select("doc_id", "text", F.struct(*docs.drop("secrets").columns).alias("row"))
+    joined = rows.join(met.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
     none = F.array().cast(_SPAN)
     parts = []
     for rank, rule in enumerate(rules):
         spans = _spans(rule, rank)
         if trigram_query(rule.pattern):
-            spans = F.when(F.array_contains("candidate_kinds", rule.kind), spans)
+            spans = F.when(F.array_contains("kinds", rule.kind), spans)
         parts.append(F.coalesce(spans, none))
-    return joined.withColumn("secrets", F.array_sort(F.concat(*parts))).drop("candidate_id", "candidate_kinds")
+    return joined.select("row.*", F.array_sort(F.concat(*parts)).alias("secrets"))
 
 
 def as_text(spans: Column) -> Column:
@@ -194,9 +195,9 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     end = lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.char_length("text")))
-    found = find_secrets(docs)
-    text = F.when(F.size("secrets") > 0, F.aggregate("secrets", begin, step, end)).otherwise(F.col("text"))
-    out = found.withColumn("text", text).select(*docs.columns)
+    found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    text = F.when(F.size("secrets") > 0, F.aggregate("secrets", begin, step, end)).otherwise(F.col("text")).alias("text")
+    out = found.select(*(text if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
     return out.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
