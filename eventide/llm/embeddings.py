@@ -41,19 +41,19 @@ def fit_centroids(sample: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
 
 
 def _unit(packed: pa.Array) -> np.ndarray:
-    """Rows of doubles, packed as bytes."""
-    return np.frombuffer(b"".join(packed.to_pylist()), dtype=np.float64).reshape(len(packed), -1)
+    """Packed vectors, scaled to length one in double precision."""
+    kind = np.dtype(f"f{packed[0].as_py()[0]}")
+    rows = np.array([np.frombuffer(x, dtype=kind, offset=8) for x in packed.to_pylist()], dtype=np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
+    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors scaled to length one, in double precision, as bytes."""
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors as bytes: the size of a number, padded to eight bytes, then the numbers."""
     for batch in batches:
-        packed = []
-        for value in batch["embedding"]:
-            vector = value.values.to_numpy().astype(np.float64)
-            vector = vector / np.abs(vector).max()  # squares neither overflow nor vanish
-            packed.append((vector / np.sqrt(vector @ vector)).tobytes())
-        yield pa.record_batch([batch["label"], batch["node"], batch["copies"], pa.array(packed, pa.binary())], ["label", "node", "copies", "unit"])
+        vectors = [value.values.to_numpy() for value in batch["embedding"]]
+        packed = pa.array([bytes([v.itemsize]).ljust(8, b"\0") + v.tobytes() for v in vectors], pa.binary())
+        yield pa.record_batch([batch["label"], batch["node"], batch["copies"], packed], ["label", "node", "copies", "vector"])
 
 
 def _cells(centroids: np.ndarray, reach: float):
@@ -64,7 +64,7 @@ def _cells(centroids: np.ndarray, reach: float):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            near = _unit(batch["unit"]) @ centroids.T
+            near = _unit(batch["vector"]) @ centroids.T
             home = near.argmax(axis=1)
             visited = near.max(axis=1)[:, None] - near <= reach * apart[home] + 1e-9
             row, cell = np.nonzero(visited)
@@ -82,7 +82,7 @@ def _compare(threshold: float):
             for i in range(batch.num_rows):
                 guests, members = batch["guests"][i].values, batch["members"][i].values
                 a, b = guests.field("node").to_numpy(), members.field("node").to_numpy()
-                close = _unit(guests.field("unit")) @ _unit(members.field("unit")).T >= threshold
+                close = _unit(guests.field("vector")) @ _unit(members.field("vector")).T >= threshold
                 close &= a[:, None] != b[None, :]
                 n = close @ members.field("copies").to_numpy()
                 some = n > 0
@@ -118,26 +118,33 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     rows = rows.withColumn("same", F.when(F.col("usable"), F.struct("label", "embedding")))
     distinct = rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     kind = rows.schema["label"].dataType.simpleString()
-    unit = stored(distinct.mapInArrow(_scaled, f"label {kind}, node bigint, copies bigint, unit binary"))
+    unit = stored(distinct.mapInArrow(_packed, f"label {kind}, node bigint, copies bigint, vector binary"))
     total = unit.count()
-    sample = unit.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("unit").toArrow()["unit"].combine_chunks()
+    sample = unit.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
     if total:
         centroids = fit_centroids(_unit(sample), -(-total // CELL_ROWS))
         reach = float(np.sqrt(2 - 2 * threshold))
-        placed = unit.mapInArrow(_cells(centroids, reach), f"label {kind}, node bigint, copies bigint, unit binary, cell int, home boolean")
-        placed = placed.withColumn("member", F.struct("node", "copies", "unit"))
-        sizes = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        blocks = (
-            placed.join(sizes, ["label", "cell"])
-            .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-            .groupBy("label", "cell", "blocks", "block")
-            .agg(
-                F.collect_list("member").alias("guests"),
-                F.collect_list(F.when(F.col("home"), F.col("member"))).alias("members"),
-            )
+        placed = unit.mapInArrow(_cells(centroids, reach), f"label {kind}, node bigint, copies bigint, vector binary, cell int, home boolean")
+        placed = placed.withColumn("member", F.struct("node", "copies", "vector"))
+        # Guests and members of a cell are cut into blocks of their own.
+        sizes = placed.groupBy("label", "cell").agg(
+            F.ceil(F.count("*") / BLOCK).alias("guest_blocks"), F.ceil(F.count_if("home") / BLOCK).alias("member_blocks")
+        )
+        placed = placed.join(sizes.where("member_blocks > 0"), ["label", "cell"])
+        block = lambda n: F.expr(f"pmod(xxhash64(node), {n})")
+        guests = (
+            placed.withColumn("guest_block", block("guest_blocks"))
+            .groupBy("label", "cell", "guest_block", "member_blocks")
+            .agg(F.collect_list("member").alias("guests"))
+            .withColumn("block", F.explode(F.expr("sequence(0L, member_blocks - 1)")))
+        )
+        members = (
+            placed.where("home")
+            .withColumn("block", block("member_blocks"))
+            .groupBy("label", "cell", "block")
+            .agg(F.collect_list("member").alias("members"))
         )
-        guests = blocks.select("label", "cell", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), "guests")
-        pairs = guests.join(blocks.select("label", "cell", "block", "members").where(F.size("members") > 0), ["label", "cell", "block"])
+        pairs = guests.join(members, ["label", "cell", "block"])
         found = stored(pairs.select("guests", "members").mapInArrow(_compare(threshold), "a bigint, b bigint, n bigint"))
     else:
         found = unit.select(F.col("node").alias("a"), F.col("node").alias("b"), F.col("copies").alias("n"))
