@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from eventide.session import checkpoint_root
 
 
+#: Parts that the edges of a node are joined in.
+PARTS = 16
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows of ``df``, written once to the folder that ``spark.checkpoint.dir`` names."""
     checkpoint_root(df.sparkSession)
@@ -66,7 +70,10 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = now.union(now.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("m")).select("node", F.least("m", "node").alias("m"))
-        large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("m").alias("root"))
+        # A node may be the root of a third of all others, so its edges are spread.
+        spread = least.withColumn("part", F.explode(F.expr(f"sequence(0, {PARTS - 1})")))
+        both = both.withColumn("part", F.expr(f"cast(pmod(xxhash64(root), {PARTS}) as int)"))
+        large = both.join(spread, ["node", "part"]).where("root > node").select(F.col("root").alias("node"), F.col("m").alias("root"))
         lowest = large.groupBy("node").agg(F.min("root").alias("m"))
         small = large.join(lowest, "node").select(F.col("root").alias("node"), F.col("m").alias("root"))
         before = mark
