@@ -10,7 +10,7 @@ from eventide.session import checkpoint_root
 
 
 #: Parts that the edges of a node are joined in.
-PARTS = 16
+PARTS = 8
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -53,6 +53,15 @@ def forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.
     return left[rows[kept]], right[columns[kept]]
 
 
+def _follow(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """``edges(node, root)`` with the node's value ``m`` from ``least``.
+
+    A third of all edges may start at one node, so each node's edges are joined in parts.
+    """
+    parts = least.withColumn("part", F.explode(F.expr(f"sequence(0, {PARTS - 1})")))
+    return edges.withColumn("part", F.expr(f"cast(pmod(xxhash64(root), {PARTS}) as int)")).join(parts, ["node", "part"])
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges(a, b)`` can reach.
 
@@ -70,12 +79,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = now.union(now.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("m")).select("node", F.least("m", "node").alias("m"))
-        # A node may be the root of a third of all others, so its edges are spread.
-        spread = least.withColumn("part", F.explode(F.expr(f"sequence(0, {PARTS - 1})")))
-        both = both.withColumn("part", F.expr(f"cast(pmod(xxhash64(root), {PARTS}) as int)"))
-        large = both.join(spread, ["node", "part"]).where("root > node").select(F.col("root").alias("node"), F.col("m").alias("root"))
+        large = _follow(both, least).where("root > node").select(F.col("root").alias("node"), F.col("m").alias("root"))
         lowest = large.groupBy("node").agg(F.min("root").alias("m"))
-        small = large.join(lowest, "node").select(F.col("root").alias("node"), F.col("m").alias("root"))
+        small = _follow(large, lowest).select(F.col("root").alias("node"), F.col("m").alias("root"))
         before = mark
         now, mark = pointed(small.union(lowest))
         if mark == before:

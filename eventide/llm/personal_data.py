@@ -29,7 +29,8 @@ _IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*+")
+_TOKEN = re.compile(r"\S+")
+_MARKED = re.compile("[0-9@]")
 
 #: Documents with marked tokens that the field is trained on.
 SAMPLE_ROWS = 2_000
@@ -92,7 +93,7 @@ def graph_of(text: str, found: list[Span]) -> Graph:
     """The field's graph.  Each repeated token is linked with its next repeat only."""
     spans, features, chain, skip = [], [], [], []
     last: dict[str, int] = {}
-    for i, m in enumerate(_TOKEN.finditer(text)):
+    for i, m in enumerate(m for m in _TOKEN.finditer(text) if _MARKED.search(m[0])):
         token = m[0].strip("\"'()[]{}<>,;:!?.") or m[0]
         start = m.start() + m[0].index(token)
         digits = re.sub("[^0-9]", "", token)
@@ -237,12 +238,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        some = re.compile("[0-9@]")
         for batch in batches:
             base, added = [], []
             for value in batch["text"]:
                 text = value.as_py() or ""
-                found = pattern_spans(text) if some.search(text) else []
+                found = pattern_spans(text) if _MARKED.search(text) else []
                 more = added_spans(text, found, field) if found else []
                 base.append([dict(zip(("kind", "start", "end"), s)) for s in found])
                 added.append([dict(zip(("kind", "start", "end"), s)) for s in more])
