@@ -153,6 +153,16 @@ def _spans(rule: Rule, rank: int) -> Column:
     return F.when(F.rlike("text", pattern), found)
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one struct ``row``, so no names clash."""
+    rest = [name for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", (F.struct(*rest) if rest else F.lit(0)).alias("row"))
+
+
+def _restored(name: str) -> Column:
+    return F.col(name) if name in ("doc_id", "text") else F.col("row")[name].alias(name)
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` with a column ``secrets``: spans ``start, rank, end, kind``.
 
@@ -163,8 +173,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     adds candidates.
     """
     met = candidates(trigram_index(docs, rules), rules).withColumnRenamed("doc_id", "candidate_id")
-    rows = docs.select("doc_id", "text", F.struct(*docs.drop("secrets").columns).alias("row"))
-    joined = rows.join(met.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
+    joined = _set_apart(docs).join(met.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
     none = F.array().cast(_SPAN)
     parts = []
     for rank, rule in enumerate(rules):
@@ -172,7 +181,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         if trigram_query(rule.pattern):
             spans = F.when(F.array_contains("kinds", rule.kind), spans)
         parts.append(F.coalesce(spans, none))
-    return joined.select("row.*", F.array_sort(F.concat(*parts)).alias("secrets"))
+    kept = [_restored(name) for name in docs.columns if name != "secrets"]
+    return joined.select(*kept, F.array_sort(F.concat(*parts)).alias("secrets"))
 
 
 def as_text(spans: Column) -> Column:
@@ -195,9 +205,9 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     end = lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.char_length("text")))
-    found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    found = find_secrets(_set_apart(docs))
     text = F.when(F.size("secrets") > 0, F.aggregate("secrets", begin, step, end)).otherwise(F.col("text")).alias("text")
-    out = found.select(*(text if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
+    out = found.select(*(text if name == "text" else _restored(name) for name in docs.columns))
     return out.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
