@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional minus sign and ASCII digits, nothing else.
-LONG_TEXT = r"^-?[0-9]+$"
+LONG_TEXT = r"^-?[0-9]+\z"
 
 # A floating-point field: optional surrounding characters up to U+0020, an
 # optional sign, then NaN, Infinity, or a decimal number with an optional
@@ -14,7 +14,7 @@ LONG_TEXT = r"^-?[0-9]+$"
 DOUBLE_TEXT = (
     r"^[\x{0000}-\x{0020}]*[+-]?"
     r"(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
-    r"[\x{0000}-\x{0020}]*$"
+    r"[\x{0000}-\x{0020}]*\z"
 )
 
 

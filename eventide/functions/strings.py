@@ -26,7 +26,15 @@ def control_trim(c: Column | str) -> Column:
     Spark's ``trim`` removes spaces only; this also removes tabs, line
     breaks and other control characters, leaving inner characters alone.
     """
-    return F.regexp_replace(_col(c), f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(_col(c), f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\\z", "")
+
+
+def strip_trailing(c: Column | str, separator: str) -> Column:
+    """Remove every copy of a literal separator at the very end of a value; a
+    line break after it counts as data."""
+    if len(separator) == 1:
+        return F.rtrim(_col(c), F.lit(separator))
+    return F.regexp_replace(_col(c), f"(?:{re.escape(separator)})+\\z", "")
 
 
 def split_dropping_trailing(c: Column | str, separator: str | Column) -> Column:
@@ -41,9 +49,10 @@ def split_dropping_trailing(c: Column | str, separator: str | Column) -> Column:
     v = _col(c)
     if isinstance(separator, str):
         sep = F.lit(re.escape(separator))
+        stripped = strip_trailing(v, separator)
     else:
         sep = separator
-    stripped = F.regexp_replace(v, F.concat(F.lit("(?:"), sep, F.lit(")+$")), F.lit(""))
+        stripped = F.regexp_replace(v, F.concat(F.lit("(?:"), sep, F.lit(r")+\z")), F.lit(""))
     return (
         F.when(v.isNull(), F.lit(None))
         .when(v == "", F.array(F.lit("")))

@@ -33,7 +33,7 @@ def strip_prefix_words(
     """
     alt = "|".join(re.escape(w) for w in words)
     v = F.col(value_col)
-    run = F.regexp_extract(v, f"^(?:(?:{alt}) )*", 0)
+    run = F.regexp_extract(v, f"^(?:(?:{alt}) )*+", 0)
     k = F.coalesce(F.size(F.split(run, " ")) - 1, F.lit(0))
     capped = F.regexp_replace(v, f"^(?:(?:{alt}) ){{{int(max_rounds)}}}", "")
     rest = F.when(k <= max_rounds, F.substring(v, F.length(run) + 1, 1 << 30)).otherwise(capped)

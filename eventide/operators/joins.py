@@ -18,9 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.time import ms_to_timestamp
 from eventide.operators.scan import running
-from eventide.operators.windows import bounds_ms, window_of
+from eventide.operators.windows import assign_windows
 
 # Largest dimension, in bytes of its values after the latest-row
 # aggregate, that is shipped whole to every task.
@@ -120,12 +119,7 @@ def enrich_as_of(
 
 
 def _tag_window(df: DataFrame, key: str, ts_ms: str, size: str | int) -> DataFrame:
-    return (
-        df.filter(F.col(key).isNotNull() & F.col(ts_ms).isNotNull())
-        .withColumn("_window", window_of(ms_to_timestamp(F.col(ts_ms)), size))
-        .withColumns(bounds_ms("_window"))
-        .drop("_window")
-    )
+    return assign_windows(df.filter(F.col(key).isNotNull()), ts_ms, size)
 
 
 def window_cogroup(

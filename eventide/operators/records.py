@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import parse_double, parse_long
-from eventide.functions.strings import split_dropping_trailing
+from eventide.functions.strings import split_dropping_trailing, strip_trailing
 from eventide.functions.time import ms_to_timestamp
 
 # Field list of the event record: (name, type) in wire order.
@@ -62,10 +62,10 @@ def record_fields(
     if topic is None or not separators:
         return split_dropping_trailing(value, default_separator)
     sep = separator_of(topic, separators, default_separator)
-    stripped = F.regexp_replace(value, f"(?:{re.escape(default_separator)})+$", "")
+    stripped = strip_trailing(value, default_separator)
     expr = None
     for name, s in separators.items():
-        branch = F.regexp_replace(value, f"(?:{re.escape(s)})+$", "")
+        branch = strip_trailing(value, s)
         expr = F.when(topic == name, branch) if expr is None else expr.when(topic == name, branch)
     stripped = expr.otherwise(stripped)
     return (

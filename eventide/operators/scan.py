@@ -118,8 +118,7 @@ def running(
 ) -> DataFrame:
     """Add inclusive running aggregates (rows up to and including each row).
 
-    Key columns must not be null in the blocked form; filter or fill them
-    first.
+    Null keys form one group.
     ``aggs`` maps an output column to ``(kind, expression)``.  Rows with equal
     order values take consecutive values in an unspecified order.
     """
@@ -190,7 +189,7 @@ def running(
     prefix = parts.withColumns(prefix_cols).select(*keys, _BLK, "_has_prev", *[c for c in prefix_cols if c != "_has_prev"])
     if not keys:
         prefix = F.broadcast(prefix)
-    cond = [F.col(f"_o.{k}") == F.col(f"_p.{k}") for k in keys] + [F.col(f"_o.{_BLK}") == F.col(f"_p.{_BLK}")]
+    cond = [F.col(f"_o.{k}").eqNullSafe(F.col(f"_p.{k}")) for k in keys] + [F.col(f"_o.{_BLK}") == F.col(f"_p.{_BLK}")]
     joined = out.alias("_o").join(prefix.alias("_p"), cond, "left")
     joined = joined.select("_o.*", *[F.col(f"_p.{c}") for c in prefix_cols])
     final = {}

@@ -2,9 +2,10 @@
 
 Windows are half-open ``[start, end)``, aligned to the epoch, and a row
 belongs to every window that holds its time; empty windows produce nothing.
-Assignment uses Spark's ``window`` function, so the same plan runs on a
-table and on a stream (where a watermark on the time column lets append
-mode close windows).  Bounds are returned as epoch milliseconds.
+Epoch-millisecond columns are assigned with integer arithmetic; timestamp
+columns with Spark's ``window`` function, which a stream needs (a watermark on
+the time column lets append mode close windows).  Bounds are returned as epoch
+milliseconds.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import duration_ms, ms_to_timestamp
+from eventide.functions.time import duration_ms
 
 
 def window_of(time_col: Column | str, size: str | int, slide: str | int | None = None) -> Column:
@@ -47,11 +48,27 @@ def assign_windows(
     ``ts_ms`` names an epoch-millisecond column; ``time_col`` may give a
     timestamp expression instead.
     """
-    t = time_col if time_col is not None else ms_to_timestamp(F.col(ts_ms))
-    out = df.withColumn("_window", window_of(t, size, slide)).filter(F.col("_window").isNotNull())
+    if time_col is None:
+        return _assign_by_ms(df, ts_ms, duration_ms(size), duration_ms(slide or size))
+    out = df.withColumn("_window", window_of(time_col, size, slide)).filter(F.col("_window").isNotNull())
     return out.withColumns(bounds_ms("_window")).drop("_window")
 
 
+def _assign_by_ms(df: DataFrame, ts_ms: str, size: int, slide: int) -> DataFrame:
+    """``assign_windows`` in whole milliseconds, so any 64-bit time has its windows."""
+    t = F.col(ts_ms)
+    newest = t - F.pmod(t, F.lit(slide))
+    timed = df.filter(t.isNotNull())
+    if slide == size:
+        out = timed.withColumn("window_start", newest)
+    else:
+        starts = F.array(*[newest - F.lit(slide * i) for i in range(-(-size // slide))])
+        out = timed.withColumn("window_start", F.explode(starts))
+        if size % slide:
+            out = out.filter(t < F.col("window_start") + size)
+    return out.withColumn("window_end", F.col("window_start") + F.lit(size))
+
+
 def count_per_window(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,8 +83,10 @@ def count_per_window(
     Grouping on the window struct keeps a single partial/final aggregate,
     whose partial side combines rows before the shuffle.
     """
-    t = time_col if time_col is not None else ms_to_timestamp(F.col(ts_ms))
-    grouped = df.withColumn("_t", t).filter(F.col("_t").isNotNull()).groupBy(*keys, window_of("_t", size, slide).alias("_window"))
+    if time_col is None:
+        windowed = assign_windows(df, ts_ms, size, slide)
+        return windowed.groupBy(*keys, "window_start", "window_end").agg(F.count(F.lit(1)).alias("n_events"), *extra_aggs)
+    grouped = df.withColumn("_t", time_col).filter(F.col("_t").isNotNull()).groupBy(*keys, window_of("_t", size, slide).alias("_window"))
     agg = grouped.agg(F.count(F.lit(1)).alias("n_events"), *extra_aggs)
     extra_names = [c for c in agg.columns if c not in (*keys, "_window", "n_events")]
     return agg.select(*keys, *bounds_ms("_window").values(), "n_events", *extra_names).toDF(
@@ -88,15 +107,15 @@ def first_row_with(
 ) -> DataFrame:
     """Per key and window: the window's first row (smallest ``order_col``)
     with ``replaced`` set to the window's sum or max of that column."""
-    t = ms_to_timestamp(F.col(ts_ms))
     agg_fn = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     first = F.min_by(F.struct(*[F.col(c) for c in carried]), F.col(order_col))
     grouped = (
-        df.groupBy(*keys, window_of(t, size, slide).alias("_window"))
+        assign_windows(df, ts_ms, size, slide)
+        .groupBy(*keys, "window_start", "window_end")
         .agg(first.alias("_first"), agg_fn(replaced).alias("_agg"))
     )
     cols = [F.col(f"_first.{c}").alias(c) if c != replaced else F.col("_agg").alias(c) for c in carried]
-    return grouped.select(*keys, *[v.alias(k) for k, v in bounds_ms("_window").items()], *cols)
+    return grouped.select(*keys, "window_start", "window_end", *cols)
 
 
 def max_by_row(
@@ -111,15 +130,14 @@ def max_by_row(
 ) -> DataFrame:
     """Per key and window, the whole row with the largest ``value``, the
     smallest ``order_col`` winning ties.  Rows with a null value are left out."""
-    t = ms_to_timestamp(F.col(ts_ms))
     rank_key = F.struct(F.col(value), (-F.col(order_col)).alias("_neg"))
     grouped = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(*keys, window_of(t, size, slide).alias("_window"))
+        assign_windows(df.filter(F.col(value).isNotNull()), ts_ms, size, slide)
+        .groupBy(*keys, "window_start", "window_end")
         .agg(F.max_by(F.struct(*[F.col(c) for c in carried]), rank_key).alias("_best"))
     )
     return grouped.select(
-        *keys, *[v.alias(k) for k, v in bounds_ms("_window").items()], *[F.col(f"_best.{c}").alias(c) for c in carried]
+        *keys, "window_start", "window_end", *[F.col(f"_best.{c}").alias(c) for c in carried]
     )
 
 

@@ -358,6 +358,19 @@ def keyed_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return out.select("seq", "user_id", "pages")
 
 
+def keyed_history_unlimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each event of a known user, every page of that user so far."""
+    src = read_table(spark, data_dir, "page_events", ["seq", "user_id", "page"]).filter(F.col("user_id").isNotNull())
+    return keyed.history(src, "user_id", "seq", "page", None, "pages").select("seq", "user_id", "pages")
+
+
+KEYED_HISTORY_UNLIMITED_SQL = """
+SELECT seq, user_id, coalesce(list(page) FILTER (page IS NOT NULL)
+    OVER (PARTITION BY user_id ORDER BY seq ROWS UNBOUNDED PRECEDING), []) AS pages
+FROM page_events WHERE user_id IS NOT NULL
+"""
+
+
 def user_page_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, every page visited in arrival order, and how many."""
     src = events(spark, data_dir, ["seq", "user_id", "page"]).filter(

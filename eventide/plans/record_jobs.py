@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.numbers import parse_double, parse_long
 from eventide.operators import records, routing
+from eventide.session import scratch_path
+from eventide.sinks.tables import append_batch_once, read_batches
 from eventide.sources import kafka
 from eventide.sources.tables import read_table
 
@@ -151,3 +153,43 @@ SELECT 'events' AS origin, event_id, ts, user_id, page, duration FROM page_event
 UNION ALL
 SELECT 'lines', c0, c1, c2, c3, c4 FROM q WHERE ok
 """
+
+
+def rejected_records(df: DataFrame) -> DataFrame:
+    """Distinct records that can't become events, each with its first fault."""
+    unique = kafka.distinct_records(df)
+    fields = records.record_fields(F.col("value"), F.col("topic"))
+    reason = F.when(F.col("value").isNull(), "no value").when(F.size(fields) < 5, "too few fields")
+    for place, name in enumerate(("id", "ts", "user_id")):
+        reason = reason.when(parse_long(F.get(fields, place)).isNull(), f"bad {name}")
+    reason = reason.when(parse_double(F.get(fields, 4)).isNull(), "bad duration")
+    return unique.select(*RECORD_COLS, reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def topic_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected topic records as read back from the quarantine table.
+
+    The records are one batch of the table; a replay replaces that batch, so
+    it adds nothing twice.
+    """
+    path = scratch_path(spark, "quarantine")
+    append_batch_once(rejected_records(raw_records(spark, data_dir)), 0, path, "topic-records")
+    return read_batches(spark, path)
+
+
+_FIELDS_SQL = """
+SELECT *, string_split(rtrim(value, sep), sep) AS f FROM (
+  SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) *, CASE WHEN topic = 'page-log-ssv' THEN ' ' ELSE ',' END AS sep
+  FROM event_lines)
+"""
+TOPIC_RECORD_QUARANTINE_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, kafka_ts, value, reason FROM (
+  SELECT *, CASE WHEN value IS NULL THEN 'no value' WHEN len(f) < 5 THEN 'too few fields'
+    WHEN NOT regexp_full_match(f[1], '-?[0-9]+') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'bad id'
+    WHEN NOT regexp_full_match(f[2], '-?[0-9]+') OR TRY_CAST(f[2] AS BIGINT) IS NULL THEN 'bad ts'
+    WHEN NOT regexp_full_match(f[3], '-?[0-9]+') OR TRY_CAST(f[3] AS BIGINT) IS NULL THEN 'bad user_id'
+    WHEN NOT regexp_full_match(trim(f[5]), '[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)')
+      THEN 'bad duration' END AS reason
+  FROM ({_FIELDS_SQL}))
+WHERE reason IS NOT NULL
+"""

@@ -59,8 +59,8 @@ def word_count_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     files.write_text(files.tuple_lines(totals, ["word", "n"]), text_path)
     files.write_csv(totals, csv_path)
     as_text = spark.read.option("lineSep", "\n").text(text_path).select(
-        F.regexp_extract("value", r"^\((.*),(-?[0-9]+)\)$", 1).alias("word"),
-        F.regexp_extract("value", r"^\((.*),(-?[0-9]+)\)$", 2).cast("bigint").alias("n"),
+        F.regexp_extract("value", r"(?s)^\((.*),(-?[0-9]+)\)\z", 1).alias("word"),
+        F.regexp_extract("value", r"(?s)^\((.*),(-?[0-9]+)\)\z", 2).cast("bigint").alias("n"),
     )
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
     as_csv = spark.read.options(**files.CSV_READ_OPTIONS).schema(schema).csv(csv_path)

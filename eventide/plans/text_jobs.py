@@ -13,6 +13,7 @@ from eventide.functions.strings import control_trim, starts_with
 from eventide.operators import routing, text
 from eventide.operators.iterate import strip_prefix_words
 from eventide.operators.scan import running, running_last_n
+from eventide.session import scratch_path
 from eventide.sources.tables import read_table
 
 LINE_COLS = ["source", "line_no", "value"]
@@ -86,8 +87,12 @@ def prefix_side_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFra
 
 
 def prefix_split_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its single route, ``hello`` or ``other``."""
-    return routing.split_route(lines(spark, data_dir), starts_with("value", HELLO), "hello", "other")
+    """Every line with its single route, ``hello`` or ``other``, as read back
+    from one folder per route (``route=hello``, ``route=other``)."""
+    routed = routing.split_route(lines(spark, data_dir), starts_with("value", HELLO), "hello", "other")
+    path = scratch_path(spark, "routes")
+    routed.write.partitionBy("route").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path)
 
 
 def co_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Only a line feed ends a row; a carriage return is data.
+    "lineSep": "\n",
 }
 # Reading back: an unquoted empty field is null and a quoted empty field
 # ("") is the empty string.  The parser reports an unquoted empty field as
@@ -97,4 +99,4 @@ def archive_hourly_stream(df: DataFrame, path: str, checkpoint: str, records_per
 def read_archive(spark, path: str) -> DataFrame:
     """Lines of an hourly archive with their folder name."""
     folder = F.regexp_extract(F.input_file_name(), r"/bucket=([^/]+)/[^/]*$", 1)
-    return spark.read.text(path).select(folder.alias("bucket"), F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(path).select(folder.alias("bucket"), F.col("value").alias("line"))

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +39,9 @@ def prior_max(spark: SparkSession, root: str, batch_id: int) -> int | None:
     path = f"{root.rstrip('/')}/state"
     try:
         state = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = state.filter(F.col("batch") < batch_id).agg(F.max("max_ts").alias("m")).first()
     return None if row is None or row["m"] is None else int(row["m"])
