@@ -79,11 +79,11 @@ def enrich_as_of(
     after the event's, an update winning a tie with the event and the larger
     ``order_col`` winning ties among updates.  No match gives nulls.
 
-    Events with a null key get nulls.  Updates arriving after every event
-    change nothing.
+    Events with a null key or time get nulls; updates with either change
+    nothing, nor do those arriving after every event.
     """
     ev_cols = events.columns
-    upd = updates.filter(F.col(key).isNotNull()).select(
+    upd = updates.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
         F.col(key),
         F.col(time_col).alias("_t"),
         F.lit(0).alias("_tag"),

@@ -7,10 +7,9 @@ the data.  This module computes the same values in three parallel steps:
 
 1. Cut the order into *blocks*: contiguous ranges of a numeric column that
    rises with the order (``seq``, an arrival time in microseconds).  One
-   statistics query (min, max, count) gives the number of blocks, and
-   approximate quantiles of the column give equal-depth boundaries, so
-   each block holds about ``rows_per_block`` rows even when arrivals come
-   in bursts.
+   statistics query (min, max, count) gives the number of blocks, and row
+   counts of ``CELLS`` equal ranges tell where to cut, so each block holds
+   about ``rows_per_block`` rows even when arrivals come in bursts.
 2. Aggregate each ``(key, block)`` to one partial row, then take the prefix
    of the partials over the blocks of each key.  The partial table has at
    most one row per key and block, and a hot key is one row per block.
@@ -30,6 +29,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,24 +39,22 @@ ROWS_PER_BLOCK_CONF = "eventide.scan.rowsPerBlock"
 # Upper bound on blocks; keeps the key-less partial table small enough to
 # broadcast (at most this many rows of a few longs).
 MAX_BLOCKS = 200_000
+# Equal ranges of the order column whose rows are counted to place the cuts.
+CELLS = 65_536
 
 _BLK = "_blk"
 
 
 @dataclass(frozen=True)
 class BlockPlan:
-    """How the order column is cut into blocks: equal-depth boundaries
-    (``splits``) when known, else equal-width ranges from ``low``."""
+    """Where the order column is cut; null order values count as ``low``."""
 
-    low: int
-    width: int
-    count: int
-    n_blocks: int
-    splits: tuple[float, ...] | None = None
+    low: float = 0.0
+    cuts: tuple[float, ...] = ()
 
     @property
     def single(self) -> bool:
-        return self.n_blocks <= 1
+        return not self.cuts
 
 
 def rows_per_block(df: DataFrame, override: int | None = None) -> int:
@@ -67,43 +65,38 @@ def rows_per_block(df: DataFrame, override: int | None = None) -> int:
 
 
 def plan_blocks(df: DataFrame, block_expr: Column, per_block: int) -> BlockPlan:
-    """Statistics of the order column (range and row count) and, when more
-    than one block is needed, equal-depth block boundaries."""
+    """Cuts that leave about ``per_block`` rows in each block.
+
+    Cells are joined up to that size; one that holds more is cut evenly.
+    """
     row = df.agg(F.min(block_expr).alias("lo"), F.max(block_expr).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None or n == 0:
-        return BlockPlan(0, 1, 0, 1)
-    n_blocks = max(1, min(MAX_BLOCKS, math.ceil(n / per_block)))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / n_blocks))
-    if n_blocks == 1:
-        return BlockPlan(int(lo), width, int(n), 1)
-    probs = [i / n_blocks for i in range(1, n_blocks)]
-    cuts = df.select(block_expr.cast("double").alias("_o")).approxQuantile("_o", probs, 0.25 / n_blocks)
-    inner = sorted({c for c in cuts if c is not None and not math.isnan(c) and float(lo) < c <= float(hi)})
-    if not inner:
-        return BlockPlan(int(lo), width, int(n), n_blocks)
-    splits = (float("-inf"), *inner, float("inf"))
-    return BlockPlan(int(lo), width, int(n), len(splits) - 1, splits)
-
-
-def block_of(block_expr: Column, plan: BlockPlan) -> Column:
-    """Equal-width block number of a row (0-based); null order values go to
-    block 0.  ``with_block`` uses the equal-depth boundaries when known."""
-    offset = (block_expr - F.lit(plan.low)).cast("bigint")
-    return F.coalesce(F.floor(offset / F.lit(plan.width)).cast("bigint"), F.lit(0).cast("bigint"))
+    n_blocks = min(MAX_BLOCKS, math.ceil(n / per_block))
+    if lo is None or n_blocks <= 1:
+        return BlockPlan()
+    width = (int(hi) - int(lo)) // CELLS + 1
+    cell = F.floor((_order_value(block_expr, float(lo)) - float(lo)) / width)
+    room, held, cuts = math.ceil(n / n_blocks), 0.0, set()
+    for number, rows in sorted(df.groupBy(cell.alias("cell")).count().collect()):
+        start, pieces = float(lo) + number * width, math.ceil(rows / room)
+        if held + rows > room:
+            cuts.add(start)
+            held = 0.0
+        cuts.update(start + width * i / pieces for i in range(1, pieces))
+        held += rows / pieces
+    return BlockPlan(float(lo), tuple(sorted(c for c in cuts if c > lo)))
+
+
+def _order_value(block_expr: Column, low: float) -> Column:
+    return F.coalesce(block_expr.cast("double"), F.lit(low))
 
 
 def with_block(df: DataFrame, block_expr: Column, plan: BlockPlan, out_col: str = "_blk") -> DataFrame:
-    """Add the block number of each row.  Block numbers rise with the order
-    column, whichever way the boundaries were chosen."""
+    """Add the block number of each row, which rises with the order column."""
     if plan.single:
         return df.withColumn(out_col, F.lit(0).cast("bigint"))
-    if not plan.splits:
-        return df.withColumn(out_col, block_of(block_expr, plan))
-    from pyspark.ml.feature import Bucketizer
-
-    staged = df.withColumn("_blk_in", F.coalesce(block_expr.cast("double"), F.lit(float(plan.low))))
-    cut = Bucketizer(splits=list(plan.splits), inputCol="_blk_in", outputCol="_blk_out", handleInvalid="keep")
+    staged = df.withColumn("_blk_in", _order_value(block_expr, plan.low))
+    cut = Bucketizer(splits=[float("-inf"), *plan.cuts, float("inf")], inputCol="_blk_in", outputCol="_blk_out", handleInvalid="keep")
     return cut.transform(staged).withColumn(out_col, F.col("_blk_out").cast("bigint")).drop("_blk_in", "_blk_out")
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from eventide.functions.strings import non_empty, slice_chars
 from eventide.functions.time import ms_to_timestamp, tumbling_start, utc_hour_label
 from eventide.operators import joins, keyed, lateness, routing, windows
+from eventide.session import scratch_path
+from eventide.sources.files import table_stream
 from eventide.sources.tables import read_table
+from eventide.streaming import enrichment
 
 EVENT_COLS = ["event_id", "ts", "user_id", "page", "duration", "ingest_ts", "seq"]
 ROW_COLS = ["event_id", "ts", "page", "duration", "seq"]
@@ -319,6 +322,17 @@ def event_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("seq", "event_id", "user_id", "page", "name", "region")
 
 
+def event_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``event_enrichment`` from two independent streams, with the update used:
+    everything there is now is read, enriched and written, then read back."""
+    root = scratch_path(spark, "event-enrichment")
+    ev = table_stream(spark, data_dir, "page_events").select("seq", "event_id", "user_id", "page", "ingest_ts")
+    upd = table_stream(spark, data_dir, "profile_updates").select("seq", "ingest_ts", "user_id", "name", "region", F.col("seq").alias("profile_seq"))
+    how = ("user_id", "ingest_ts", "seq", ["name", "region", "profile_seq"])
+    enrichment.start(ev, upd, root, *how, trigger={"availableNow": True}).awaitTermination()
+    return enrichment.read_enriched(spark, root, *how).drop("ingest_ts")
+
+
 def enriched_region_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and users per current profile region and hour of event time."""
     latest = joins.latest_per_key(profiles(spark, data_dir, ["seq", "user_id", "region"]), "user_id", "seq", ["region"])
@@ -621,6 +635,15 @@ SELECT e.seq, e.event_id, e.user_id, e.page, m.s.n AS name, m.s.r AS region
 FROM page_events e LEFT JOIN m ON e.seq = m.seq
 """
 
+EVENT_ENRICHMENT_STREAM_SQL = """
+WITH m AS (
+  SELECT e.seq, arg_max({'n': u.name, 'r': u.region, 's': u.seq}, (u.ingest_ts, u.seq)) AS s
+  FROM page_events e JOIN profile_updates u ON u.user_id = e.user_id AND u.ingest_ts <= e.ingest_ts
+  GROUP BY e.seq)
+SELECT e.seq, e.event_id, e.user_id, e.page, m.s.n AS name, m.s.r AS region, m.s.s AS profile_seq
+FROM page_events e LEFT JOIN m ON e.seq = m.seq
+"""
+
 ENRICHED_REGION_WINDOW_COUNTS_SQL = f"""
 WITH p AS (SELECT user_id, arg_max({{'r': region}}, seq) AS s FROM profile_updates GROUP BY user_id),
 e AS (SELECT e.ts, e.user_id, p.s.r AS region FROM page_events e LEFT JOIN p ON e.user_id = p.user_id

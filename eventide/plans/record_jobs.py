@@ -16,7 +16,9 @@ from eventide.operators import records, routing
 from eventide.session import scratch_path
 from eventide.sinks.tables import append_batch_once, read_batches
 from eventide.sources import kafka
+from eventide.sources.files import table_stream
 from eventide.sources.tables import read_table
+from eventide.streaming import reports
 
 NAME_COLS = ["topic", "kafka_partition", "kafka_offset"]
 RECORD_COLS = [*NAME_COLS, "kafka_ts", "value"]
@@ -193,3 +195,30 @@ SELECT topic, kafka_partition, kafka_offset, kafka_ts, value, reason FROM (
   FROM ({_FIELDS_SQL}))
 WHERE reason IS NOT NULL
 """
+
+
+def raw_record_window_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report of a user's 10 s windows over the raw topic records: early
+    on 'fire' pages, at window end, and corrected for each late record."""
+    root = scratch_path(spark, "window-reports")
+    stream = table_stream(spark, data_dir, "event_lines").select(*RECORD_COLS)
+    reports.start(stream, root, F.col("page") == "fire", trigger={"availableNow": True}).awaitTermination()
+    return reports.read_reports(spark, root)
+
+
+RAW_RECORD_WINDOW_REPORTS_SQL = _PARSED + """,
+u AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM q WHERE ok),
+w AS (SELECT c2 AS user_id, c1 AS ts, c3 AS page, row_number() OVER arrival AS place,
+             max(c1) OVER (arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30001 AS watermark
+      FROM u WINDOW arrival AS (ORDER BY kafka_ts, topic, kafka_partition, kafka_offset)),
+c AS (SELECT *, ts - ((ts % 10000) + 10000) % 10000 AS window_start FROM w),
+k AS (SELECT *, watermark IS NULL OR watermark < window_start + 9999 AS on_time FROM c
+      WHERE watermark IS NULL OR watermark < window_start + 11999),
+r AS (SELECT *, count(*) OVER (PARTITION BY user_id, window_start ORDER BY place) AS n FROM k)
+SELECT user_id, window_start, window_start + 10000 AS window_end, 'early' AS kind, n AS n_events
+FROM r WHERE on_time AND page = 'fire'
+UNION ALL
+SELECT user_id, window_start, window_start + 10000, 'on_time', count(*) FROM k WHERE on_time GROUP BY user_id, window_start
+UNION ALL
+SELECT user_id, window_start, window_start + 10000, 'late', n FROM r WHERE NOT on_time
+"""

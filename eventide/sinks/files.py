@@ -66,19 +66,24 @@ def hour_bucket(ts: str = "kafka_ts") -> F.Column:
     return utc_hour_label(F.unix_millis(F.col(ts)))
 
 
-def records_per_file(df: DataFrame, value_col: str, max_bytes: int) -> int:
-    """How many lines a file may hold so that it stays under ``max_bytes``,
-    from the longest line (UTF-8 bytes plus the line break)."""
-    longest = df.agg(F.max(F.octet_length(value_col) + 1).alias("m")).first()["m"] or 1
-    return max(1, max_bytes // int(longest))
-
-
 def archive_hourly(df: DataFrame, path: str, max_bytes: int = 5 * 1024 * 1024, value_col: str = "value", ts_col: str = "kafka_ts") -> None:
     """Write values as UTF-8 lines into ``bucket=<yyyy-MM-dd--HH>`` folders of
-    their arrival hour, no file over ``max_bytes``."""
-    out = df.select(hour_bucket(ts_col).alias("bucket"), F.col(value_col).alias("value"))
-    per_file = records_per_file(out, "value", max_bytes)
-    out.write.mode("overwrite").option("maxRecordsPerFile", per_file).partitionBy("bucket").text(path)
+    their arrival hour, no file over ``max_bytes`` unless one line is longer.
+
+    Spark caps files by rows, so lines are written in classes of similar
+    length, each with a cap that fits its longest line.
+    """
+    size = F.coalesce(F.octet_length(value_col), F.lit(0)) + 1
+    out = df.select(hour_bucket(ts_col).alias("bucket"), F.col(value_col).alias("value"), size.alias("size"))
+    out = out.withColumn("digits", F.length(F.hex("size"))).persist()
+    try:
+        longest = out.groupBy("digits").agg(F.max("size")).collect() or [(0, 1)]
+        for place, (digits, most) in enumerate(longest):
+            lines = out.filter(F.col("digits") == digits).select("bucket", "value")
+            writer = lines.write.mode("append" if place else "overwrite").option("maxRecordsPerFile", max(1, max_bytes // most))
+            writer.option("lineSep", "\n").partitionBy("bucket").text(path)
+    finally:
+        out.unpersist()
 
 
 def archive_hourly_stream(df: DataFrame, path: str, checkpoint: str, records_per_file_cap: int, trigger: str = "1 second", value_col: str = "value", ts_col: str = "kafka_ts"):

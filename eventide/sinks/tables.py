@@ -1,9 +1,7 @@
 """Keyed upserts and exactly-once appends as DataFrame plans.
 
 ``upsert`` computes the target table after inserting new keys and replacing
-existing ones: the target rows whose key is not updated (an anti join on
-the key) plus the updates.  Running it twice with the same updates gives
-the same table.
+existing ones.  Running it twice with the same updates gives the same table.
 
 ``append_batch_once`` is the idempotent micro-batch sink used from
 ``foreachBatch``: each batch is written to its own folder named by the
@@ -16,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,9 +26,14 @@ def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str], value
 
 def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Target rows with keys absent from ``updates``, plus all of ``updates``
-    (which must hold one row per key)."""
-    kept = target.join(updates.select(*key), list(key), "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
+    (which must hold one row per key).  Null keys match nothing.
+
+    Both sides meet in one pass, so the updates are computed once."""
+    both = target.withColumn("_new", F.lit(False)).unionByName(updates.select(*target.columns).withColumn("_new", F.lit(True)))
+    updated = F.max("_new").over(Window.partitionBy(*key))
+    for name in key:
+        updated = updated & F.col(name).isNotNull()
+    return both.withColumn("_updated", updated).filter(F.col("_new") | ~F.col("_updated")).drop("_new", "_updated")
 
 
 def batch_path(table_path: str, query_id: str, batch_id: int) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators import lateness, windows
-from eventide.streaming.windows import prior_max
+from eventide.streaming import batches
 
 
 def start(
@@ -42,7 +42,7 @@ def start(
         rows = batch.filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull() & F.col("seq").isNotNull())
         rows.persist()
         try:
-            prior = prior_max(spark, root, batch_id)
+            prior = batches.clock_before(spark, root, batch_id)
             classified = lateness.classify_rows(rows, size, slide, delay_ms=delay_ms, prior_max=prior)
             counted = classified.filter(F.col("lateness_class") == lateness.ON_TIME)
             best = F.max_by(
@@ -70,7 +70,8 @@ def start(
             top.select("page", "window_start", "window_end", "duration", "event_id", "seq").write.mode("overwrite").parquet(
                 f"{root}/top_rows/batch={int(batch_id)}"
             )
-            rows.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{root}/state/batch={int(batch_id)}")
+            newest = batches.latest(prior, rows.agg(F.max("ts")).first()[0])
+            batches.write_clock(spark, root, batch_id, newest)
         finally:
             rows.unpersist()
 

@@ -4,7 +4,11 @@ double counting."""
 
 from __future__ import annotations
 
+import zlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.sinks.tables import append_batch_once
 from eventide.sources.files import table_stream
@@ -12,19 +16,34 @@ from eventide.sources.files import table_stream
 EVENT_LOG_COLS = ["seq", "event_id", "ts", "user_id", "page", "duration"]
 
 
-def append_events_once(spark: SparkSession, data_dir: str, table: str, checkpoint: str, query_name: str = "event-log", table_name: str = "page_events") -> None:
-    """Append every event to an event-log table exactly once: each
-    micro-batch overwrites its own batch folder, and the checkpoint records
-    which batches are done, so a retried batch replaces itself and a
-    committed batch is not replayed."""
-    src = table_stream(spark, data_dir, table_name).select(*EVENT_LOG_COLS)
-    query = (
-        src.writeStream.foreachBatch(lambda batch, batch_id: append_batch_once(batch, batch_id, table, query_name))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def append_events_once(spark: SparkSession, data_dir: str, table: str, checkpoint: str, table_name: str = "page_events") -> None:
+    """Append every event to an event-log table exactly once.
+
+    Each micro-batch overwrites its own batch folder and the checkpoint records
+    which batches are done, so a retried batch replaces itself.  A new
+    checkpoint reads the events from the start again; it gets folders of its
+    own and leaves out what the table has from others, by ``seq``.
+    """
+    query = f"{zlib.crc32(checkpoint.encode()):08x}"
+    stored = _stored_elsewhere(spark, table, query)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch if stored is None else batch.join(stored, "seq", "left_anti")
+        append_batch_once(new, batch_id, table, query)
+
+    writer = table_stream(spark, data_dir, table_name).select(*EVENT_LOG_COLS).writeStream.foreachBatch(append)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def _stored_elsewhere(spark: SparkSession, table: str, query: str) -> DataFrame | None:
+    """``seq`` of the rows that other queries appended; None for a new table."""
+    try:
+        rows = spark.read.option("basePath", table).schema("seq bigint, query string, batch int").parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return rows.filter(F.col("query") != query).select("seq")
 
 
 def run_available(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parquet", output_mode: str = "append") -> None:

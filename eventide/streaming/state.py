@@ -114,59 +114,3 @@ def enrich_each_batch(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
-
-
-def start_change_log(
-    updates: DataFrame,
-    out_root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Keep a dimension's change log from a stream of updates: each batch
-    is written to its own folder (replayed batches replace themselves)."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch={int(batch_id)}")
-
-    writer = updates.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def enrich_as_of_each_batch(
-    events: DataFrame,
-    change_log_root: str,
-    key: str,
-    time_col: str,
-    order_col: str,
-    values: Sequence[str],
-    write: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Enrich each micro-batch of events as of their arrival from the change
-    log that ``start_change_log`` keeps.  Only log rows of the batch's keys
-    that arrived no later than the batch's last event take part; the rest
-    of the log is never read into the join.  An update still on its way
-    when the events' batch runs is not seen."""
-    from eventide.operators.joins import enrich_as_of
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            last = batch.agg(F.max(time_col).alias("t")).first()["t"]
-            if last is None:
-                return
-            log = spark.read.parquet(change_log_root).drop("batch")
-            keys = batch.select(key).distinct()
-            relevant = log.filter(F.col(time_col) <= F.lit(last)).join(keys, key, "left_semi")
-            write(enrich_as_of(batch, relevant, key, time_col, order_col, values), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()

@@ -9,7 +9,7 @@ batch id:
 * ``counts``: its partial counts per key and window (on-time and accepted
   rows), and how many of them were accepted late;
 * ``late``: the rows dropped as too late, unchanged;
-* ``state``: the largest event time it saw, which later batches read.
+* ``clock``: the largest event time so far, which the next batch reads.
 
 A batch folder is overwritten when the batch runs again, and the query
 checkpoint records which batches are done, so stopping, failing and
@@ -22,29 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators import lateness
-
-
-def _batch_dir(root: str, part: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{part}/batch={int(batch_id)}"
-
-
-def prior_max(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """Largest event time of the batches committed before ``batch_id``."""
-    path = f"{root.rstrip('/')}/state"
-    try:
-        state = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    row = state.filter(F.col("batch") < batch_id).agg(F.max("max_ts").alias("m")).first()
-    return None if row is None or row["m"] is None else int(row["m"])
+from eventide.streaming import batches
 
 
 def start_window_counts(
@@ -71,7 +54,7 @@ def start_window_counts(
             rows = rows.filter(F.col(k).isNotNull())
         rows.persist()
         try:
-            prior = prior_max(spark, out_root, batch_id)
+            prior = batches.clock_before(spark, out_root, batch_id)
             classified = lateness.classify_rows(
                 rows, size, slide, delay_ms=delay_ms, lateness_ms=lateness_ms, ts_col=ts_col, order_col=order_col, prior_max=prior
             )
@@ -80,11 +63,11 @@ def start_window_counts(
                 F.count(F.lit(1)).alias("n_events"),
                 F.count(F.when(F.col("lateness_class") == lateness.LATE_ACCEPTED, F.lit(1))).alias("n_late_accepted"),
             )
-            counts.write.mode("overwrite").parquet(_batch_dir(out_root, "counts", batch_id))
+            batches.write(counts, out_root, "counts", batch_id)
             late = lateness.late_rows(classified).drop("lateness_class")
-            late.write.mode("overwrite").parquet(_batch_dir(out_root, "late", batch_id))
-            batch_max = rows.agg(F.max(ts_col).alias("max_ts"))
-            batch_max.write.mode("overwrite").parquet(_batch_dir(out_root, "state", batch_id))
+            batches.write(late, out_root, "late", batch_id)
+            newest = batches.latest(prior, rows.agg(F.max(ts_col)).first()[0])
+            batches.write_clock(spark, out_root, batch_id, newest)
         finally:
             rows.unpersist()
 

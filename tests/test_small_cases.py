@@ -291,3 +291,12 @@ def test_unfinished_rows_come_apart_and_strict_parsing_stops_on_dirty_records(sp
         records.parse_strict(lines).collect()
     good, bad = records.split_parsed(lines)
     assert good.count() + bad.count() == lines.count() and bad.count() > 0
+
+
+def test_blocks_follow_bursts_of_arrivals(spark):
+    from eventide.operators import scan
+
+    burst = spark.range(900).selectExpr("id + 5000000 as at").union(spark.range(100).selectExpr("id * 1000000 as at")).union(spark.sql("select cast(null as bigint)"))
+    plan = scan.plan_blocks(burst, F.col("at"), 100)
+    sizes = [r["count"] for r in scan.with_block(burst, F.col("at"), plan).groupBy("_blk").count().collect()]
+    assert sum(sizes) == 1001 and 10 <= len(sizes) <= 25 and max(sizes) <= 250

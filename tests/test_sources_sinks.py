@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,30 @@ def test_format_sink_round_trips_every_event(spark, data_root, fmt):
     got = spark_rows(sink_jobs.format_sink(spark, folder, fmt))
     want = spark_rows(spark.read.parquet(os.path.join(folder, "page_events.parquet")).select(*sink_jobs.EVENT_SCHEMA.names))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_one_long_line_does_not_shrink_the_other_archive_files(spark, tmp_path):
+    from eventide.sinks import files
+
+    times = spark.range(3000).selectExpr("timestamp'2025-06-02 10:00:00' as kafka_ts", "if(id = 7, repeat('x', 5000000), concat('line ', id)) as value")
+    files.archive_hourly(times.coalesce(2), str(tmp_path / "archive"))
+    written = list((tmp_path / "archive").glob("bucket=*/*.txt"))
+    assert len(written) <= 10 and max(f.stat().st_size for f in written) <= 5 * 1024 * 1024
+    assert files.read_archive(spark, str(tmp_path / "archive")).distinct().count() == 3000
+
+
+def test_events_are_appended_once_with_a_new_checkpoint(spark, sf_small, tmp_path):
+    """The second stream reads the first one's events again, beside new ones."""
+    from eventide.sinks.tables import read_batches
+    from eventide.streaming.jobs import append_events_once
+
+    events = pq.read_table(f"{sf_small}/page_events.parquet")
+    half = len(events) // 2
+    table = str(tmp_path / "log")
+    for name, files in {"first": [events[:half]], "second": [events[half:], events[:half]]}.items():
+        (tmp_path / name).mkdir()
+        for i, rows in enumerate(files):
+            pq.write_table(rows, tmp_path / name / f"page_events-{i}.parquet")
+        append_events_once(spark, str(tmp_path / name), table, str(tmp_path / f"checkpoint-{name}"), "page_events*")
+    got = sorted(r.seq for r in read_batches(spark, table).select("seq").collect())
+    assert got == sorted(events["seq"].to_pylist())

@@ -259,27 +259,67 @@ def test_sliding_analytics_stream_with_restart(spark, feed):
     assert same_rows(spark_rows(analytics.read_top_rows(spark, out)), spark_rows(ev.window_top_rows_on_time(spark, folder)))
 
 
-def test_as_of_enrichment_from_two_streams(spark, feed):
-    folder, root, schema = feed
-    updates_src = spark.read.parquet(os.path.join(folder, "profile_updates.parquet"))
-    upd_root = tempfile.mkdtemp(prefix="eventide-updates-")
-    updates_src.coalesce(1).write.parquet(os.path.join(upd_root, "part-000"))
-    log_root, log_ckpt = tempfile.mkdtemp(prefix="eventide-log-"), tempfile.mkdtemp(prefix="eventide-ckpt-")
-    updates = spark.readStream.schema(updates_src.schema).parquet(f"{upd_root}/*")
-    st.start_change_log(updates, log_root, log_ckpt, {"availableNow": True}).awaitTermination()
-    sink, ckpt = tempfile.mkdtemp(prefix="eventide-asof-"), tempfile.mkdtemp(prefix="eventide-ckpt-")
+@pytest.mark.parametrize("ahead", ["events", "updates"])
+def test_as_of_enrichment_from_two_streams(spark, feed, ahead):
+    """One stream brings everything at once, the other a file at a time, with a stop between."""
+    from eventide.streaming import enrichment
 
-    def write(df, batch_id):
-        df.select("seq", "event_id", "user_id", "page", "name", "region").write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-
-    events = _stream(spark, root, schema)
-    st.enrich_as_of_each_batch(
-        events, log_root, "user_id", "ingest_ts", "seq", ["name", "region"], write, ckpt, {"availableNow": True}
-    ).awaitTermination()
-    cols = ["seq", "event_id", "user_id", "page", "name", "region"]
-    got = sorted(map(tuple, spark.read.parquet(sink).select(*cols).collect()), key=str)
-    want = sorted(map(tuple, ev.event_enrichment(spark, folder).select(*cols).collect()), key=str)
-    assert got == want
+    from .compare import diff, same_rows, spark_rows
+
+    folder, _, _ = feed
+    how = ("user_id", "ingest_ts", "seq", ["name", "region", "profile_seq"])
+    staged = {name: tempfile.mkdtemp(prefix="eventide-staged-") for name in ("page_events", "profile_updates")}
+    tables = {name: spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in staged}
+    root = tempfile.mkdtemp(prefix="eventide-enriched-")
+
+    def run():
+        ev_stream, upd_stream = (_stream(spark, staged[name], tables[name].schema) for name in staged)
+        updates = upd_stream.select("seq", "ingest_ts", "user_id", "name", "region", F.col("seq").alias("profile_seq"))
+        events = ev_stream.select("seq", "event_id", "user_id", "page", "ingest_ts")
+        enrichment.start(events, updates, root, *how, trigger={"availableNow": True}).awaitTermination()
+
+    for part in range(3):
+        for name, table in tables.items():
+            if name.endswith(ahead):
+                piece = table if part == 0 else table.limit(0)
+            else:
+                lo, hi = table.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
+                cuts = [lo, lo + (hi - lo) / 3, lo + (hi - lo) * 2 / 3, None]
+                piece = table.filter(F.col("ingest_ts") >= F.lit(cuts[part]))
+                piece = piece if cuts[part + 1] is None else piece.filter(F.col("ingest_ts") < F.lit(cuts[part + 1]))
+            piece.coalesce(1).write.parquet(os.path.join(staged[name], f"part-{part}"))
+        run()
+    got = spark_rows(enrichment.read_enriched(spark, root, *how).drop("ingest_ts"))
+    want = spark_rows(ev.event_enrichment_stream(spark, folder))
+    assert same_rows(got, want), diff(got, want)
+
+
+def test_window_reports_from_records_in_pieces(spark, data_root):
+    """Cut in order of append time, with all records sent again later, nothing is lost or repeated."""
+    from eventide.operators import records as parsing
+    from eventide.plans import record_jobs
+    from eventide.sources import kafka
+    from eventide.streaming import batches, reports
+
+    from .compare import diff, same_rows, spark_rows
+
+    folder = os.path.join(data_root, "sf0.01")
+    src = kafka.distinct_records(spark.read.parquet(os.path.join(folder, "event_lines.parquet")))
+    lo, hi = src.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
+    staged, root = tempfile.mkdtemp(prefix="eventide-records-"), tempfile.mkdtemp(prefix="eventide-reports-")
+    for part in range(4):
+        piece = src.filter(F.floor((F.unix_micros("kafka_ts") - F.unix_micros(F.lit(lo))) * 3 / (F.unix_micros(F.lit(hi)) - F.unix_micros(F.lit(lo)) + 1)) == part)
+        (src if part == 3 else piece).coalesce(1).write.parquet(os.path.join(staged, f"part-{part}"))
+        stream = _stream(spark, staged, src.schema)
+        reports.start(stream, root, F.col("page") == "fire", trigger={"availableNow": True}).awaitTermination()
+    got = spark_rows(reports.read_reports(spark, root))
+    want = spark_rows(record_jobs.raw_record_window_reports(spark, folder))
+    assert same_rows(got, want), diff(got, want)
+    good, bad = parsing.split_parsed(src)
+    assert batches.read_done(spark, root, "rejected").count() == bad.count()
+    corrected = sum(n for row, n in got.items() if row[3] == "late")
+    counted = good.count() - batches.read_done(spark, root, "late").count()
+    assert corrected + sum(row[4] * n for row, n in got.items() if row[3] == "on_time") == counted
 
 
 def test_record_ingest_resumes_without_loss_or_duplicates(spark, data_root):
