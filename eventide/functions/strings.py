@@ -96,7 +96,7 @@ def tuple_text(*cols: Column | str) -> Column:
 
 # Pattern of a word for word counting: a maximal run of Unicode letters,
 # digits and underscores.
-WORD_RUN = r"[\p{L}\p{N}_]+"
+WORD_RUN = r"[\p{L}\p{Nd}_]+"
 
 
 def word_runs(c: Column | str) -> Column:

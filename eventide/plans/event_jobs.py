@@ -174,7 +174,9 @@ def window_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     per_page = windows.count_per_window(
         src, ["user_id", "page"], "ts", SLIDE_SIZE, SLIDE_EVERY, extra_aggs=[F.sum("duration").alias("sum_duration")]
     ).withColumn("avg_duration", F.col("sum_duration") / F.col("n_events"))
-    ranked = windows.top_k(per_page, ["user_id", "window_start"], [F.col("avg_duration").desc(), F.col("page").asc()], 2)
+    # Equal means can differ in their last bits, as doubles are added in any order.
+    mean = F.round("avg_duration", 9)
+    ranked = windows.top_k(per_page, ["user_id", "window_start"], [mean.desc(), F.col("page").asc()], 2)
     return ranked.select(
         "user_id", "window_start", "window_end", F.col("rank").cast("int"), "page", "sum_duration", "n_events", "avg_duration"
     )
@@ -222,7 +224,9 @@ def window_top_groups_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "window_start", "window_end", "page"
     ).agg(F.sum("duration").alias("sum_duration"), F.count(F.lit(1)).alias("n_events"))
     per_page = per_page.withColumn("avg_duration", F.col("sum_duration") / F.col("n_events"))
-    ranked = windows.top_k(per_page, ["user_id", "window_start"], [F.col("avg_duration").desc(), F.col("page").asc()], 2)
+    # Equal means can differ in their last bits, as doubles are added in any order.
+    mean = F.round("avg_duration", 9)
+    ranked = windows.top_k(per_page, ["user_id", "window_start"], [mean.desc(), F.col("page").asc()], 2)
     return ranked.select(
         "user_id", "window_start", "window_end", F.col("rank").cast("int"), "page", "sum_duration", "n_events", "avg_duration"
     )
@@ -518,7 +522,7 @@ g AS (SELECT user_id, window_start, page, sum(duration) AS sum_duration, count(*
 SELECT user_id, window_start, window_end, rank, page, sum_duration, n_events, avg_duration FROM (
   SELECT *, window_start + 30000 AS window_end, sum_duration / n_events AS avg_duration,
          CAST(row_number() OVER (PARTITION BY user_id, window_start
-                                 ORDER BY sum_duration / n_events DESC, page) AS INTEGER) AS rank
+                                 ORDER BY round(sum_duration / n_events, 9) DESC, page) AS INTEGER) AS rank
   FROM g) WHERE rank <= 2
 """
 

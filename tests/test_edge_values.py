@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import numbers, strings
 from eventide.operators import iterate, scan, udfs, windows
+from eventide.plans import event_jobs
 from eventide.plans.udf_jobs import MEAN
 from eventide.sinks import files
 
@@ -65,3 +66,34 @@ def test_caller_mean_keeps_nan(spark):
     df = spark.createDataFrame([("a", math.nan), ("a", 1.0), ("b", 3.0), ("b", 5.0)], "k string, v double").repartition(3)
     found = {r.k: r.m for r in udfs.aggregate(df, ["k"], "v", MEAN, "m").collect()}
     assert found["b"] == 4.0 and math.isnan(found["a"])
+
+
+def test_groups_that_span_batches_arrive_whole(spark):
+    sizes = [1, 25, 3, 10, 10, 1, 40]
+    rows = [(k, i) for k, n in enumerate(sizes) for i in range(n)]
+    df = spark.createDataFrame(rows, "k long, i long")
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    try:
+        for batch in (1, 5, 10, 1000):
+            spark.conf.set(limit, batch)
+            got = udfs.per_group(df, ["k"], lambda key, g: [(key[0], len(g), int(g["i"].sum()))], "k long, n long, s long", ["i"])
+            assert sorted(map(tuple, got.collect())) == [(k, n, n * (n - 1) // 2) for k, n in enumerate(sizes)]
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_pages_of_equal_mean_rank_by_name(spark, tmp_path):
+    # 0.1 + 0.2 + 0.3 depends on the order of adding; both pages have a mean of 0.2.
+    durations = [("b", 0.1), ("b", 0.2), ("b", 0.3), ("a", 0.3), ("a", 0.2), ("a", 0.1), ("c", 0.2)]
+    rows = [(i, 30_000, 1, page, d) for i, (page, d) in enumerate(durations)]
+    spark.createDataFrame(rows, "seq long, ts long, user_id long, page string, duration double").coalesce(1).write.parquet(
+        str(tmp_path / "page_events.parquet")
+    )
+    found = event_jobs.window_top_groups(spark, str(tmp_path)).collect()
+    assert {(r["rank"], r.page) for r in found} == {(1, "a"), (2, "b")}
+
+
+def test_words_hold_digits_but_no_fractions(spark):
+    found = spark.createDataFrame([("a1_б ½x² 7",)], "v string").select(strings.word_runs("v")).first()[0]
+    assert found == ["a1_б", "x", "7"]
