@@ -30,6 +30,9 @@ EPOCHS = 8
 #: Labelled documents of each language that training uses.
 SAMPLE_ROWS = 300
 
+#: Parts that the tasks' choices of a language are first compared in.
+PARTS = 512
+
 UNKNOWN = "und"
 
 _MIX = np.uint32(0x9E3779B1)
@@ -131,12 +134,17 @@ def fit(sample: pd.DataFrame, seed: int = 7) -> Model | None:
 def train(docs: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS) -> Model | None:
     """Fit on up to ``sample_rows`` rows of each ``lang`` among the ``usable`` ones.
 
-    Rows are chosen by a hash of their id.  Languages are few, so their
-    numbered ids fit a broadcast and the sample fits the driver.
+    Rows are chosen by a hash of their id: first within every ``PARTS``-th
+    task, then among those, so no task reads a language's choice of all tasks.
+    Languages are few, so the chosen ids fit a broadcast and the sample fits
+    the driver.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}")))
-    order = "row_number() over (partition by lang order by xxhash64(doc_id), doc_id) as number"
-    chosen = labelled.selectExpr("doc_id", "lang", order).where(F.col("number") <= sample_rows).select("doc_id").distinct()
+    chosen = labelled.select("doc_id", "lang", (F.spark_partition_id() % PARTS).alias("part"))
+    for group in ("lang, part", "lang"):
+        number = f"row_number() over (partition by {group} order by xxhash64(doc_id), doc_id) as number"
+        chosen = chosen.selectExpr("doc_id", "lang", "part", number).where(F.col("number") <= sample_rows)
+    chosen = chosen.select("doc_id").distinct()
     rows = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "text")
     sample = rows.mapInArrow(_features, "lang string, ids array<int>, shares array<float>").toArrow().to_pandas()
     order = sample["ids"].map(lambda x: zlib.crc32(x.tobytes()))  # the same model whatever the order of tasks
