@@ -45,22 +45,55 @@ _OUTSIDE_NAMES = frozenset(
     "promo promoted promotion recommended related reply replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget widgets".split()
 )
+#: Names that tell how an element is laid out: it has a sidebar, say, but isn't one.
+_LAYOUT = re.compile(r"(?:^|[-_:])(?:has|with|without|no|layout)(?:[-_:]|$)|[-_:](?:page|template|open|closed|enabled|disabled)$")
 #: Elements and names that articles usually stand in.
 _INSIDE = frozenset("article main content post entry story articlebody body-text".split())
+#: Those of them that hold a single article.
+_ARTICLES = _INSIDE - {"main", "content"}
+
+# Whether text is shown, stands in a box known by its name alone, in an article
+# within such a box, or in no article for certain.
+_SHOWN, _BOXED, _HELD, _GONE = range(4)
 
 #: What a container's score keeps of text one level further down.
 DEPTH = 0.8
 BONUS = 1.5
 
 
-def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+def names_box(names: list[str]) -> bool:
+    """Whether classes, ids and roles mark a menu, an advert or the like.
+
+    Where one of them is a usual name of an article's container, only a whole
+    name can say otherwise: a post may be tagged ``tag-social``.
+    """
+    if not _OUTSIDE_NAMES.isdisjoint(names):
+        return True
+    if not _INSIDE.isdisjoint(names):
+        return False
+    return any(not _OUTSIDE_NAMES.isdisjoint(re.split(r"[-_:]+", n)) and not _LAYOUT.search(n) for n in names)
+
+
+def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of text outside menus, adverts and the like, in page order.
 
-    Yields the path of open block elements, the text with white space as single
-    spaces, and how many of its characters are links.
+    Each has the path of open block elements, the text with white space as
+    single spaces, and how many of its characters are links.  If no article is
+    found outside boxes known by their names, those are taken for wrappers and
+    the articles inside them count.
     """
+    blocks = list(_all_blocks(html))
+    found = any(
+        state == _SHOWN and any(not _ARTICLES.isdisjoint(p.split(".")) for p in path if not p.startswith(("html", "body")))
+        for path, _, _, state in blocks
+    )
+    return [(path, text, linked) for path, text, linked, state in blocks if state == _SHOWN or state == _HELD and not found]
+
+
+def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int, int]]:
+    """All blocks but those in no article for certain, each with its state."""
     path: list[str] = []
-    hidden: list[bool] = []
+    hidden: list[int] = []
     text: list[str] = []
     linked = at = 0
     in_link = False
@@ -69,8 +102,9 @@ def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         # A page header is no article text, but an article's header may hold its heading.
-        if joined and not (hidden and hidden[-1]):
-            yield tuple(path), joined, min(linked, len(joined))
+        state = hidden[-1] if hidden else _SHOWN
+        if joined and state != _GONE:
+            yield tuple(path), joined, min(linked, len(joined)), state
 
     for found in _MARKUP.finditer(html):
         if found.start() > at:
@@ -96,12 +130,19 @@ def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             if tag in ("li", "dt", "dd", "td", "th", "tr") and path and path[-1].split(".")[0] == tag:
                 path.pop(), hidden.pop()
             names = [n.lower() for m in _NAMES.finditer(rest) for n in (m[2] or m[3] or m[4] or "").split()] if rest else []
-            words = {w for n in names for w in re.split(r"[-_:]+", n)}
-            within = any(p.split(".")[0] in ("article", "main") for p in path)
-            outside = tag in _OUTSIDE or bool(words & _OUTSIDE_NAMES and tag not in ("html", "body", "article", "main"))
-            outside |= tag == "header" and not within
+            around = {p.split(".")[0] for p in path}
+            outside = tag in _OUTSIDE or tag == "header" and around.isdisjoint(("article", "main"))
             outside |= bool(path) and path[-1].split(".")[0] == "header" and tag not in _HEADINGS
-            hidden.append(outside or bool(hidden and hidden[-1]))
+            state = hidden[-1] if hidden else _SHOWN
+            if outside:
+                state = _GONE
+            elif tag in ("article", "main"):
+                # Comments and teasers can be articles too; their names begin with what they are.
+                if state == _BOXED and not any(re.split(r"[-_:]+", n)[0] in _OUTSIDE_NAMES for n in names):
+                    state = _HELD
+            elif state in (_SHOWN, _HELD) and tag not in ("html", "body") and names_box(names):
+                state = _GONE if "article" in around else _BOXED
+            hidden.append(state)
             path.append(".".join([tag, *(re.sub(r"\d+", "0", n) for n in names)]))
     if at < len(html):
         text.append(html[at:])
