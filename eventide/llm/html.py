@@ -169,13 +169,31 @@ def scores(html: str) -> dict[str, float]:
     return found
 
 
+def enclosing(path: str, tag: str) -> str | None:
+    """The outermost element of that tag on a path, with all that is around it."""
+    parts = path.split("/")
+    return next(("/".join(parts[: i + 1]) for i, part in enumerate(parts) if part.split(".")[0] == tag), None)
+
+
 def main_text(html: str, winner: str | None) -> str:
-    """Blocks below the winning path, or below the page's own best if it lacks that one."""
+    """Blocks of the article that the winning path, or else the page's own best one, lies in.
+
+    A path often wins by the body text alone.  The article around it has the
+    heading and the lead too; where they stand before the article, they are
+    taken from the first main heading on.
+    """
     blocks = [("/".join(path) + "/", text) for path, text, _ in blocks_of(html)]
     if winner is None or not any(path.startswith(winner + "/") for path, _ in blocks):
         own = scores(html)
         winner = max(sorted(own), key=own.get) if own else None
-    return "\n\n".join(text for path, text in blocks if winner is None or path.startswith(winner + "/"))
+    if winner is None:
+        return "\n\n".join(text for _, text in blocks)
+    main = enclosing(winner, "main")
+    whole = (enclosing(winner, "article") or main or winner) + "/"
+    first = next(i for i, (path, _) in enumerate(blocks) if path.startswith(whole))
+    before = [(path, text) for path, text in blocks[:first] if main and path.startswith(main + "/") and not enclosing(path, "article")]
+    title = next((i for i, (path, _) in enumerate(before) if enclosing(path, "h1")), len(before))
+    return "\n\n".join([text for _, text in before[title:]] + [text for path, text in blocks if path.startswith(whole)])
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
