@@ -3,8 +3,9 @@
 Runs of ``GRAMS`` bytes of a text are hashed to rows of an embedding table;
 their mean goes through a linear layer and a softmax.  Both layers are trained
 by stochastic gradient descent on a bounded sample of labelled documents.  A
-part of the sample sets the softmax's temperature and the score below which a
-prediction is rejected.
+part of the sample sets the softmax's temperature.  The softmax only compares
+the learned languages with each other; a text in none of them is known by its
+byte runs, which are rare in all of them, and is rejected.
 """
 
 from __future__ import annotations
@@ -30,6 +31,15 @@ EPOCHS = 8
 #: Labelled documents of each language that training uses.
 SAMPLE_ROWS = 300
 
+#: A text is rejected if the mean log frequency of its runs is so far below what
+#: all but this share of its language's held-out texts reach.
+RARER = 0.5
+RARE_TEXTS = 0.01
+#: Short texts vary more: this over the root of a text's bytes is allowed too.
+SHORT = 3.0
+#: Held-out texts without which a language rejects nothing.
+LEAST_HELD = 10
+
 #: Parts that the tasks' choices of a language are first compared in.
 PARTS = 512
 
@@ -45,12 +55,13 @@ _FOLD[128:] = np.arange(128, 256)
 
 @dataclass
 class Model:
-    """Per language, what each hashed run adds to its score."""
+    """Per language, what each hashed run adds to its score, and how usual texts are."""
 
     languages: list[str]
     weights: np.ndarray  # languages x table rows
     bias: np.ndarray
-    reject_below: float
+    usual: np.ndarray  # log frequency of each table row in the learned languages
+    reject_below: np.ndarray  # per language, for the mean of those
 
 
 def hashed_runs(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
@@ -96,8 +107,7 @@ def fit(sample: pd.DataFrame, seed: int = 7) -> Model | None:
     """Train on rows ``lang, ids, shares``; None if there are none.
 
     Every fifth row is left out of training and sets the temperature (least
-    log loss) and the rejection score: half the lowest score of a rightly
-    placed row, and at most one half.
+    log loss) and how rare a text's runs may be.
     """
     if sample.empty:
         return None
@@ -126,9 +136,15 @@ def fit(sample: pd.DataFrame, seed: int = 7) -> Model | None:
     right = np.array([t for _, _, t in held])
     pick = np.arange(len(right))
     sharpness = min((0.125, 0.25, 0.5, 1), key=lambda s: -np.log(_softmax(s * logits)[pick, right] + 1e-12).mean())
-    scores = _softmax(sharpness * logits)
-    sure = scores.max(axis=1)[scores.argmax(axis=1) == right]
-    return Model(languages, (sharpness * weights).astype(np.float32), sharpness * bias, min(0.5, sure.min() / 2) if len(sure) else 0.0)
+    runs = np.zeros((len(languages), 1 << TABLE_BITS))
+    for ids, shares, of in learn:
+        runs[of, ids] += shares
+    # Each language counts the same; a run that none of them has keeps a small part.
+    usual = np.log(0.9 * (runs / np.maximum(runs.sum(axis=1, keepdims=True), 1)).mean(axis=0) + 0.1 / (1 << TABLE_BITS))
+    means = np.array([usual[ids] @ shares for ids, shares, _ in held])
+    own = [means[right == t] for t in range(len(languages))]
+    reject_below = np.array([np.quantile(x, RARE_TEXTS) - RARER if len(x) >= LEAST_HELD else -np.inf for x in own])
+    return Model(languages, (sharpness * weights).astype(np.float32), sharpness * bias, usual.astype(np.float32), reject_below)
 
 
 def train(docs: DataFrame, usable: Column, sample_rows: int = SAMPLE_ROWS) -> Model | None:
@@ -155,17 +171,19 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` for each row of ``docs(doc_id, text)``.
 
     A text that is null or has no letter is ``und`` with score 0 and is
-    rejected, as is every text where there was nothing to learn from.  Equal
-    scores go to the language that sorts first.
+    rejected, as is every text where there was nothing to learn from.  A text
+    whose byte runs are too rare in the learned languages is rejected whatever
+    its score.  Equal scores go to the language that sorts first.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in chunks(batch["text"]):
                 found, starts = hashed_runs(texts)
-                sums = [sum(np.add.reduceat(w[rows], starts[:-1], dtype=np.float64) for rows in found) for w in model.weights]
-                counts = len(GRAMS) * np.diff(starts)
-                scores = _softmax(np.stack(sums, axis=1) / counts[:, None] + model.bias)
+                sums = [sum(np.add.reduceat(w[rows], starts[:-1], dtype=np.float64) for rows in found) for w in (*model.weights, model.usual)]
+                size = np.diff(starts)
+                means = np.stack(sums, axis=1) / (len(GRAMS) * size)[:, None]
+                scores = _softmax(means[:, :-1] + model.bias)
                 letters = batch["letters"].slice(start, len(texts)).to_numpy(zero_copy_only=False)
                 best = scores.argmax(axis=1)
                 top = np.where(letters, scores.max(axis=1), 0.0)
@@ -174,7 +192,7 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
                         "doc_id": batch["doc_id"].slice(start, len(texts)),
                         "lang_pred": pa.array(np.where(letters, np.array(model.languages, dtype=object)[best], UNKNOWN), pa.string()),
                         "score": pa.array(top),
-                        "rejected": pa.array(~letters | (top < model.reject_below)),
+                        "rejected": pa.array(~letters | (means[:, -1] < model.reject_below[best] - SHORT / np.sqrt(size))),
                     }
                 )
 
