@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
+    bpe,
     decontamination,
     embeddings,
     html,
     language,
+    periodic_runs,
     personal_data,
     pieces,
     secret_scan,
@@ -110,3 +112,29 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secret_scan.as_text(F.col("base")), 256).alias("base_sha256"),
         secret_scan.as_text(F.array_sort(ranked)).alias("spans"),
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For each document, its longest periodic run, and digests of all runs and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    found = periodic_runs.find_runs(docs).withColumn("longest", longest)
+    length, start, period = F.col("longest.length"), -F.col("longest.col2"), -F.col("longest.col3")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("(1000 * longest.length) div -longest.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def word_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the number of its byte-pair tokens, and digests of their ids and decoded text."""
+    found = bpe.encode_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return found.select(
+        "doc_id", "n_tokens", F.sha2("token_bytes", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
