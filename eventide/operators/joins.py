@@ -7,6 +7,8 @@
   or before it.  Events and updates are merged into one ordered stream per
   key and the latest update is carried forward with a skew-safe running
   maximum, so no pairs of rows are ever formed.
+* ``without_near``: rows that no row of another table comes near in time,
+  found the same way.
 * ``window_cogroup`` / ``window_join``: both sides cut into the same
   tumbling windows, then grouped or joined on key and window.
 """
@@ -118,6 +120,21 @@ def enrich_as_of(
     return matched.unionByName(unkeyed)
 
 
+def without_near(rows: DataFrame, others: DataFrame, key: str, time_col: str, span_ms: int) -> DataFrame:
+    """Rows without a row of ``others`` that has their key and lies at most
+    ``span_ms`` before or after them.
+
+    The last other row before the end of a row's span decides.  Rows with a null
+    key or time are kept, such others are ignored.
+    """
+    micros = F.unix_micros(time_col)
+    seen = others.select(key, micros.alias("_upto"), micros.alias("_seen")).distinct()
+    spans = rows.withColumns({"_upto": micros + span_ms * 1000, "_seen": F.lit(0).cast("bigint")})
+    last = enrich_as_of(spans, seen.withColumn("_last", F.col("_seen")), key, "_upto", "_seen", ["_last"])
+    near = F.coalesce(F.col("_last") >= micros - span_ms * 1000, F.lit(False))
+    return last.filter(~near).select(*rows.columns)
+
+
 def _tag_window(df: DataFrame, key: str, ts_ms: str, size: str | int) -> DataFrame:
     return assign_windows(df.filter(F.col(key).isNotNull()), ts_ms, size)
 

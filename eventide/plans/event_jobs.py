@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from eventide.functions.strings import non_empty, slice_chars
 from eventide.functions.time import ms_to_timestamp, tumbling_start, utc_hour_label
-from eventide.operators import joins, keyed, lateness, routing, windows
+from eventide.operators import joins, keyed, lateness, panes, routing, windows
 from eventide.session import scratch_path
 from eventide.sources.files import table_stream
 from eventide.sources.tables import read_table
 from eventide.streaming import enrichment
+from eventide.streaming import joins as stream_joins
+from eventide.streaming.jobs import run_available
 
 EVENT_COLS = ["event_id", "ts", "user_id", "page", "duration", "ingest_ts", "seq"]
 ROW_COLS = ["event_id", "ts", "page", "duration", "seq"]
@@ -203,16 +205,23 @@ def _sliding_counted(spark: SparkSession, data_dir: str, columns: list[str]) ->
 def sliding_window_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, every 10 s over the last 30 s: count, duration sum, mean and
     maximum, and the id of the longest event, counting each row only in the
-    windows still open under a 100 ms watermark.  All five aggregates share
-    one grouping and one shuffle."""
-    counted = _sliding_counted(spark, data_dir, ["event_id", "ts", "user_id", "duration", "seq"])
-    best = F.max_by(F.col("event_id"), F.when(F.col("duration").isNotNull(), F.struct(F.col("duration"), (-F.col("seq")).alias("s"))))
-    return counted.groupBy("user_id", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.sum("duration").alias("sum_duration"),
-        F.avg("duration").alias("avg_duration"),
-        F.max("duration").alias("max_duration"),
-        best.alias("max_event_id"),
+    windows still open under a 100 ms watermark.  Rows are aggregated once, in
+    panes of 10 s, and shuffled once."""
+    src = timed_user_events(spark, data_dir, ["event_id", "ts", "user_id", "duration", "seq"])
+    duration = F.col("duration")
+    longest = F.when(duration.isNotNull(), F.struct(duration.alias("d"), (-F.col("seq")).alias("s"), F.col("event_id").alias("id")))
+    parts = {
+        "n_events": (F.sum, F.lit(1)),
+        "sum_duration": (F.sum, duration),
+        "n_duration": (F.sum, duration.isNotNull().cast("int")),
+        "longest": (F.max, longest),
+    }
+    merged = panes.sliding_aggregates(src, ["user_id"], SLIDE_SIZE, SLIDE_EVERY, parts, delay_ms=SLIDE_DELAY_MS)
+    return merged.select(
+        "user_id", "window_start", "window_end", "n_events", "sum_duration",
+        F.try_divide("sum_duration", "n_duration").alias("avg_duration"),
+        F.col("longest.d").alias("max_duration"),
+        F.col("longest.id").alias("max_event_id"),
     )
 
 
@@ -366,6 +375,38 @@ def window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("user_id", "window_start", "window_end", "event_seq", "update_seq", "page", "name")
 
 
+def window_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``window_join`` from two live streams: all there is now is read, paired and
+    written, then read back.  Rows more than a day behind their stream are dropped."""
+    ev = table_stream(spark, data_dir, "page_events").select("user_id", "page", F.col("seq").alias("event_seq"), ms_to_timestamp("ts").alias("event_time"))
+    upd = table_stream(spark, data_dir, "profile_updates").select("user_id", "name", F.col("seq").alias("update_seq"), ms_to_timestamp("updated_ms").alias("update_time"))
+    pairs = stream_joins.window_join(
+        ev, upd, "user_id", "event_time", "update_time", "5 seconds",
+        [F.col("event_seq"), F.col("page")], [F.col("update_seq"), F.col("name")], delay="1 day",
+    )
+    path = scratch_path(spark, "window-join")
+    run_available(pairs, path, f"{path}-checkpoint")
+    return spark.read.parquet(path).select("user_id", "window_start", "window_end", "event_seq", "update_seq", "page", "name")
+
+
+def unexplained_profile_changes(spark: SparkSession, data_dir: str, span_ms: int = 600_000) -> DataFrame:
+    """Profile changes of users who weren't on the site within ten minutes: a sign
+    of a hijacked account.  Changes and page events are read as two streams."""
+    root = scratch_path(spark, "unexplained-changes")
+    changes = table_stream(spark, data_dir, "profile_updates").select("seq", "user_id", "ingest_ts", "name", "region")
+    seen = table_stream(spark, data_dir, "page_events").select("user_id", "ingest_ts")
+    stream_joins.start_unmatched(changes, seen, root, "user_id", "ingest_ts", span_ms, trigger={"availableNow": True}).awaitTermination()
+    return stream_joins.read_unmatched(spark, root)
+
+
+UNEXPLAINED_PROFILE_CHANGES_SQL = """
+SELECT seq, user_id, ingest_ts, name, region FROM profile_updates p
+WHERE NOT EXISTS (
+    SELECT 1 FROM page_events e WHERE e.user_id = p.user_id
+    AND e.ingest_ts BETWEEN p.ingest_ts - INTERVAL 10 MINUTE AND p.ingest_ts + INTERVAL 10 MINUTE)
+"""
+
+
 # ---------------------------------------------------------------- per-user state
 
 

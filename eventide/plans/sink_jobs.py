@@ -6,6 +6,8 @@ of the written output sees.
 
 from __future__ import annotations
 
+import struct
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,7 @@ from pyspark.sql import types as T
 from eventide.operators import records
 from eventide.session import scratch_path
 from eventide.sinks import files, tables
+from eventide.sinks.record_files import record_format
 from eventide.sources import kafka
 from eventide.sources.tables import read_table
 
@@ -89,6 +92,41 @@ def hourly_file_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_archive(spark, path)
 
 
+RECORD_COLUMNS = "topic string, kafka_partition int, kafka_offset bigint, micros bigint, value string"
+RECORD_HEAD = struct.Struct("<iqqHi")
+
+
+def encode_record(row: tuple) -> bytes:
+    """A topic record as bytes: numbers, lengths of topic and value, then both as
+    UTF-8.  A null value has the length -1."""
+    topic, partition, offset, micros, value = row
+    name, data = topic.encode(), b"" if value is None else value.encode()
+    return RECORD_HEAD.pack(partition, offset, micros, len(name), -1 if value is None else len(data)) + name + data
+
+
+def decode_record(data: bytes) -> tuple:
+    partition, offset, micros, name, size = RECORD_HEAD.unpack_from(data)
+    start = RECORD_HEAD.size + name
+    return data[RECORD_HEAD.size : start].decode(), partition, offset, micros, None if size < 0 else data[start:].decode()
+
+
+def topic_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct topic record, backed up in a compact format of its own and
+    restored from the written files."""
+    spark.dataSource.register(record_format("topic_backup", RECORD_COLUMNS, encode_record, decode_record))
+    src = read_table(spark, data_dir, "event_lines", [*kafka.NAME_COLS, "kafka_ts", "value"])
+    backup = kafka.distinct_records(src).select(*kafka.NAME_COLS, F.unix_micros("kafka_ts").alias("micros"), "value")
+    path = scratch_path(spark, "topic-backup")
+    backup.write.format("topic_backup").mode("overwrite").save(path)
+    restored = spark.read.format("topic_backup").load(path)
+    return restored.select(*kafka.NAME_COLS, F.timestamp_micros("micros").alias("kafka_ts"), "value")
+
+
+TOPIC_BACKUP_RESTORE_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, value FROM event_lines
+"""
+
+
 def profile_export_split(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Valid profiles in the required-field form, and the quarantine."""
     src = read_table(spark, data_dir, "profile_records", ["uid", "info"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.paths import steps_from
 from eventide.operators.scan import running
 from eventide.sources.tables import read_table
 
@@ -195,3 +196,83 @@ SELECT u.user_id, coalesce(n_events, 0) AS n_events, first_seen, last_seen, l.pa
 FROM u LEFT JOIN e USING (user_id) LEFT JOIN l USING (user_id) LEFT JOIN p USING (user_id)
 LEFT JOIN a ON a.id = u.user_id LEFT JOIN c ON c.id = u.user_id WHERE u.user_id IS NOT NULL
 """
+
+
+def events_once(spark: SparkSession, data_dir: str, needed: list[str]) -> DataFrame:
+    """Page events with all ``needed`` fields; of redelivered ones the first arrival."""
+    src = read_table(spark, data_dir, "page_events", ["event_id", "ts", "user_id", "page", "seq"]).dropna(subset=needed)
+    return src.groupBy("event_id").agg(F.min_by(F.struct("user_id", "ts", "page", "seq"), "seq").alias("e")).select("e.*")
+
+
+def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps from the home page to each page along the moves that users made;
+    null for pages that no chain of moves leads to."""
+    once = events_once(spark, data_dir, ["user_id", "ts", "page"]).checkpoint()
+    moves = running(once, ["user_id"], ["ts", "seq"], F.col("ts"), {"before": ("prev", "page")})
+    home = spark.range(1).select(F.lit("home").alias("node"))
+    steps = steps_from(moves.select(F.col("before").alias("source"), F.col("page").alias("target")), home)
+    return once.select("page").distinct().join(steps.withColumnRenamed("node", "page"), "page", "left").select("page", "depth")
+
+
+def search_success(spark: SparkSession, data_dir: str, within_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """For each search term, how often and by how many users it was searched for,
+    and how often the next page was a product within 30 minutes."""
+    page = F.lower(F.regexp_replace("page", r"^[ \t]+|[ \t]+\z", ""))
+    once = events_once(spark, data_dir, ["user_id", "ts"]).withColumn("page", page)
+    # Seen from the last event, the event before is the next one.
+    back = once.withColumns({"t": -F.col("ts"), "s": -F.col("seq")})
+    follow = running(back, ["user_id"], ["t", "s"], F.col("t"), {"next": ("prev", F.struct("ts", "page"))})
+    rest = F.substring_index(F.substring_index(F.expr("substring(page, 10)"), "&", 1), "?", 1)
+    term = F.regexp_replace(F.translate(rest, "+", " "), r"^[ \t]+|[ \t]+\z", "")
+    led_on = (F.col("next.ts") - F.col("ts") <= within_ms) & F.col("next.page").startswith("product/")
+    searches = follow.filter(F.col("page").startswith("search?q="))
+    return searches.groupBy(term.alias("term")).agg(
+        F.count("*").alias("n_searches"), F.count_distinct("user_id").alias("n_users"), F.count_if(led_on).alias("n_successful")
+    )
+
+
+SEARCH_SUCCESS_SQL = r"""
+WITH once AS (
+    SELECT user_id, ts, seq, lower(trim(page, ' ' || chr(9))) AS page FROM page_events
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY seq) = 1
+), follow AS (
+    SELECT *, lead(ts) OVER w AS next_ts, lead(page) OVER w AS next_page FROM once WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)
+)
+SELECT trim(replace(regexp_extract(page, '^search\?q=([^&?]*)', 1), '+', ' '), ' ' || chr(9)) AS term,
+    count(*) AS n_searches, count(DISTINCT user_id) AS n_users,
+    count(*) FILTER (next_ts - ts <= 1800000 AND next_page LIKE 'product/%') AS n_successful
+FROM follow WHERE page LIKE 'search?q=%' GROUP BY ALL
+"""
+
+
+def attribute_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each profile attribute and value, how many users have it, how many of
+    them visited pages, and how many events they caused."""
+    profiles = read_table(spark, data_dir, "profile_records", ["uid", "info"]).filter(F.col("uid").isNotNull())
+    entries = profiles.select("uid", F.explode("info").alias("attribute", "value")).filter(F.col("value").isNotNull())
+    held = entries.select("uid", F.lower("attribute").alias("attribute"), F.lower("value").alias("value")).distinct()
+    events = read_table(spark, data_dir, "page_events", ["event_id", "user_id"]).filter(F.col("user_id").isNotNull())
+    # An event id may occur under two users and counts once for an attribute value that both have.
+    shared = events.distinct().groupBy("event_id").agg(F.collect_list("user_id").alias("users"))
+    single = shared.filter(F.size("users") == 1).groupBy(F.col("users")[0].alias("uid")).agg(F.count("*").alias("n"))
+    both = shared.filter(F.size("users") > 1).select("event_id", F.explode("users").alias("uid"))
+    active = events.select(F.col("user_id").alias("uid")).distinct().withColumn("active", F.lit(1))
+    per_value = held.join(active, "uid", "left").join(single, "uid", "left").groupBy("attribute", "value").agg(
+        F.count("*").alias("n_users"), F.count("active").alias("n_active"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_single")
+    )
+    several = held.join(both, "uid").groupBy("attribute", "value").agg(F.count_distinct("event_id").alias("n_shared"))
+    counted = per_value.join(several, ["attribute", "value"], "left")
+    n_events = F.col("n_single") + F.coalesce("n_shared", F.lit(0))
+    return counted.select("attribute", "value", "n_users", "n_active", n_events.alias("n_events"))
+
+
+ATTRIBUTE_AUDIENCE_SQL = """
+WITH entries AS (
+    SELECT uid, unnest(map_entries(info)) AS e FROM profile_records WHERE uid IS NOT NULL
+), held AS (
+    SELECT DISTINCT uid, lower(e.key) AS attribute, lower(e.value) AS value FROM entries WHERE e.value IS NOT NULL
+)
+SELECT attribute, value, count(DISTINCT uid) AS n_users, count(DISTINCT user_id) AS n_active, count(DISTINCT event_id) AS n_events
+FROM held LEFT JOIN page_events ON user_id = uid GROUP BY ALL
+"""

@@ -142,7 +142,7 @@ def test_one_long_line_does_not_shrink_the_other_archive_files(spark, tmp_path):
 
     times = spark.range(3000).selectExpr("timestamp'2025-06-02 10:00:00' as kafka_ts", "if(id = 7, repeat('x', 5000000), concat('line ', id)) as value")
     files.archive_hourly(times.coalesce(2), str(tmp_path / "archive"))
-    written = list((tmp_path / "archive").glob("bucket=*/*.txt"))
+    written = list((tmp_path / "archive").glob("batch=0/bucket=*/*.txt"))
     assert len(written) <= 10 and max(f.stat().st_size for f in written) <= 5 * 1024 * 1024
     assert files.read_archive(spark, str(tmp_path / "archive")).distinct().count() == 3000
 

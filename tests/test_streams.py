@@ -357,7 +357,7 @@ def test_hourly_archive_stream_writes_each_line_once_across_a_restart(spark, dat
     out = tempfile.mkdtemp(prefix="eventide-archive-")
 
     def start(stream, checkpoint):
-        q = files.archive_hourly_stream(stream, out, checkpoint, records_per_file_cap=500)
+        q = files.archive_hourly_stream(stream, out, checkpoint, max_bytes=20_000)
         q.processAllAvailable()
         q.stop()
         return q
@@ -395,3 +395,108 @@ def test_text_stream_reads_each_file_once_and_resumes(spark):
     run()
     got = sorted(r.value for r in spark.read.parquet(sink).collect())
     assert got == sorted(["one", "", " two\t", "three"])
+
+
+# ---------------------------------------------------------------- joins of two streams
+
+
+@pytest.fixture(scope="module")
+def two_feeds(spark, data_root):
+    """Page events and profile changes, each cut by arrival into five files."""
+    folder = os.path.join(data_root, "sf0.01")
+    feeds = {}
+    for name in ("page_events", "profile_updates"):
+        src = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        root = tempfile.mkdtemp(prefix="eventide-feed-")
+        cuts = src.approxQuantile("seq", [i / N_FILES for i in range(1, N_FILES)], 0.0)
+        for i, (low, high) in enumerate(zip([-1, *cuts], [*cuts, float("inf")])):
+            src.filter((F.col("seq") > low) & (F.col("seq") <= high)).coalesce(1).write.parquet(f"{root}/part-{i:03d}")
+        feeds[name] = (root, src)
+    return folder, feeds
+
+
+def _in_two_runs(spark, feeds, start, first):
+    """Run over ``first`` files of each feed, then restart with all of them."""
+    staged = {name: tempfile.mkdtemp(prefix="eventide-staged-") for name in feeds}
+    for upto in (first, {name: N_FILES for name in feeds}):
+        for name, (root, _) in feeds.items():
+            for i in range(upto[name]):
+                if not os.path.exists(f"{staged[name]}/part-{i:03d}"):
+                    os.symlink(f"{root}/part-{i:03d}", f"{staged[name]}/part-{i:03d}")
+        query = start(*[_stream(spark, staged[name], feeds[name][1].schema) for name in ("page_events", "profile_updates")])
+        query.awaitTermination()
+    return query
+
+
+def test_two_streams_joined_by_window_equal_the_table_form_and_forget_old_rows(spark, two_feeds):
+    from eventide.operators import joins
+    from eventide.streaming import joins as stream_joins
+
+    _, feeds = two_feeds
+    out = tempfile.mkdtemp(prefix="eventide-pairs-")
+    left, right = [F.col("seq").alias("event_seq")], [F.col("seq").alias("update_seq")]
+
+    def start(events, changes):
+        pairs = stream_joins.window_join(events, changes, "user_id", "ingest_ts", "ingest_ts", "5 minutes", left, right)
+        writer = pairs.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{out}-checkpoint")
+        return writer.trigger(availableNow=True).start()
+
+    query = _in_two_runs(spark, feeds, start, {"page_events": 2, "profile_updates": 3})
+    events, changes = (feeds[name][1].withColumn("ms", F.unix_millis("ingest_ts")) for name in ("page_events", "profile_updates"))
+    want = joins.window_join(events, changes, "user_id", "ms", "ms", "5 minutes", left, right)
+    cols = ["user_id", "window_start", "window_end", "event_seq", "update_seq"]
+    found = _rows(spark.read.parquet(out), cols)
+    assert found == _rows(want, cols) and found
+    held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert held < (events.count() + changes.count()) / 4
+
+
+@pytest.mark.parametrize("first", [{"page_events": 1, "profile_updates": 4}, {"page_events": 4, "profile_updates": 1}])
+def test_unexplained_changes_do_not_depend_on_which_stream_runs_ahead(spark, two_feeds, first):
+    from eventide.plans import event_jobs
+    from eventide.streaming import joins as stream_joins
+
+    from .compare import duck_connection, duck_rows, same_rows, spark_rows
+
+    folder, feeds = two_feeds
+    root = tempfile.mkdtemp(prefix="eventide-unmatched-")
+
+    def start(events, changes):
+        changes = changes.select("seq", "user_id", "ingest_ts", "name", "region")
+        return stream_joins.start_unmatched(
+            changes, events.select("user_id", "ingest_ts"), root, "user_id", "ingest_ts", 600_000, trigger={"availableNow": True}
+        )
+
+    _in_two_runs(spark, feeds, start, first)
+    want = duck_rows(duck_connection(folder), event_jobs.UNEXPLAINED_PROFILE_CHANGES_SQL)
+    assert same_rows(spark_rows(stream_joins.read_unmatched(spark, root)), want)
+
+
+def test_cogroups_of_two_streams_equal_the_table_form_for_closed_windows(spark, two_feeds):
+    from eventide.operators import udfs, windows
+    from eventide.streaming import joins as stream_joins
+
+    _, feeds = two_feeds
+    root = tempfile.mkdtemp(prefix="eventide-cogroups-")
+    keys = ["user_id", "window_start", "window_end"]
+    schema = "user_id long, window_start long, window_end long, joined string"
+    shape = lambda events, changes: (
+        events.select("user_id", "ingest_ts", "seq", F.col("page").alias("v")),
+        changes.select("user_id", "ingest_ts", "seq", F.col("name").alias("v")),
+    )
+
+    def start(events, changes):
+        return stream_joins.start_cogroup(
+            *shape(events, changes), root, "user_id", "ingest_ts", "1 minute", udf.concat_sides, schema, ["seq"], trigger={"availableNow": True}
+        )
+
+    _in_two_runs(spark, feeds, start, {"page_events": 3, "profile_updates": 2})
+    found = stream_joins.read_cogroups(spark, root)
+    last = min(feeds[name][1].agg(F.max(F.unix_millis("ingest_ts"))).first()[0] for name in feeds)
+    tables = [
+        windows.assign_windows(df.withColumn("ms", F.unix_millis("ingest_ts")), "ms", "1 minute").filter(F.col("user_id").isNotNull()).select(*keys, "seq", "v")
+        for df in shape(*(feeds[name][1] for name in ("page_events", "profile_updates")))
+    ]
+    want = udfs.per_cogroup(*tables, keys, udf.concat_sides, schema, order_cols=["seq"]).filter(F.col("window_end") <= last)
+    assert _rows(found, [*keys, "joined"]) == _rows(want, [*keys, "joined"])
+    assert found.count() > 1000
