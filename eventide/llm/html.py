@@ -17,16 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.graph import stored
+from eventide.operators.joins import enrich_latest
+
+# What stands in a tag after its name.  A quoted value may hold any character.
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+
 # A comment, an element whose content is no text, or a tag.  What is never
 # closed reaches to the end of the page.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"
+    rf"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b{_REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_REST})(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements that begin and end a block of text; all others stand within a line.
 _BLOCKS = frozenset(
@@ -45,6 +51,17 @@ _OUTSIDE_NAMES = frozenset(
     "promo promoted promotion recommended related reply replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription toolbar widget widgets".split()
 )
+#: Those of them that don't turn up in the subject of a text: they count with any word beside them.
+_BOXES_ONLY = frozenset(
+    "ad ads adsense advert adverts advertisement breadcrumb breadcrumbs comments contentinfo disqus gdpr navbar pagination pager "
+    "sidebar sponsored".split()
+)
+#: Words for a place or a part of a page; beside one of them, the others name a box too.
+_PARTS = frozenset(
+    "area articles bar block body bottom box button buttons container content entry follow form global header icons inner item items "
+    "left links list main media message mobile module news outer overlay page panel post posts primary products right secondary section "
+    "site stories story title toggle top user videos wrap wrapper".split()
+)
 #: Names that tell how an element is laid out: it has a sidebar, say, but isn't one.
 _LAYOUT = re.compile(r"(?:^|[-_:])(?:has|with|without|no|layout)(?:[-_:]|$)|[-_:](?:page|template|open|closed|enabled|disabled)$")
 #: Elements and names that articles usually stand in.
@@ -61,39 +78,61 @@ DEPTH = 0.8
 BONUS = 1.5
 
 
-def names_box(names: list[str]) -> bool:
+def names_box(names: list[str]) -> bool | None:
     """Whether classes, ids and roles mark a menu, an advert or the like.
 
-    Where one of them is a usual name of an article's container, only a whole
-    name can say otherwise: a post may be tagged ``tag-social``.
+    None if a word for such a box stands beside others that may be a subject, as
+    in ``social-history``; then the links in it tell.  Where one of the names is
+    usual for an article's container, only a whole name can say otherwise: a post
+    may be tagged ``tag-social``.
     """
     if not _OUTSIDE_NAMES.isdisjoint(names):
         return True
     if not _INSIDE.isdisjoint(names):
         return False
-    return any(not _OUTSIDE_NAMES.isdisjoint(re.split(r"[-_:]+", n)) and not _LAYOUT.search(n) for n in names)
+    found: bool | None = False
+    for name in names:
+        words = set(re.split(r"[-_:]+", name))
+        if _OUTSIDE_NAMES.isdisjoint(words) or _LAYOUT.search(name):
+            continue
+        if not _BOXES_ONLY.isdisjoint(words) or all(w.isdigit() for w in words - _OUTSIDE_NAMES - _PARTS):
+            return True
+        found = None
+    return found
 
 
 def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of text outside menus, adverts and the like, in page order.
 
     Each has the path of open block elements, the text with white space as
-    single spaces, and how many of its characters are links.  If no article is
-    found outside boxes known by their names, those are taken for wrappers and
-    the articles inside them count.
+    single spaces, and how many of its characters are links.  An element whose
+    names leave open what it is counts as such a box if a third of its text is
+    links.  If no article is found outside boxes known by their names, those are
+    taken for wrappers and the articles inside them count.
     """
     blocks = list(_all_blocks(html))
+    sizes: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+    for _, text, linked, _, doubtful in blocks:
+        for element in doubtful:
+            sizes[element][0] += len(text)
+            sizes[element][1] += linked
+    boxes = {element for element, (size, linked) in sizes.items() if 3 * linked >= size}
+    blocks = [b for b in blocks if boxes.isdisjoint(b[4])]
     found = any(
         state == _SHOWN and any(not _ARTICLES.isdisjoint(p.split(".")) for p in path if not p.startswith(("html", "body")))
-        for path, _, _, state in blocks
+        for path, _, _, state, _ in blocks
     )
-    return [(path, text, linked) for path, text, linked, state in blocks if state == _SHOWN or state == _HELD and not found]
+    return [(path, text, linked) for path, text, linked, state, _ in blocks if state == _SHOWN or state == _HELD and not found]
+
 
+def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int, int, tuple[int, ...]]]:
+    """All blocks but those in no article for certain.
 
-def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int, int]]:
-    """All blocks but those in no article for certain, each with its state."""
+    Each comes with its state and the places of doubtful elements around it.
+    """
     path: list[str] = []
     hidden: list[int] = []
+    doubtful: list[tuple[int, ...]] = []
     text: list[str] = []
     linked = at = 0
     in_link = False
@@ -101,10 +140,12 @@ def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int, int]]:
     def flush():
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
-        # A page header is no article text, but an article's header may hold its heading.
         state = hidden[-1] if hidden else _SHOWN
         if joined and state != _GONE:
-            yield tuple(path), joined, min(linked, len(joined)), state
+            yield tuple(path), joined, min(linked, len(joined)), state, doubtful[-1] if doubtful else ()
+
+    def close(end: int):
+        del path[end:], hidden[end:], doubtful[end:]
 
     for found in _MARKUP.finditer(html):
         if found.start() > at:
@@ -123,26 +164,31 @@ def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int, int]]:
         if closing:
             same = next((i for i in range(len(path) - 1, -1, -1) if path[i].split(".")[0] == tag), None)
             if same is not None:
-                del path[same:], hidden[same:]
+                close(same)
         elif tag != "hr":
             if path and path[-1].split(".")[0] in ("p", *_HEADINGS):  # a new block ends an open paragraph
-                path.pop(), hidden.pop()
+                close(len(path) - 1)
             if tag in ("li", "dt", "dd", "td", "th", "tr") and path and path[-1].split(".")[0] == tag:
-                path.pop(), hidden.pop()
+                close(len(path) - 1)
             names = [n.lower() for m in _NAMES.finditer(rest) for n in (m[2] or m[3] or m[4] or "").split()] if rest else []
             around = {p.split(".")[0] for p in path}
-            outside = tag in _OUTSIDE or tag == "header" and around.isdisjoint(("article", "main"))
-            outside |= bool(path) and path[-1].split(".")[0] == "header" and tag not in _HEADINGS
             state = hidden[-1] if hidden else _SHOWN
-            if outside:
+            doubts = doubtful[-1] if doubtful else ()
+            # A page's header is no article text, but an article's own has its heading and lead.
+            if tag in _OUTSIDE or tag == "header" and around.isdisjoint(("article", "main")):
                 state = _GONE
             elif tag in ("article", "main"):
                 # Comments and teasers can be articles too; their names begin with what they are.
                 if state == _BOXED and not any(re.split(r"[-_:]+", n)[0] in _OUTSIDE_NAMES for n in names):
                     state = _HELD
-            elif state in (_SHOWN, _HELD) and tag not in ("html", "body") and names_box(names):
-                state = _GONE if "article" in around else _BOXED
+            elif state in (_SHOWN, _HELD) and tag not in ("html", "body"):
+                box = names_box(names)
+                if box:
+                    state = _GONE if "article" in around else _BOXED
+                elif box is None:
+                    doubts += (found.start(),)
             hidden.append(state)
+            doubtful.append(doubts)
             path.append(".".join([tag, *(re.sub(r"\d+", "0", n) for n in names)]))
     if at < len(html):
         text.append(html[at:])
@@ -227,6 +273,7 @@ def extract(pages: DataFrame) -> DataFrame:
     votes = rows.select("host", "html").mapInArrow(_vote, "host string, path string, score double")
     # Scores are rounded before they are added, so the order of tasks doesn't matter.
     total = votes.groupBy("host", "path").agg(F.sum(F.col("score").cast("decimal(20,2)")).alias("score"))
-    winners = total.groupBy("host").agg(F.min_by("path", F.struct(-F.col("score"), "path")).alias("winner"))
+    winners = stored(total.groupBy("host").agg(F.min_by("path", F.struct(-F.col("score"), "path")).alias("winner")))
     columns = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    return rows.join(winners, "host", "left").select("page_id", "url", "html", "winner").mapInArrow(_extract, columns)
+    # One row per host: pages are only shuffled when there are too many hosts to send to every task.
+    return enrich_latest(rows, winners, "host").select("page_id", "url", "html", "winner").mapInArrow(_extract, columns)
