@@ -15,13 +15,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Largest epoch-millisecond magnitude with a timestamp (9999-12-31 end).
-MAX_TIMESTAMP_MS = 253_402_300_799_999
+# Largest epoch-millisecond magnitude with a timestamp: 64-bit microseconds hold it.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
 
 def ms_to_timestamp(c: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp (an instant).  Null, and times
-    outside years 1 to 9999, give null instead of failing the query."""
+    """Epoch milliseconds to a timestamp (an instant).  Null, and times that no
+    timestamp can hold, give null instead of failing the query.
+
+    Python's own datetime ends with the year 9999; later timestamps can be
+    written, compared and cast, but not collected as such."""
     x = _col(c)
     return F.when(x.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(x))
 

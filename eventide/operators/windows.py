@@ -155,3 +155,15 @@ def top_k(
     """
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+
+
+def exact_sum(value: Column | str) -> Column:
+    """A sum of doubles that doesn't depend on their order, to a millionth; null
+    where a value is too large for it or no number."""
+    return F.try_sum(F.expr(f"try_cast({value} as decimal(18, 6))") if isinstance(value, str) else value)
+
+
+def by_mean(total: str, count: str, mean: str) -> list[Column]:
+    """Order by the highest exact mean, from an ``exact_sum``; rows without one come by ``mean``."""
+    exact = F.col(total).cast("decimal(22, 6)") / F.col(count).cast("decimal(10, 0)")
+    return [F.when(exact.isNull(), F.col(mean)).desc_nulls_last(), exact.desc_nulls_last()]

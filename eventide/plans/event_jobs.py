@@ -174,11 +174,10 @@ def window_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("page").isNotNull() & F.col("duration").isNotNull()
     )
     per_page = windows.count_per_window(
-        src, ["user_id", "page"], "ts", SLIDE_SIZE, SLIDE_EVERY, extra_aggs=[F.sum("duration").alias("sum_duration")]
+        src, ["user_id", "page"], "ts", SLIDE_SIZE, SLIDE_EVERY, extra_aggs=[F.sum("duration").alias("sum_duration"), windows.exact_sum("duration").alias("exact")]
     ).withColumn("avg_duration", F.col("sum_duration") / F.col("n_events"))
-    # Equal means can differ in their last bits, as doubles are added in any order.
-    mean = F.round("avg_duration", 9)
-    ranked = windows.top_k(per_page, ["user_id", "window_start"], [mean.desc(), F.col("page").asc()], 2)
+    order = [*windows.by_mean("exact", "n_events", "avg_duration"), F.col("page").asc()]
+    ranked = windows.top_k(per_page, ["user_id", "window_start"], order, 2)
     return ranked.select(
         "user_id", "window_start", "window_end", F.col("rank").cast("int"), "page", "sum_duration", "n_events", "avg_duration"
     )
@@ -231,11 +230,10 @@ def window_top_groups_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = _sliding_counted(spark, data_dir, ["ts", "user_id", "page", "duration", "seq"])
     per_page = counted.filter(F.col("page").isNotNull() & F.col("duration").isNotNull()).groupBy(
         "user_id", "window_start", "window_end", "page"
-    ).agg(F.sum("duration").alias("sum_duration"), F.count(F.lit(1)).alias("n_events"))
+    ).agg(F.sum("duration").alias("sum_duration"), F.count(F.lit(1)).alias("n_events"), windows.exact_sum("duration").alias("exact"))
     per_page = per_page.withColumn("avg_duration", F.col("sum_duration") / F.col("n_events"))
-    # Equal means can differ in their last bits, as doubles are added in any order.
-    mean = F.round("avg_duration", 9)
-    ranked = windows.top_k(per_page, ["user_id", "window_start"], [mean.desc(), F.col("page").asc()], 2)
+    order = [*windows.by_mean("exact", "n_events", "avg_duration"), F.col("page").asc()]
+    ranked = windows.top_k(per_page, ["user_id", "window_start"], order, 2)
     return ranked.select(
         "user_id", "window_start", "window_end", F.col("rank").cast("int"), "page", "sum_duration", "n_events", "avg_duration"
     )
@@ -558,12 +556,13 @@ WITH w AS (
   SELECT *, {_floor_to('ts', 10000)} - k * 10000 AS window_start
   FROM page_events CROSS JOIN range(3) r(k)
   WHERE ts IS NOT NULL AND user_id IS NOT NULL AND page IS NOT NULL AND duration IS NOT NULL),
-g AS (SELECT user_id, window_start, page, sum(duration) AS sum_duration, count(*) AS n_events
+g AS (SELECT user_id, window_start, page, sum(duration) AS sum_duration, count(*) AS n_events,
+             sum(round(duration * 1000000)::HUGEINT) AS exact
       FROM w GROUP BY ALL)
 SELECT user_id, window_start, window_end, rank, page, sum_duration, n_events, avg_duration FROM (
   SELECT *, window_start + 30000 AS window_end, sum_duration / n_events AS avg_duration,
          CAST(row_number() OVER (PARTITION BY user_id, window_start
-                                 ORDER BY round(sum_duration / n_events, 9) DESC, page) AS INTEGER) AS rank
+                                 ORDER BY exact / n_events DESC, page) AS INTEGER) AS rank
   FROM g) WHERE rank <= 2
 """
 

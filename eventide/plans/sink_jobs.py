@@ -57,7 +57,7 @@ def word_count_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     overwritten), and each read back."""
     from eventide.plans.text_jobs import text_word_totals
 
-    totals = text_word_totals(spark, data_dir)
+    totals = text_word_totals(spark, data_dir).checkpoint()  # written once, exported twice
     text_path, csv_path = scratch_path(spark, "word-count-text"), scratch_path(spark, "word-count-csv")
     files.write_text(files.tuple_lines(totals, ["word", "n"]), text_path)
     files.write_csv(totals, csv_path)
@@ -171,16 +171,25 @@ def event_upsert_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.upsert(target, latest_page_events(spark, data_dir), ["event_id"])
 
 
-def kafka_lines_to_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table after upserting parsed topic records by event id,
-    the latest record (by append time, then offset) winning."""
-    src = read_table(spark, data_dir, "event_lines", ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "value"])
-    parsed, _ = records.split_parsed(kafka.distinct_records(src))
+def record_upserts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The event ``table`` after upserting parsed topic records by event id, the
+    latest record (by append time, then offset) winning, and the ``quarantine``:
+    distinct records that don't parse, written to a table of their own."""
+    src = read_table(spark, data_dir, "event_lines", [*kafka.NAME_COLS, "kafka_ts", "value"])
+    parsed, rejected = records.split_parsed(kafka.distinct_records(src))
+    path = scratch_path(spark, "record-quarantine")
+    rejected.write.parquet(path)
     latest = tables.latest_by_key(
         parsed, ["event_id"], ["kafka_ts", "kafka_offset"], ["ts", "user_id", "page", "duration", "kafka_ts"]
     ).withColumnRenamed("kafka_ts", "updated_at")
     target = read_table(spark, data_dir, "stored_events", TARGET_COLS)
-    return tables.upsert(target, latest.select(*TARGET_COLS), ["event_id"])
+    return {"table": tables.upsert(target, latest.select(*TARGET_COLS), ["event_id"]), "quarantine": spark.read.parquet(path)}
+
+
+def kafka_lines_to_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table after upserting the topic records; records that don't
+    parse are kept in a quarantine (``record_upserts``)."""
+    return record_upserts(spark, data_dir)["table"]
 
 
 def event_exactly_once_insert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def start(
             per_window.write.mode("overwrite").parquet(f"{root}/windows/batch={int(batch_id)}")
             pages = counted.filter(F.col("page").isNotNull() & F.col("duration").isNotNull())
             pages.groupBy("user_id", "window_start", "window_end", "page").agg(
-                F.sum("duration").alias("sum_duration"), F.count(F.lit(1)).alias("n_events")
+                F.sum("duration").alias("sum_duration"), F.count(F.lit(1)).alias("n_events"), windows.exact_sum("duration").alias("exact")
             ).write.mode("overwrite").parquet(f"{root}/pages/batch={int(batch_id)}")
             top = windows.top_k(
                 counted.filter(F.col("page").isNotNull() & F.col("duration").isNotNull()),
@@ -108,9 +108,12 @@ def read_top_pages(spark: SparkSession, out_root: str, k: int = 2) -> DataFrame:
     """Per user and window, the ``k`` pages with the highest mean duration."""
     parts = spark.read.parquet(f"{out_root.rstrip('/')}/pages")
     merged = parts.groupBy("user_id", "window_start", "window_end", "page").agg(
-        F.sum("sum_duration").alias("sum_duration"), F.sum("n_events").alias("n_events")
+        F.sum("sum_duration").alias("sum_duration"),
+        F.sum("n_events").alias("n_events"),
+        # A part without an exact sum leaves the whole without one.
+        F.when(F.count("exact") == F.count("*"), F.try_sum("exact")).alias("exact"),
     ).withColumn("avg_duration", F.col("sum_duration") / F.col("n_events"))
-    ranked = windows.top_k(merged, ["user_id", "window_start"], [F.col("avg_duration").desc(), F.col("page").asc()], k)
+    ranked = windows.top_k(merged, ["user_id", "window_start"], [*windows.by_mean("exact", "n_events", "avg_duration"), F.col("page").asc()], k)
     return ranked.select(
         "user_id", "window_start", "window_end", F.col("rank").cast("int"), "page", "sum_duration", "n_events", "avg_duration"
     )

@@ -14,6 +14,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = [
     "page_events",
@@ -54,6 +55,9 @@ def norm(v):
 
 
 def spark_rows(df) -> Counter:
+    # Microseconds, as Python has no datetime for far times.
+    micros = {f.name: F.unix_micros(f"`{f.name}`") for f in df.schema if f.dataType.typeName() == "timestamp"}
+    df = df.withColumns(micros) if micros else df
     return Counter(tuple(norm(x) for x in row) for row in df.collect())
 
 
@@ -68,8 +72,9 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def duck_rows(con, sql: str) -> Counter:
-    cur = con.execute(sql)
-    return Counter(tuple(norm(x) for x in row) for row in cur.fetchall())
+    found = con.sql(sql)
+    shown = [f'epoch_us("{c}") AS "{c}"' if str(t).startswith("TIMESTAMP") else f'"{c}"' for c, t in zip(found.columns, found.types)]
+    return Counter(tuple(norm(x) for x in row) for row in found.project(", ".join(shown)).fetchall())
 
 
 def _close(x, y) -> bool:

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from eventide.functions import numbers, strings
+from eventide.functions.time import ms_to_timestamp
 from eventide.operators import iterate, scan, udfs, windows
 from eventide.plans import event_jobs
 from eventide.plans.udf_jobs import MEAN
@@ -97,3 +98,21 @@ def test_pages_of_equal_mean_rank_by_name(spark, tmp_path):
 def test_words_hold_digits_but_no_fractions(spark):
     found = spark.createDataFrame([("a1_б ½x² 7",)], "v string").select(strings.word_runs("v")).first()[0]
     assert found == ["a1_б", "x", "7"]
+
+
+def test_times_after_year_9999_keep_their_timestamp(spark):
+    df = spark.createDataFrame([(1_748_822_400_000_000,), (-(2**53),), (2**62,), (None,)], "ms long")
+    found = df.select("ms", F.unix_millis(ms_to_timestamp("ms")).alias("back")).collect()
+    assert [(r.ms, r.back) for r in found] == [(1_748_822_400_000_000, 1_748_822_400_000_000), (-(2**53), -(2**53)), (2**62, None), (None, None)]
+
+
+def test_pages_are_ranked_by_exact_means(spark, tmp_path):
+    """Two pages whose means differ by less than a billionth, and two with equal ones."""
+    rows = [("b", 0.1, 40_000), ("b", 0.11, 1), ("a", 0.1, 40_001), ("a", 0.11, 1), ("d", 0.1, 3), ("d", 0.3, 3), ("c", 0.2, 6)]
+    table = spark.createDataFrame(rows, "page string, duration double, n int").selectExpr(
+        "page", "duration", "explode(sequence(1, n)) i", "if(page < 'c', 1L, 2L) user_id", "5L ts", "1L event_id", "1L seq", "timestamp'2025-06-02' ingest_ts"
+    )
+    table.write.parquet(str(tmp_path / "page_events.parquet"))
+    for job in (event_jobs.window_top_groups, event_jobs.window_top_groups_on_time):
+        found = {(r.user_id, r["rank"]): r.page for r in job(spark, str(tmp_path)).collect()}
+        assert found == {(1, 1): "b", (1, 2): "a", (2, 1): "c", (2, 2): "d"}
