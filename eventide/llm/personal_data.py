@@ -1,18 +1,18 @@
 """Personal data in documents: exact patterns, widened by a skip-chain CRF.
 
 The patterns find e-mail addresses, IP addresses, card numbers and phone
-numbers.  A conditional random field then labels every token with a digit or
-an at sign.  Neighbouring tokens share potentials, and so do distant tokens
-that repeat each other, so a number that is written out in full once is found
-again where only a part of it stands.  Loopy belief propagation settles the
-labels of a document together.
+numbers.  A conditional random field then labels these and all other groups of
+digits.  Neighbouring tokens share potentials, and so do distant tokens that
+repeat each other, so a number that is written out in full once is found again
+where only a part of it stands.  Loopy belief propagation settles the labels of
+a document together.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +29,19 @@ _IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_TOKEN = re.compile(r"\S+")
+_GROUPS = re.compile(r"[0-9]++(?:[\x20().-]{1,2}+[0-9]++)*+")
 _MARKED = re.compile("[0-9@]")
 
-#: Documents with marked tokens that the field is trained on.
+#: Documents with digits or addresses that the field is trained on, about.
 SAMPLE_ROWS = 2_000
-#: Tokens of a document that training uses.
-SAMPLE_TOKENS = 200
 FEATURES = 64
 ROUNDS = 10
-#: Probability from which a token that no pattern covers is reported.
-SURE = 0.9
-#: Digits that two tokens must share at their ends to be similar.
-SIMILAR_DIGITS = 7
+#: Digits in a row that a token must share with a known number to repeat it.
+SHARED_DIGITS = 7
+#: Digits of the longest number that a pattern finds.
+MOST_DIGITS = 19
+#: Share of planted repeats that the field may miss; it sets the probability from which tokens are reported.
+MISSED = 0.05
 
 
 def luhn(digits: str) -> bool:
@@ -71,51 +71,124 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass
 class Field:
-    """Weights: features x labels, and label x label for neighbours and for repeats."""
+    """Weights: features x labels, and label x label for neighbours and for repeats.
+
+    ``sure`` is the probability from which a token that no pattern covers is reported.
+    """
 
     unary: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    sure: float = 0.9
 
 
 @dataclass
 class Graph:
-    """Marked tokens of a text with their features, pattern labels and links."""
+    """Tokens of a text with their features, pattern labels and links."""
 
     spans: list[tuple[int, int]]
     features: np.ndarray  # tokens x active features
     label: np.ndarray  # 0: none, else 1 + place in KINDS
     chain: np.ndarray  # pairs of tokens
     skip: np.ndarray
+    planted: int = 0  # tokens at the end that training added
+
+
+class Numbers:
+    """Numbers of a text that patterns have found, by the stretches of digits in them."""
+
+    def __init__(self):
+        self.tokens: dict[str, int] = {}
+        self.stretches: dict[str, list[str]] = {}
+
+    def add(self, digits: str, token: int) -> None:
+        if digits not in self.tokens:
+            self.tokens[digits] = token
+            for i in range(len(digits) - SHARED_DIGITS + 1):
+                self.stretches.setdefault(digits[i : i + SHARED_DIGITS], []).append(digits)
+
+    def repeats(self, text: str, start: int, end: int) -> Iterator[tuple[int, int, int | None]]:
+        """Cut groups of digits into parts of known numbers and the groups between them."""
+        groups = [m.span() for m in re.compile("[0-9]+").finditer(text, start, end)]
+        i = 0
+        while i < len(groups):
+            best, digits = (i, None), ""
+            for j in range(i, len(groups)):
+                digits += text[slice(*groups[j])]
+                if len(digits) > MOST_DIGITS:
+                    break
+                whole = next((n for n in self.stretches.get(digits[:SHARED_DIGITS], ()) if digits in n), None)
+                if whole:
+                    best = j, self.tokens[whole]
+            yield groups[i][0], groups[best[0]][1], best[1]
+            i = best[0] + 1
+
+
+def _parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """What is left of a number without its first or last groups of digits."""
+    groups = [m.span() for m in re.compile("[0-9]+").finditer(text, start, end)]
+    cut = [(a, end) for a, _ in groups[1:]] + [(groups[0][0], b) for _, b in groups[:-1]]
+    return [(a, b) for a, b in cut if sum("0" <= c <= "9" for c in text[a:b]) >= SHARED_DIGITS]
+
+
+def graph_of(text: str, found: list[Span], plant: bool = False) -> Graph:
+    """The field's graph: spans of patterns, and the groups of digits between them.
+
+    A token that repeats a known address or number, or a part of one, is linked
+    with its first occurrence.  With ``plant``, each phone and card number gets
+    partial repeats, with the label that they should have.
+    """
+    spans: list[tuple[int, int]] = []
+    features, label, chain, skip, planted = [], [], [], [], []
+    first: dict[str, int] = {}
+    numbers = Numbers()
 
-
-def graph_of(text: str, found: list[Span]) -> Graph:
-    """The field's graph.  Each repeated token is linked with its next repeat only."""
-    spans, features, chain, skip = [], [], [], []
-    last: dict[str, int] = {}
-    for i, m in enumerate(m for m in _TOKEN.finditer(text) if _MARKED.search(m[0])):
-        token = m[0].strip("\"'()[]{}<>,;:!?.") or m[0]
-        start = m.start() + m[0].index(token)
-        digits = re.sub("[^0-9]", "", token)
+    def add(start: int, end: int, kind: int) -> None:
         # What the token looks like: its number of digits, its other characters, its beginning.
+        token = text[start:end]
         shape = re.sub("[0-9]+", "0", re.sub(r"[^\W\d]+", "a", token))[:8]
-        features.append([min(len(digits), 15), 16 + _bucket(shape), 40 + _bucket(token[:1] if not token[:1].isalnum() else "")])
+        digits = sum("0" <= c <= "9" for c in token)
+        features.append([min(digits, 15), 16 + _bucket(shape), 40 + _bucket(token[:1] if not token[:1].isalnum() else "")])
+        label.append(kind)
+
+    known, at = [], 0
+    for kind, start, end in sorted(found, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            known.append((start, end, 1 + KINDS.index(kind)))
+            at = end
+    marks, at = [], 0
+    for start, end, kind in [*known, (len(text), len(text), 0)]:
+        marks += [(*m.span(), 0) for m in _GROUPS.finditer(text, at, start)]
+        if kind:
+            marks.append((start, end, kind))
+        at = end
+    # Numbers come first, as a part may stand before the whole.
+    tokens = []
+    for start, end, kind in marks:
+        if KINDS[kind - 1] in ("phone", "card") and kind:
+            numbers.add(re.sub("[^0-9]", "", text[start:end]), start)
+    for start, end, kind in marks:
+        tokens += [(start, end, kind, None)] if kind else [(a, b, 0, whole) for a, b, whole in numbers.repeats(text, start, end)]
+    place = {start: i for i, (start, *_) in enumerate(tokens)}
+    for i, (start, end, kind, whole) in enumerate(tokens):
         if spans and start - spans[-1][1] <= 3:
             chain.append((i - 1, i))
-        key = token.lower() if "@" in token else digits[-SIMILAR_DIGITS:]
-        if "@" in token or len(digits) >= SIMILAR_DIGITS:
-            if key in last:
-                skip.append((last[key], i))
-            last[key] = i
-        spans.append((start, start + len(token)))
-    label = np.zeros(len(spans), dtype=np.int64)
-    starts = np.array([s for s, _ in spans] or [0])
-    ends = np.array([e for _, e in spans] or [0])
-    for kind, a, b in reversed(found):
-        first, upto = np.searchsorted(ends, a, side="right"), np.searchsorted(starts, b)
-        label[first:upto] = 1 + KINDS.index(kind)
+        spans.append((start, end))
+        add(start, end, kind)
+        if kind:
+            value = text[start:end].lower() if "@" in text[start:end] else re.sub("[^0-9]", "", text[start:end])
+            if first.setdefault(value, i) != i:
+                skip.append((first[value], i))
+            if plant and KINDS[kind - 1] in ("phone", "card"):
+                planted += [(a, b, kind, i) for a, b in _parts(text, start, end)]
+        elif whole is not None:
+            skip.append((place[whole], i))
+    for start, end, kind, i in planted:
+        skip.append((i, len(label)))
+        add(start, end, kind)
     pairs = lambda x: np.array(x, dtype=np.int64).reshape(-1, 2)
-    return Graph(spans, np.array(features, dtype=np.int64).reshape(-1, 3), label, pairs(chain), pairs(skip))
+    rows = np.array(features, dtype=np.int64).reshape(-1, 3)
+    return Graph(spans, rows, np.array(label, dtype=np.int64), pairs(chain), pairs(skip), len(planted))
 
 
 def _bucket(text: str) -> int:
@@ -157,9 +230,20 @@ def fit(graphs: list[Graph], steps: int = 200, rate: float = 0.5) -> Field:
             back = np.zeros_like(weights)
             np.add.at(back, label[e[:, 1]], wrong[e[:, 0]])
             weights -= rate * (back + back.T) / (1 + len(e))
+    sure = [p for g in graphs if g.planted for p in _hidden(g, field)]
+    if sure:
+        field.sure = float(np.clip(np.quantile(sure, MISSED), 0.5, 0.9))
     return field
 
 
+def _hidden(graph: Graph, field: Field) -> np.ndarray:
+    """Probabilities of the planted tokens' labels when these aren't known."""
+    label = graph.label.copy()
+    label[-graph.planted :] = 0
+    found = beliefs(replace(graph, label=label), field)[-graph.planted :]
+    return found[np.arange(graph.planted), graph.label[-graph.planted :]]
+
+
 def beliefs(graph: Graph, field: Field) -> np.ndarray:
     """Label probabilities of each token by loopy sum-product messages.
 
@@ -200,30 +284,30 @@ def added_spans(text: str, found: list[Span], field: Field) -> list[Span]:
     tied[graph.skip.ravel()] = True
     sure = beliefs(graph, field)
     best = sure[:, 1:].argmax(axis=1) + 1
-    new = np.flatnonzero((graph.label == 0) & tied & (sure[np.arange(len(best)), best] >= SURE))
+    new = np.flatnonzero((graph.label == 0) & tied & (sure[np.arange(len(best)), best] >= field.sure))
     return [(KINDS[best[i] - 1], *graph.spans[i]) for i in new]
 
 
 def _train(docs: DataFrame) -> Field:
-    """Fit on the marked tokens of up to ``SAMPLE_ROWS`` documents with personal data."""
+    """Fit on about ``SAMPLE_ROWS`` whole documents with digits or addresses, chosen by a hash."""
+    parts = ("features", "label", "chain", "skip")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = []
-            for text in batch["text"].to_pylist():
-                found = pattern_spans(text)
-                graph = graph_of(text, found)
-                n = SAMPLE_TOKENS
-                keep = lambda e: e[(e < n).all(axis=1)].ravel().tolist()
-                cut.append({"features": graph.features[:n].ravel().tolist(), "label": graph.label[:n].tolist(), "chain": keep(graph.chain), "skip": keep(graph.skip)})
-            yield pa.RecordBatch.from_pylist(cut, schema=pa.schema([(k, pa.list_(pa.int64())) for k in ("features", "label", "chain", "skip")]))
-
-    marked = docs.where(F.rlike("text", F.lit(r"[0-9]{2}|@"))).withColumn("place", F.xxhash64("doc_id"))
-    chosen = marked.select("doc_id", "place").orderBy("place", "doc_id").limit(SAMPLE_ROWS).select("doc_id").distinct()
-    rows = marked.join(F.broadcast(chosen), "doc_id").select("text")
-    table = rows.mapInArrow(run, "features array<bigint>, label array<bigint>, chain array<bigint>, skip array<bigint>").toArrow()
+            graphs = [graph_of(text, pattern_spans(text), plant=True) for text in batch["text"].to_pylist()]
+            rows = [{k: getattr(g, k).ravel().tolist() for k in parts} | {"planted": g.planted} for g in graphs]
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([*((k, pa.list_(pa.int64())) for k in parts), ("planted", pa.int64())]))
+
+    marked = docs.where(F.rlike("text", F.lit(r"[0-9]{2}|@")))
+    share = min(1.0, SAMPLE_ROWS / max(1, marked.count()))
+    chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    # The limit only matters where very many rows share an id.
+    table = chosen.limit(2 * SAMPLE_ROWS).mapInArrow(run, ", ".join(f"{k} array<bigint>" for k in parts) + ", planted bigint").toArrow()
     whole = lambda x, n: np.array(x, dtype=np.int64).reshape(-1, n)
-    graphs = [Graph([], whole(r["features"], 3), np.array(r["label"], dtype=np.int64), whole(r["chain"], 2), whole(r["skip"], 2)) for r in table.to_pylist()]
+    graphs = [
+        Graph([], whole(r["features"], 3), np.array(r["label"], dtype=np.int64), whole(r["chain"], 2), whole(r["skip"], 2), r["planted"])
+        for r in table.to_pylist()
+    ]
     return fit(sorted(graphs, key=lambda g: g.features.tobytes() + g.label.tobytes()))
 
 
