@@ -22,6 +22,8 @@ from eventide.llm.graph import components, forest, stored
 SAMPLE_ROWS = 20_000
 #: Vectors per centroid, over all labels.
 CELL_ROWS = 5_000
+#: Centroids at most; the driver compares each with all others.
+MOST_CELLS = 2048
 #: Vectors of a cell that are compared as one block.
 BLOCK = 1024
 ROUNDS = 10
@@ -40,10 +42,14 @@ def fit_centroids(sample: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
     return centroids
 
 
-def _unit(packed: pa.Array) -> np.ndarray:
-    """Packed vectors, scaled to length one in double precision."""
+def _unit(packed: pa.Array, size: int) -> np.ndarray:
+    """Packed vectors, scaled to length one in double precision.
+
+    ``size`` is the longest vector's in bytes; shorter ones end in zeros.
+    """
     kind = np.dtype(f"f{packed[0].as_py()[0]}")
-    rows = np.array([np.frombuffer(x, dtype=kind, offset=8) for x in packed.to_pylist()], dtype=np.float64)
+    data = b"".join(x[8:].ljust(size - 8, b"\0") for x in packed.to_pylist())
+    rows = np.frombuffer(data, dtype=kind).reshape(len(packed), -1).astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)  # squares neither overflow nor vanish
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
@@ -56,15 +62,16 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["label"], batch["node"], batch["copies"], packed], ["label", "node", "copies", "vector"])
 
 
-def _cells(centroids: np.ndarray, reach: float):
+def _cells(centroids: np.ndarray, reach: float, size: int):
     """A row for each cell that a vector is compared in; ``home`` marks its own."""
-    apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)
+    # Distances of unit vectors, a little too large rather than too small.
+    apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0) + 1e-12)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            near = _unit(batch["vector"]) @ centroids.T
+            near = _unit(batch["vector"], size) @ centroids.T
             home = near.argmax(axis=1)
             visited = near.max(axis=1)[:, None] - near <= reach * apart[home] + 1e-9
             row, cell = np.nonzero(visited)
@@ -76,13 +83,13 @@ def _cells(centroids: np.ndarray, reach: float):
     return run
 
 
-def _compare(threshold: float):
+def _compare(threshold: float, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 guests, members = batch["guests"][i].values, batch["members"][i].values
                 a, b = guests.field("node").to_numpy(), members.field("node").to_numpy()
-                close = _unit(guests.field("vector")) @ _unit(members.field("vector")).T >= threshold
+                close = _unit(guests.field("vector"), size) @ _unit(members.field("vector"), size).T >= threshold
                 close &= a[:, None] != b[None, :]
                 n = close @ members.field("copies").to_numpy()
                 some = n > 0
@@ -106,7 +113,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     linked directly), ``component_id`` (smallest ``vec_id`` within reach) and
     ``kept`` (whether that is its own).  Rows without a label, and vectors that
     are null, empty, zero or hold a null or a non-finite number, link with
-    nothing.  Vectors of one label must have equal lengths.  A null ``vec_id``
+    nothing.  Of two vectors the shorter one counts as ending in zeros.  A null ``vec_id``
     links with nothing either.
 
     Equal vectors are compared once and count by their number.
@@ -119,12 +126,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     distinct = rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     kind = rows.schema["label"].dataType.simpleString()
     unit = stored(distinct.mapInArrow(_packed, f"label {kind}, node bigint, copies bigint, vector binary"))
-    total = unit.count()
+    total, size = unit.agg(F.count("*"), F.max(F.length("vector"))).first()
     sample = unit.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
     if total:
-        centroids = fit_centroids(_unit(sample), -(-total // CELL_ROWS))
+        centroids = fit_centroids(_unit(sample, size), min(MOST_CELLS, -(-total // CELL_ROWS)))
         reach = float(np.sqrt(2 - 2 * threshold))
-        placed = unit.mapInArrow(_cells(centroids, reach), f"label {kind}, node bigint, copies bigint, vector binary, cell int, home boolean")
+        placed = unit.mapInArrow(_cells(centroids, reach, size), f"label {kind}, node bigint, copies bigint, vector binary, cell int, home boolean")
         placed = placed.withColumn("member", F.struct("node", "copies", "vector"))
         # Guests and members of a cell are cut into blocks of their own.
         sizes = placed.groupBy("label", "cell").agg(
@@ -145,7 +152,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
             .agg(F.collect_list("member").alias("members"))
         )
         pairs = guests.join(members, ["label", "cell", "block"])
-        found = stored(pairs.select("guests", "members").mapInArrow(_compare(threshold), "a bigint, b bigint, n bigint"))
+        found = stored(pairs.select("guests", "members").mapInArrow(_compare(threshold, size), "a bigint, b bigint, n bigint"))
     else:
         found = unit.select(F.col("node").alias("a"), F.col("node").alias("b"), F.col("copies").alias("n"))
     counts = found.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))

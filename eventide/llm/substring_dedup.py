@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.words import NOT_SPACE, Words, chunks, find_words, hash_runs, hash_words
+from eventide.llm.words import NOT_SPACE, Words, chunks, find_words, hash_runs, hash_words, mix
 
 WINDOW = 20
 PERIOD = 13
@@ -93,7 +93,7 @@ def _windows(words: Words, text: np.ndarray, hashes: np.ndarray, again: list[np.
 
 
 def _ship_anchors(buckets: int):
-    """Anchors by bucket of their hash; those settled here go to bucket -1.
+    """Anchors by bucket of their hash; those settled here go to a bucket of their chunk, below zero.
 
     An anchor that two documents of a chunk share occurs again for sure.  Only
     one of its documents goes on to meet the other chunks, so a passage that a
@@ -109,8 +109,9 @@ def _ship_anchors(buckets: int):
                 ids, hashes, new = _first_of_each(ids, hashes)
                 again = ~new
                 again[:-1] |= ~new[1:]
-                settled = _pack(ids[again], hashes[again], buckets)
-                names = pa.array(-1 - settled["bucket"].to_numpy(), pa.int32())
+                settled = _pack(ids[again], hashes[again], 1)
+                chunk = int(mix(ids[:1].astype(np.uint64))[0] >> np.uint64(33)) if len(ids) else 0
+                names = pa.array([-1 - chunk] * settled.num_rows, pa.int32())
                 yield pa.record_batch([names, settled["ids"], settled["hashes"]], settled.schema)
                 yield _pack(ids[new], hashes[new], buckets)
 
