@@ -11,7 +11,6 @@ first document that has it.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
