@@ -7,7 +7,6 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.operators import keyed, paths, udfs
 from eventide.plans import user_jobs
