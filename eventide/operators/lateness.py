@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import prefix_max_before
+from eventide.functions.time import tumbling_start
+from eventide.operators.scan import prefix_max_before, running
 from eventide.operators.windows import assign_windows
 
 ON_TIME = "on_time"
@@ -231,3 +232,30 @@ def early_fire_evicting(
     hit = (F.col("_r_seq") <= F.col("_upto")) & (F.col("_r_ts") > F.col("max_ts") - F.lit(span))
     emit_key = [*part, "window_end", "kind", "trigger_seq", "n_buffered", "max_ts"]
     return matched.groupBy(*emit_key).agg(F.count(F.when(hit, F.lit(1))).alias("n_events"))
+
+
+def delays_for_losses(df: DataFrame, size_ms: int, limits: Sequence[int], ts_col: str = "ts", order_col: str = "seq") -> DataFrame:
+    """For each limit of lost rows per thousand, the shortest delay that keeps to it.
+
+    A row is lost if the watermark before it has reached the end of its tumbling
+    window of ``size_ms``.  Returns ``max_lost_permille, delay_ms, n_lost,
+    n_rows``; all zero for an empty table.
+    """
+    before = prefix_max_before(df.select(ts_col, order_col), ts_col, order_col, "_before")
+    # A row is lost with every delay up to its lag, and with none if that is below zero.
+    lag = F.col("_before") - tumbling_start(ts_col, size_ms) - size_ms
+    lags = before.groupBy(F.greatest(F.coalesce(lag, F.lit(-1)), F.lit(-1)).alias("lag")).agg(F.count("*").alias("n")).checkpoint()
+    n_rows = lags.agg(F.sum("n")).first()[0] or 0
+    late = lags.filter("lag >= 0").select(F.lit(0).alias("all"), "lag", "n", (-F.col("lag")).alias("back"))
+    lost = running(late, ["all"], ["back"], F.col("back"), {"n_lost": ("sum", "n")})
+
+    def plan(limit: int) -> Column:
+        over = F.col("n_lost") * 1000 > limit * n_rows
+        return F.struct(
+            F.lit(limit).alias("max_lost_permille"),
+            F.coalesce(F.max(F.when(over, F.col("lag"))) + 1, F.lit(0)).cast("bigint").alias("delay_ms"),
+            F.coalesce(F.max(F.when(~over, F.col("n_lost"))), F.lit(0)).cast("bigint").alias("n_lost"),
+            F.lit(n_rows).cast("bigint").alias("n_rows"),
+        )
+
+    return lost.agg(F.array(*map(plan, limits)).alias("plans")).select(F.inline("plans"))

@@ -405,6 +405,25 @@ WHERE NOT EXISTS (
 """
 
 
+def watermark_delay_plan(spark: SparkSession, data_dir: str, limits: tuple[int, ...] = (100, 10, 1, 0)) -> DataFrame:
+    """How long 10 s windows must wait for late events to lose no more than each
+    limit of events per thousand, to choose their watermark delay."""
+    return lateness.delays_for_losses(timed_user_events(spark, data_dir, ["ts", "user_id", "seq"]), 10_000, limits)
+
+
+WATERMARK_DELAY_PLAN_SQL = """
+WITH e AS (
+    SELECT max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest, ts - ts % 10000 + 10000 AS window_end
+    FROM page_events WHERE ts IS NOT NULL AND user_id IS NOT NULL
+), lags AS (SELECT newest - window_end AS lag FROM e WHERE newest >= window_end),
+delays AS (SELECT 0 AS d UNION SELECT lag + 1 FROM lags),
+lost AS (SELECT d, count(lag) AS n_lost FROM delays LEFT JOIN lags ON lag >= d GROUP BY d),
+total AS (SELECT count(*) AS n_rows FROM e)
+SELECT CAST(permille AS INT) AS max_lost_permille, min(d) AS delay_ms, arg_min(n_lost, d) AS n_lost, any_value(n_rows) AS n_rows
+FROM lost, total, (SELECT unnest([100, 10, 1, 0]) AS permille) WHERE n_lost * 1000 <= permille * n_rows GROUP BY permille
+"""
+
+
 # ---------------------------------------------------------------- per-user state
 
 

@@ -8,14 +8,23 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.paths import steps_from
 from eventide.operators.scan import running
+from eventide.session import scratch_path
+from eventide.sources.files import table_stream
 from eventide.sources.tables import read_table
+from eventide.streaming import visitors
 
 SESSION_GAP_MS = 30 * 60 * 1000
+MINUTE_MS = 60_000
+
+
+def page_name() -> Column:
+    """A page up to its first slash or question mark, in lower case and trimmed."""
+    return F.lower(F.trim(F.regexp_extract("page", r"^[^/?]*", 0), F.lit(" \t")))
 
 
 def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -67,8 +76,7 @@ def _latest(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users of each region who saw a product, then the cart, then checkout."""
     src = read_table(spark, data_dir, "page_events", ["ts", "user_id", "page"])
-    name = F.lower(F.trim(F.regexp_extract("page", r"^[^/?]*", 0), F.lit(" \t")))
-    rows = src.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "ts", name.alias("name"))
+    rows = src.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "ts", page_name().alias("name"))
     rows = rows.filter(F.col("name").isin("product", "cart", "checkout"))
     ends = rows.groupBy("user_id").agg(
         F.min(F.when(F.col("name") == "product", F.col("ts"))).alias("product"),
@@ -276,3 +284,46 @@ WITH entries AS (
 SELECT attribute, value, count(DISTINCT uid) AS n_users, count(DISTINCT user_id) AS n_active, count(DISTINCT event_id) AS n_events
 FROM held LEFT JOIN page_events ON user_id = uid GROUP BY ALL
 """
+
+
+def active_users_now(spark: SparkSession, data_dir: str, size_ms: int = 5 * MINUTE_MS, slide_ms: int = MINUTE_MS) -> DataFrame:
+    """Every minute, the distinct users of the last five minutes, from the stream of page events."""
+    root = scratch_path(spark, "active-users")
+    seen = table_stream(spark, data_dir, "page_events").select("user_id", "ts")
+    visitors.start_distinct_counts(seen, root, "user_id", "ts", size_ms, slide_ms, trigger={"availableNow": True}).awaitTermination()
+    return visitors.read_distinct_counts(spark, root, size_ms, "n_users")
+
+
+ACTIVE_USERS_NOW_SQL = """
+SELECT window_start, window_start + 300000 AS window_end, count(DISTINCT user_id) AS n_users
+FROM (SELECT user_id, ts - (ts % 60000 + 60000) % 60000 - k * 60000 AS window_start
+      FROM page_events CROSS JOIN range(5) r(k) WHERE ts IS NOT NULL AND user_id IS NOT NULL)
+GROUP BY window_start
+"""
+
+
+def cart_moments(events: DataFrame) -> DataFrame:
+    """When users opened the cart or checked out: ``user_id, ts, done``."""
+    named = events.select("user_id", "ts", page_name().alias("name")).filter(F.col("name").isin("cart", "checkout"))
+    return named.select("user_id", "ts", (F.col("name") == "checkout").alias("done"))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str, within_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Carts that their user neither opened again nor took to checkout within 30
+    minutes, from the stream of page events."""
+    root = scratch_path(spark, "abandoned-carts")
+    moments = cart_moments(table_stream(spark, data_dir, "page_events"))
+    visitors.start_unfinished(moments, root, "user_id", "ts", F.col("done"), within_ms, trigger={"availableNow": True}).awaitTermination()
+    return visitors.read_unfinished(spark, root, "user_id", within_ms, "cart_ts", ended=True)
+
+
+ABANDONED_CARTS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT user_id, ts, lower(trim(regexp_extract(page, '^[^/?]*'), chr(9) || ' ')) AS name
+  FROM page_events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+)
+SELECT user_id, ts AS cart_ts FROM r c
+WHERE name = 'cart' AND NOT EXISTS (
+  SELECT 1 FROM r x WHERE x.user_id = c.user_id AND x.ts BETWEEN c.ts AND c.ts + 1800000
+  AND (x.name = 'checkout' OR x.name = 'cart' AND x.ts > c.ts))
+"""

@@ -300,3 +300,20 @@ def test_blocks_follow_bursts_of_arrivals(spark):
     plan = scan.plan_blocks(burst, F.col("at"), 100)
     sizes = [r["count"] for r in scan.with_block(burst, F.col("at"), plan).groupBy("_blk").count().collect()]
     assert sum(sizes) == 1001 and 10 <= len(sizes) <= 25 and max(sizes) <= 250
+
+
+@pytest.mark.parametrize("per_block", ["3", "1000"])
+def test_delays_for_losses(spark, per_block):
+    rows = [(1, 1), (2, 31), (3, 5), (4, 12), (5, 33), (6, 29), (7, 40), (8, 39), (9, 41), (10, 42)]
+    spark.conf.set(scan.ROWS_PER_BLOCK_CONF, per_block)
+    try:
+        found = lateness.delays_for_losses(spark.createDataFrame(rows, "seq long, ts long"), 10, [1000, 400, 300, 100, 0]).collect()
+        none = lateness.delays_for_losses(spark.createDataFrame([], "seq long, ts long"), 10, [10, 0]).collect()
+    finally:
+        spark.conf.unset(scan.ROWS_PER_BLOCK_CONF)
+    newest = [None, 1, 31, 31, 31, 33, 33, 40, 40, 41]
+    lags = [n - (ts // 10 * 10 + 10) for n, (_, ts) in zip(newest, rows) if n is not None]
+    lost = lambda delay: sum(lag >= delay for lag in lags)
+    shortest = lambda limit: next(d for d in range(100) if lost(d) * 1000 <= limit * len(rows))
+    assert list(map(tuple, found)) == [(x, shortest(x), lost(shortest(x)), 10) for x in (1000, 400, 300, 100, 0)]
+    assert list(map(tuple, none)) == [(10, 0, 0, 0), (0, 0, 0, 0)]

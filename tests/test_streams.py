@@ -397,6 +397,47 @@ def test_text_stream_reads_each_file_once_and_resumes(spark):
     assert got == sorted(["one", "", " two\t", "three"])
 
 
+# ---------------------------------------------------------------- visitors
+
+
+def test_active_users_and_abandoned_carts_resume_and_equal_the_tables(spark, feed):
+    from eventide.plans import user_jobs
+    from eventide.streaming import visitors
+
+    from .compare import duck_connection, duck_rows, same_rows, spark_rows
+
+    folder, root, schema = feed
+    users, carts = (tempfile.mkdtemp(prefix="eventide-visitors-") for _ in range(2))
+    now = {"trigger": {"availableNow": True}}
+    _run_in_two_parts(spark, root, schema, lambda s, _: visitors.start_distinct_counts(s, users, "user_id", "ts", 300_000, 60_000, **now))
+    _run_in_two_parts(
+        spark, root, schema, lambda s, _: visitors.start_unfinished(user_jobs.cart_moments(s), carts, "user_id", "ts", F.col("done"), 1_800_000, **now)
+    )
+    tables = duck_connection(folder)
+    assert same_rows(spark_rows(visitors.read_distinct_counts(spark, users, 300_000, "n_users")), duck_rows(tables, user_jobs.ACTIVE_USERS_NOW_SQL))
+    found = visitors.read_unfinished(spark, carts, "user_id", 1_800_000, "cart_ts", ended=True)
+    assert same_rows(spark_rows(found), duck_rows(tables, user_jobs.ABANDONED_CARTS_SQL))
+
+
+def test_late_checkout_withdraws_a_reported_cart(spark):
+    from eventide.streaming import visitors
+
+    schema = "user long, at long, done boolean"
+    feed, out = (tempfile.mkdtemp(prefix="eventide-carts-") for _ in range(2))
+
+    def after(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+        stream = spark.readStream.schema(schema).parquet(feed)
+        visitors.start_unfinished(stream, out, "user", "at", F.col("done"), 100, trigger={"availableNow": True}).awaitTermination()
+        read = lambda **how: sorted(map(tuple, visitors.read_unfinished(spark, out, "user", 100, "cart", **how).collect()))
+        return read(), read(ended=True)
+
+    first = [(1, 50, False), (2, 90, False), (2, 190, False), (3, 0, False), (3, 0, True), (None, 5, False), (4, None, False)]
+    assert after(first) == ([(1, 50)], [(1, 50), (2, 190)])
+    assert after([(5, 400, True)]) == ([(1, 50), (2, 190)], [(1, 50), (2, 190)])
+    assert after([(1, 150, True), (2, 190, False)]) == ([(2, 190)], [(2, 190)])
+
+
 # ---------------------------------------------------------------- joins of two streams
 
 
