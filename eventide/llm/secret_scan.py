@@ -17,6 +17,8 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.joins import BROADCAST_LIMIT_BYTES, measured_bytes
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -163,7 +165,7 @@ def _restored(name: str) -> Column:
     return F.col(name) if name in ("doc_id", "text") else F.col("row")[name].alias(name)
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The rows of ``docs`` with a column ``secrets``: spans ``start, rank, end, kind``.
 
     Places are code points from 0, end exclusive; spans are ordered by start,
@@ -171,9 +173,14 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Columns beside ``doc_id`` and ``text`` pass through; one named ``secrets``
     is replaced.  Rows of the same (or null) id share their index entries, which only
     adds candidates.
+
+    The candidates are found first.  Up to ``limit_bytes`` of them travel to the
+    texts; beyond that, texts and candidates are exchanged by id.
     """
-    met = candidates(trigram_index(docs, rules), rules).withColumnRenamed("doc_id", "candidate_id")
-    joined = _set_apart(docs).join(met.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
+    met = candidates(trigram_index(docs, rules), rules).withColumnRenamed("doc_id", "candidate_id").checkpoint()
+    size = measured_bytes(met.withColumn("kinds", F.array_join("kinds", ",")))
+    met = F.broadcast(met) if size <= limit_bytes else met.hint("shuffle_hash")
+    joined = _set_apart(docs).join(met, F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
     none = F.array().cast(_SPAN)
     parts = []
     for rank, rule in enumerate(rules):
