@@ -6,7 +6,9 @@ starts there is a step below ``PERIOD`` after which both stand on a cover
 position.  So two equal windows share an anchor, the gram of ``ANCHOR`` words
 at that step, and only anchors are compared over the whole corpus.  Windows
 around anchors that occur again are then hashed whole, and each goes to the
-first document that has it.
+first document that has it.  Windows are equal if a 64-bit hash agrees and a
+second one names the same bucket; buckets grow with the text, so chance matches
+don't become more likely in a large corpus.
 """
 
 from __future__ import annotations
@@ -43,9 +45,12 @@ def _first_of_each(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.
     return ids[new_pair], hashes[new_pair], new_hash[new_pair]
 
 
-def _pack(ids: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket of hashes; within a row ids rise, so they compress well."""
-    bucket = (hashes >> np.uint64(32)).astype(np.int64) % buckets
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.int64) % buckets
+
+
+def _pack(ids: np.ndarray, hashes: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket; within a row ids rise, so they compress well."""
     order = np.lexsort((ids, bucket))
     ids, hashes, bucket = ids[order], hashes[order], bucket[order]
     names, first = np.unique(bucket, return_index=True)
@@ -108,11 +113,11 @@ def _ship_anchors(buckets: int):
                 ids, hashes, new = _first_of_each(ids, hashes)
                 again = ~new
                 again[:-1] |= ~new[1:]
-                settled = _pack(ids[again], hashes[again], 1)
+                settled = _pack(ids[again], hashes[again], np.zeros(again.sum(), dtype=np.int64))
                 chunk = int(mix(ids[:1].astype(np.uint64))[0] >> np.uint64(33)) if len(ids) else 0
                 names = pa.array([-1 - chunk] * settled.num_rows, pa.int32())
                 yield pa.record_batch([names, settled["ids"], settled["hashes"]], settled.schema)
-                yield _pack(ids[new], hashes[new], buckets)
+                yield _pack(ids[new], hashes[new], _bucket(hashes[new], buckets))
 
     return run
 
@@ -125,10 +130,15 @@ def _ship_windows(buckets: int):
             for start, texts in chunks(batch["text"]):
                 words = find_words(texts, NOT_SPACE, lower=False)
                 text = words.text_of()
-                at, hashes = _windows(words, text, hash_words(words), _lists(batch["again"], start, len(texts)))
+                word_hashes = hash_words(words)
+                at, hashes = _windows(words, text, word_hashes, _lists(batch["again"], start, len(texts)))
                 ids = batch["id"].slice(start, len(texts)).to_numpy()[text[at]]
-                ids, hashes, new = _first_of_each(ids, hashes)
-                yield _pack(ids[new], hashes[new], buckets)
+                second = hash_runs(mix(~word_hashes), WINDOW)[at]
+                order = np.lexsort((ids, second, hashes))
+                ids, hashes, second = ids[order], hashes[order], second[order]
+                new = np.ones(len(order), dtype=bool)
+                new[1:] = (hashes[1:] != hashes[:-1]) | (second[1:] != second[:-1])
+                yield _pack(ids[new], hashes[new], _bucket(second[new], buckets))
 
     return run
 
