@@ -37,7 +37,8 @@ RARER = 0.5
 RARE_TEXTS = 0.01
 #: Short texts vary more: this over the root of a text's bytes is allowed too.
 SHORT = 3.0
-#: Held-out texts without which a language rejects nothing.
+#: A language with fewer held-out texts takes the limit of all languages, or that
+#: of its own rarest text if it is lower.  With fewer in all, nothing is rejected.
 LEAST_HELD = 10
 
 #: Parts that the tasks' choices of a language are first compared in.
@@ -143,7 +144,8 @@ def fit(sample: pd.DataFrame, seed: int = 7) -> Model | None:
     usual = np.log(0.9 * (runs / np.maximum(runs.sum(axis=1, keepdims=True), 1)).mean(axis=0) + 0.1 / (1 << TABLE_BITS))
     means = np.array([usual[ids] @ shares for ids, shares, _ in held])
     own = [means[right == t] for t in range(len(languages))]
-    reject_below = np.array([np.quantile(x, RARE_TEXTS) - RARER if len(x) >= LEAST_HELD else -np.inf for x in own])
+    pooled = np.quantile(means, RARE_TEXTS) if len(means) >= LEAST_HELD else -np.inf
+    reject_below = np.array([np.quantile(x, RARE_TEXTS) if len(x) >= LEAST_HELD else min(pooled, *x, np.inf) for x in own]) - RARER
     return Model(languages, (sharpness * weights).astype(np.float32), sharpness * bias, usual.astype(np.float32), reject_below)
 
 
