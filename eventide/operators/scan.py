@@ -64,12 +64,15 @@ def rows_per_block(df: DataFrame, override: int | None = None) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_BLOCK
 
 
-def plan_blocks(df: DataFrame, block_expr: Column, per_block: int) -> BlockPlan:
+def plan_blocks(df: DataFrame, block_expr: Column, per_block: int, becomes: Column | None = None) -> BlockPlan:
     """Cuts that leave about ``per_block`` rows in each block.
 
     Cells are joined up to that size; one that holds more is cut evenly.
+    ``becomes`` plans for rows that ``df`` is yet to be exploded into: how many
+    each of its rows gives.
     """
-    row = df.agg(F.min(block_expr).alias("lo"), F.max(block_expr).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    size = F.coalesce(F.sum(F.lit(1) if becomes is None else becomes), F.lit(0))
+    row = df.agg(F.min(block_expr).alias("lo"), F.max(block_expr).alias("hi"), size.alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     n_blocks = min(MAX_BLOCKS, math.ceil(n / per_block))
     if lo is None or n_blocks <= 1:
@@ -77,8 +80,8 @@ def plan_blocks(df: DataFrame, block_expr: Column, per_block: int) -> BlockPlan:
     width = (int(hi) - int(lo)) // CELLS + 1
     cell = F.floor((_order_value(block_expr, float(lo)) - float(lo)) / width)
     room, held, cuts = math.ceil(n / n_blocks), 0.0, set()
-    for number, rows in sorted(df.groupBy(cell.alias("cell")).count().collect()):
-        start, pieces = float(lo) + number * width, math.ceil(rows / room)
+    for number, rows in sorted(df.groupBy(cell.alias("cell")).agg(size.alias("rows")).collect()):
+        start, pieces = float(lo) + number * width, max(1, math.ceil(rows / room))
         if held + rows > room:
             cuts.add(start)
             held = 0.0

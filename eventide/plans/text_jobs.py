@@ -12,7 +12,7 @@ from eventide.functions.numbers import long_text
 from eventide.functions.strings import control_trim, starts_with
 from eventide.operators import routing, text
 from eventide.operators.iterate import strip_prefix_words
-from eventide.operators.scan import running, running_last_n
+from eventide.operators.scan import plan_blocks, rows_per_block, running, running_last_n
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
 
@@ -132,16 +132,19 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Order is arrival time, then source, line number and token position; the
     running count is a skew-safe scan, so a very common word is split over
-    arrival-time blocks instead of landing in one task.
+    arrival-time blocks instead of landing in one task.  The blocks are planned
+    on the lines, which are split into tokens only for the count itself.
     """
     src = lines(spark, data_dir, ["source", "line_no", "arrival_ts", "value"])
     toks = text.tokens(src, keep=["source", "line_no", "arrival_ts"]).withColumnRenamed("token", "word")
+    arrival = F.unix_micros("arrival_ts")
     counted = running(
         toks,
         ["word"],
         ["arrival_ts", "source", "line_no", "pos"],
-        F.unix_micros("arrival_ts"),
+        arrival,
         {"running_n": ("count", F.lit(1))},
+        plan=plan_blocks(src, arrival, rows_per_block(src), text.most_tokens()),
     )
     return counted.select("source", "line_no", F.col("pos").cast("int").alias("pos"), "word", "running_n")
 

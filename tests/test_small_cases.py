@@ -3,6 +3,8 @@ repeated keys, empty strings and late arrivals."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,8 +231,6 @@ def test_general_loop_agrees_with_closed_form(spark):
 
 
 def test_keyed_fold_blocks_agree(spark, data_root):
-    import os
-
     from eventide.operators.udfs import keyed_fold
     from eventide.plans.udf_jobs import COUNT_AND_PREVIOUS
 
@@ -242,8 +242,6 @@ def test_keyed_fold_blocks_agree(spark, data_root):
 
 
 def test_ordered_concat_and_last_lines_blocks_agree(spark, data_root):
-    import os
-
     src = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet"))
     block = F.unix_micros("arrival_ts")
     order = ["arrival_ts", "line_no"]
@@ -279,8 +277,6 @@ def test_outputs_written_from_one_cached_batch(spark, tmp_path):
 
 
 def test_unfinished_rows_come_apart_and_strict_parsing_stops_on_dirty_records(spark, data_root):
-    import os
-
     from eventide.operators.iterate import unfinished
 
     rows = [("hello hello hello x",), ("warn y",), ("z",)]
@@ -302,6 +298,27 @@ def test_blocks_follow_bursts_of_arrivals(spark):
     assert sum(sizes) == 1001 and 10 <= len(sizes) <= 25 and max(sizes) <= 250
 
 
+def test_blocks_planned_before_lines_are_split(spark, data_root):
+    from eventide.operators import text
+    from eventide.plans import text_jobs
+
+    lines = spark.createDataFrame([(i, v) for i, v in enumerate(["a b c d e f", "", None, "  x ", "a", "a a a"] * 50)], "at long, value string")
+    plan = scan.plan_blocks(lines, F.col("at"), 60, text.most_tokens())
+    tokens = text.tokens(lines, keep=["at"])
+    sizes = [r["count"] for r in scan.with_block(tokens, F.col("at"), plan).groupBy("_blk").count().collect()]
+    assert sum(sizes) == 50 * (6 + 1 + 3 + 1 + 3) and len(sizes) >= 10 and max(sizes) <= 90
+    assert scan.plan_blocks(lines.where("value is null"), F.col("at"), 5, text.most_tokens()).single
+
+    folder, runs = os.path.join(data_root, "sf0.001"), []
+    for per_block in ("500", "1000000"):
+        spark.conf.set(scan.ROWS_PER_BLOCK_CONF, per_block)
+        try:
+            runs.append(sorted(map(tuple, text_jobs.running_word_count(spark, folder).collect())))
+        finally:
+            spark.conf.unset(scan.ROWS_PER_BLOCK_CONF)
+    assert runs[0] == runs[1] != []
+
+
 @pytest.mark.parametrize("per_block", ["3", "1000"])
 def test_delays_for_losses(spark, per_block):
     rows = [(1, 1), (2, 31), (3, 5), (4, 12), (5, 33), (6, 29), (7, 40), (8, 39), (9, 41), (10, 42)]
