@@ -4,7 +4,10 @@ times, NaN, null keys and very long runs.  All rows are made up for the test."""
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions import numbers, strings
@@ -69,6 +72,20 @@ def test_caller_mean_keeps_nan(spark):
     assert found["b"] == 4.0 and math.isnan(found["a"])
 
 
+@pytest.mark.parametrize("dtype", ["object", "Float64"])
+def test_caller_result_of_none_is_null(spark, dtype):
+    """A mean that has no value below two rows, by Python values and by pandas' nullable floats."""
+
+    def result(acc):
+        means = [s / n if n > 1 else None for s, n in zip(acc["sum"], acc["count"])]
+        return pd.Series(means, index=acc.index, dtype=dtype)
+
+    df = spark.createDataFrame([("a", math.nan), ("a", 1.0), ("b", 3.0), ("b", 5.0), ("c", 7.0)], "k string, v double").repartition(3)
+    found = {r.k: r.m for r in udfs.aggregate(df, ["k"], "v", replace(MEAN, result=result), "m").collect()}
+    assert found["b"] == 4.0 and found["c"] is None
+    assert dtype == "Float64" or math.isnan(found["a"])
+
+
 def test_groups_that_span_batches_arrive_whole(spark):
     sizes = [1, 25, 3, 10, 10, 1, 40]
     rows = [(k, i) for k, n in enumerate(sizes) for i in range(n)]
