@@ -10,16 +10,20 @@ append time, and a later batch counts after an earlier one.  Each batch writes
 * ``late``: the records dropped as too late;
 * ``rejected``: the records that don't parse;
 * ``open``: counts of the windows that may still change, and ``offsets``: the
-  last offset of each partition, by which records read again are known.
-
-Only the last ``open`` and ``offsets`` are read again, so state doesn't grow
-with the stream.  The checkpoint lies under the same root: both belong
+  unbroken stretches of offsets read from each partition, by which records read
+  again are known.
+
+Only the last ``open`` and ``offsets`` are read again.  Stored files may bring a
+partition's records in any order; each gap between them is a row of ``offsets``
+until it closes.  A live topic brings them in order but may leave gaps for good;
+with ``in_order`` each partition is one stretch, so state doesn't grow with the
+stream.  The checkpoint lies under the same root: both belong
 together, and a stream started on that root goes on where the last one stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,15 +35,41 @@ from eventide.streaming import batches
 _PARTITION = ["topic", "kafka_partition"]
 _WINDOW = ["user_id", "window_start", "window_end"]
 _REPORT = [*_WINDOW, "kind", "n_events"]
+#: Offsets of a partition whose stretches are found in one task.
+_SPAN = 1_000_000
 
 
-def _unseen(batch: DataFrame, offsets: DataFrame | None) -> DataFrame:
-    """The batch's distinct records past the last offset of their partition."""
+def _unseen(batch: DataFrame, stretches: DataFrame | None) -> DataFrame:
+    """The batch's distinct records whose offsets weren't read before."""
     unique = distinct_records(batch)
-    if offsets is None:
+    if stretches is None:
         return unique
-    known = unique.join(offsets, _PARTITION, "left")
-    return known.filter(F.col("last_offset").isNull() | (F.col("kafka_offset") > F.col("last_offset"))).drop("last_offset")
+    same = [F.col(f"r.{c}") == F.col(f"s.{c}") for c in _PARTITION]
+    read = F.col("r.kafka_offset").between(F.col("s.first_offset"), F.col("s.last_offset"))
+    return unique.alias("r").join(stretches.alias("s"), [*same, read], "left_anti")
+
+
+def _joined(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    """Stretches of offsets that touch each other become one."""
+    order = Window.partitionBy(*keys).orderBy("first_offset")
+    gap = F.col("first_offset") > F.lag("last_offset").over(order) + 1
+    numbered = stretches.withColumn("gap", gap).withColumn("gaps", F.count_if("gap").over(order))
+    return _outer(numbered, [*keys, "gaps"])
+
+
+def _outer(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    """The first and last offset of each group."""
+    ends = stretches.groupBy(*keys).agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
+    return ends.select(*_PARTITION, "first_offset", "last_offset")
+
+
+def _stretches(records: DataFrame, before: DataFrame | None, in_order: bool) -> DataFrame:
+    """The stretches read up to now, from those read before and new records."""
+    single = records.select(*_PARTITION, F.col("kafka_offset").alias("first_offset"), F.col("kafka_offset").alias("last_offset"))
+    if not in_order:
+        single = _joined(single.withColumn("span", F.floor(F.col("first_offset") / _SPAN)), [*_PARTITION, "span"])
+    both = single if before is None else single.unionByName(before)
+    return _outer(both, _PARTITION) if in_order else _joined(both, _PARTITION)
 
 
 def start(
@@ -50,9 +80,11 @@ def start(
     delay_ms: int = 30_000,
     lateness_ms: int = 2_000,
     trigger: dict | None = None,
+    in_order: bool = False,
 ) -> StreamingQuery:
     """Start reporting on a stream of topic records; ``marker`` picks, among the
-    parsed fields, the records that cause an early report."""
+    parsed fields, the records that cause an early report.  ``in_order`` states
+    that each partition's records arrive by rising offset, as from a live topic."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -95,9 +127,7 @@ def start(
             batches.write(still_open, root, "open", batch_id)
             batches.write(lateness.late_rows(classified).drop("place", "lateness_class"), root, "late", batch_id)
             batches.write(bad, root, "rejected", batch_id)
-            offsets = unseen.select(*_PARTITION, F.col("kafka_offset").alias("last_offset"))
-            offsets = offsets if seen is None else offsets.unionByName(seen)
-            batches.write(offsets.groupBy(*_PARTITION).agg(F.max("last_offset").alias("last_offset")), root, "offsets", batch_id)
+            batches.write(_stretches(unseen, seen, in_order), root, "offsets", batch_id)
             batches.write_clock(spark, root, batch_id, newest)
         finally:
             classified.unpersist()

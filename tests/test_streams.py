@@ -322,6 +322,30 @@ def test_window_reports_from_records_in_pieces(spark, data_root):
     assert corrected + sum(row[4] * n for row, n in got.items() if row[3] == "on_time") == counted
 
 
+def test_window_reports_take_offsets_in_any_order(spark, data_root):
+    """Stored files whose offsets fall, leave gaps and repeat: each record counts once."""
+    from eventide.operators import records as parsing
+    from eventide.sources import kafka
+    from eventide.streaming import batches, reports
+
+    src = kafka.distinct_records(spark.read.parquet(os.path.join(data_root, "sf0.001", "event_lines.parquet"))).where("kafka_offset % 100 <> 7")
+    staged, root = tempfile.mkdtemp(prefix="eventide-records-"), tempfile.mkdtemp(prefix="eventide-reports-")
+    for part, chosen in enumerate(["kafka_offset % 3 = 2", "kafka_offset % 3 = 0", "kafka_offset % 3 > 0"]):
+        src.where(chosen).coalesce(1).write.parquet(f"{staged}/part-{part}")
+        stream = _stream(spark, staged, src.schema)
+        reports.start(stream, root, F.col("page") == "fire", trigger={"availableNow": True}).awaitTermination()
+    good, bad = parsing.split_parsed(src)
+    assert batches.read_done(spark, root, "rejected").count() == bad.count()
+    kinds = {r.kind: r for r in reports.read_reports(spark, root).groupBy("kind").agg(F.count("*").alias("rows"), F.sum("n_events").alias("events")).collect()}
+    corrected = kinds["late"].rows if "late" in kinds else 0
+    assert corrected + kinds["on_time"].events + batches.read_done(spark, root, "late").count() == good.count()
+
+    names = {(r.topic, r.kafka_partition, r.kafka_offset) for r in src.collect()}
+    firsts = {(t, p, o) for t, p, o in names if (t, p, o - 1) not in names}
+    kept = batches.read(spark, root, "offsets", batches.last_done(spark, root)).collect()
+    assert {(r.topic, r.kafka_partition, r.first_offset) for r in kept} == firsts and len(kept) == len(firsts)
+
+
 def test_record_ingest_resumes_without_loss_or_duplicates(spark, data_root):
     from eventide.plans import record_jobs
     from eventide.streaming import jobs
