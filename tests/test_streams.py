@@ -294,7 +294,8 @@ def test_as_of_enrichment_from_two_streams(spark, feed, ahead):
     assert same_rows(got, want), diff(got, want)
 
 
-def test_window_reports_from_records_in_pieces(spark, data_root):
+@pytest.mark.parametrize("in_order", [False, True])
+def test_window_reports_from_records_in_pieces(spark, data_root, in_order):
     """Cut in order of append time, with all records sent again later, nothing is lost or repeated."""
     from eventide.operators import records as parsing
     from eventide.plans import record_jobs
@@ -311,12 +312,15 @@ def test_window_reports_from_records_in_pieces(spark, data_root):
         piece = src.filter(F.floor((F.unix_micros("kafka_ts") - F.unix_micros(F.lit(lo))) * 3 / (F.unix_micros(F.lit(hi)) - F.unix_micros(F.lit(lo)) + 1)) == part)
         (src if part == 3 else piece).coalesce(1).write.parquet(os.path.join(staged, f"part-{part}"))
         stream = _stream(spark, staged, src.schema)
-        reports.start(stream, root, F.col("page") == "fire", trigger={"availableNow": True}).awaitTermination()
+        reports.start(stream, root, F.col("page") == "fire", trigger={"availableNow": True}, in_order=in_order).awaitTermination()
     got = spark_rows(reports.read_reports(spark, root))
     want = spark_rows(record_jobs.raw_record_window_reports(spark, folder))
     assert same_rows(got, want), diff(got, want)
     good, bad = parsing.split_parsed(src)
     assert batches.read_done(spark, root, "rejected").count() == bad.count()
+    if in_order:
+        partitions = src.select("topic", "kafka_partition").distinct().count()
+        assert batches.read(spark, root, "offsets", batches.last_done(spark, root)).count() == partitions
     corrected = sum(n for row, n in got.items() if row[3] == "late")
     counted = good.count() - batches.read_done(spark, root, "late").count()
     assert corrected + sum(row[4] * n for row, n in got.items() if row[3] == "on_time") == counted
