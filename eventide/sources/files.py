@@ -48,13 +48,15 @@ def table_stream(
 ) -> DataFrame:
     """Replay the named Parquet table(s) of a folder as a stream.
 
-    ``name`` may be a glob (``page_events*.parquet`` style without the
-    suffix); the schema is taken from the stored files, not inferred from
-    values.
+    A table is one file or a folder of files, as ``read_table`` takes it.
+    ``name`` may be a glob (``page_events*`` for several tables); the schema is
+    taken from the stored files, not inferred from values.
     """
-    pattern = f"{name}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    root = folder.rstrip("/")
+    # A stream takes a plain path for a folder; a pattern may match a file too.
+    path = f"{root}/{{{name}}}.parquet"
+    schema = spark.read.option("basePath", root).parquet(path).schema
+    reader = spark.readStream.schema(schema).option("basePath", root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
