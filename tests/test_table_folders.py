@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from eventide.plans import user_jobs
+from eventide.plans import event_jobs, user_jobs
 from tests.compare import spark_rows
 
 START = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
@@ -17,6 +17,7 @@ START_MS = int(START.timestamp() * 1000)
 JOBS = {
     "abandoned_carts": user_jobs.abandoned_carts,
     "active_users_now": user_jobs.active_users_now,
+    "event_enrichment_stream": event_jobs.event_enrichment_stream,
 }
 
 
