@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from eventide.plans import event_jobs, sink_jobs, user_jobs
+from eventide.plans import event_jobs, record_jobs, sink_jobs, user_jobs
 from tests.compare import spark_rows
 
 START = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
@@ -19,6 +19,7 @@ JOBS = {
     "active_users_now": user_jobs.active_users_now,
     "event_enrichment_stream": event_jobs.event_enrichment_stream,
     "event_exactly_once_insert": sink_jobs.event_exactly_once_insert,
+    "raw_record_window_reports": record_jobs.raw_record_window_reports,
 }
 
 
