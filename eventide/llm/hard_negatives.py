@@ -212,7 +212,8 @@ def mine(
             .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
             .select(F.struct("width", "block").alias("block"), "anchors")
         )
-        return grouped.join(index, "block").mapInArrow(_searching(how, names), ", ".join(f"{name} bigint" for name in names))
+        # Anchors times blocks are too many to broadcast, though Spark takes them for few.
+        return grouped.join(index.hint("merge"), "block").mapInArrow(_searching(how, names), ", ".join(f"{name} bigint" for name in names))
 
     def first(found: DataFrame, keys: list[str], id_column: str, score: str, n: int) -> DataFrame:
         order = Window.partitionBy(*keys).orderBy(F.desc(score), id_column)

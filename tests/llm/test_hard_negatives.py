@@ -72,3 +72,11 @@ def test_clustered_rows_are_not_all_visited():
     index.visit = lambda anchor: (seen.append(cell) or (bound, cell) for bound, cell in visit(anchor))
     hard_negatives._nearest(index, {"vec_id": 0, "label": 0}, vectors[0], 5)
     assert sum(cell.stop - cell.start for cell in seen) < 400
+
+
+def test_anchors_and_blocks_meet_without_a_broadcast(spark, capsys):
+    rows = [(i, [float(i % 7), float(i % 5)], i % 3) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    hard_negatives.mine(vectors, F.col("vec_id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
