@@ -334,3 +334,12 @@ def test_delays_for_losses(spark, per_block):
     shortest = lambda limit: next(d for d in range(100) if lost(d) * 1000 <= limit * len(rows))
     assert list(map(tuple, found)) == [(x, shortest(x), lost(shortest(x)), 10) for x in (1000, 400, 300, 100, 0)]
     assert list(map(tuple, none)) == [(10, 0, 0, 0), (0, 0, 0, 0)]
+
+
+def test_only_hot_keys_are_cut_into_blocks(spark):
+    """1000 keys with ten rows each, and one with half of all rows."""
+    df = spark.range(20_000).selectExpr("id as seq", "if(id % 2 = 0, -1, id % 2000) as k")
+    plan = scan.plan_blocks(df, F.col("seq"), 1000, keys=["k"])
+    blocks = scan.with_key_block(df, ["k"], F.col("seq"), plan).groupBy("k").agg(F.count_distinct("_blk").alias("n"))
+    assert blocks.filter("k = -1").first()["n"] == 20
+    assert blocks.filter("n > 1").count() <= 20
