@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.paths import steps_from
-from eventide.operators.scan import running
+from eventide.operators.scan import plan_blocks, rows_per_block, running
 from eventide.session import scratch_path
 from eventide.sources.files import table_stream
 from eventide.sources.tables import read_table
@@ -32,9 +32,11 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_
     src = read_table(spark, data_dir, "page_events", ["event_id", "ts", "user_id", "page", "seq"])
     timed = src.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     once = timed.groupBy("event_id").agg(F.min_by(F.struct("user_id", "ts", "page", "seq"), "seq").alias("e")).select("e.*")
-    follow = running(once, ["user_id"], ["ts", "seq"], F.col("ts"), {"before": ("prev", "ts")})
+    # Copies of an event are few, so blocks fit the rows before these are removed.
+    plan = plan_blocks(timed, F.col("ts"), rows_per_block(timed), keys=["user_id"])
+    follow = running(once, ["user_id"], ["ts", "seq"], F.col("ts"), {"before": ("prev", "ts")}, plan=plan)
     new = (F.col("before").isNull() | (F.col("ts") - F.col("before") > gap_ms)).cast("long")
-    numbered = running(follow.withColumn("new", new), ["user_id"], ["ts", "seq"], F.col("ts"), {"visit": ("sum", "new")})
+    numbered = running(follow.withColumn("new", new), ["user_id"], ["ts", "seq"], F.col("ts"), {"visit": ("sum", "new")}, plan=plan)
     order = F.struct("ts", "seq")
     return (
         numbered.groupBy("user_id", "visit")

@@ -12,6 +12,7 @@ from eventide.functions.numbers import parse_double, parse_long
 from eventide.functions.strings import control_trim, split_dropping_trailing
 from eventide.operators import joins, keyed, lateness, records, routing, scan, windows
 from eventide.operators.iterate import iterate, strip_prefix_words
+from eventide.plans import user_jobs
 
 
 def test_split_drops_trailing_empty_fields(spark):
@@ -343,3 +344,21 @@ def test_only_hot_keys_are_cut_into_blocks(spark):
     blocks = scan.with_key_block(df, ["k"], F.col("seq"), plan).groupBy("k").agg(F.count_distinct("_blk").alias("n"))
     assert blocks.filter("k = -1").first()["n"] == 20
     assert blocks.filter("n > 1").count() <= 20
+
+
+def test_sessions_exchange_events_once_for_each_step(spark, tmp_path, capsys):
+    """Rows with the time in minutes; the first user has most of them."""
+    events = spark.range(3000).selectExpr(
+        "id as event_id", "id * 60000 as ts", "if(id % 3 = 0, id % 50, 100) as user_id", "concat('page ', id % 9) as page", "id as seq"
+    )
+    events.write.parquet(str(tmp_path / "page_events.parquet"))
+    whole = sorted(map(tuple, user_jobs.user_sessions(spark, str(tmp_path)).collect()))
+    spark.conf.set(scan.ROWS_PER_BLOCK_CONF, "300")
+    try:
+        cut = user_jobs.user_sessions(spark, str(tmp_path))
+        capsys.readouterr()
+        cut.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(map(tuple, cut.collect())) == whole
+    finally:
+        spark.conf.unset(scan.ROWS_PER_BLOCK_CONF)
