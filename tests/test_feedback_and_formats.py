@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators import keyed, paths, udfs
 from eventide.plans import user_jobs
@@ -66,6 +67,18 @@ def test_whole_history_is_the_same_in_any_pieces(spark, monkeypatch, piece, per_
     assert {r.i: (r.k, r.v, r.so_far) for r in found.collect()} == want
 
 
+def test_lists_of_a_whole_history_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "PIECE_VALUES", 2)
+    monkeypatch.setattr(keyed, "KEY_PIECES", 4)
+    for n in (50, 200):
+        rows = spark.range(n).selectExpr("id AS i", "'hot' AS k", "concat('v', id) AS v")
+        sizes = rows.groupBy("k").agg(F.count("v").alias("_n"))
+        lists = keyed._piece_lists(keyed._in_pieces(rows, sizes, "k", "i", "v", None), "k", "v").collect()
+        assert len(lists) == 4 and sum(len(r["_all"]) for r in lists) <= 4 * n
+        found = keyed.history(rows, "k", "i", "v", None, "so_far").collect()
+        assert {r.i: r.so_far for r in found} == {i: [f"v{j}" for j in range(i + 1)] for i in range(n)}
+
+
 def encode(row):
     if row[1] == "fails":
         raise ValueError("made up to fail")
