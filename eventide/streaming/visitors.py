@@ -1,9 +1,9 @@
 """Who is on the site now, and who left something unfinished, from a stream of events.
 
 Both follow event time and take late rows however late, so their state keeps
-one small entry for each user and window, or user and moment.  It lies in the
-query's state store, and what a batch finds in folders of its own (see
-``streaming.batches``): after a stop nothing is lost or counted twice.
+one entry for each user and stretch of time.  It lies in the query's state
+store, and what a batch finds in folders of its own (see ``streaming.batches``):
+after a stop nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.time import tumbling_start
 from eventide.streaming import batches
 
+#: Windows are counted in stretches of so many times their size.
+STRETCH_SIZES = 12
+
 
 def _start(df: DataFrame, mode: str, process, root: str, trigger: dict | None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
@@ -26,25 +29,30 @@ def start_distinct_counts(
 ) -> StreamingQuery:
     """Start counting the distinct values of ``key`` in each sliding window.
 
-    ``size_ms`` is a multiple of ``slide_ms``.  A value counts in the batch that
-    first brings it to a window, so each batch writes only how much windows grew.
+    ``size_ms`` is a multiple of ``slide_ms``.  A value has one entry for each
+    stretch of windows, with the slides that saw it, instead of one for each
+    window.  A stretch that sees it again is reported again.
     """
-    known = rows.filter(F.col(key).isNotNull() & F.col(ts_col).isNotNull())
-    # Repeats within a slide go before a row is copied to its windows.
-    panes = known.select(key, tumbling_start(ts_col, slide_ms).alias("_pane")).dropDuplicates([key, "_pane"])
-    starts = F.array(*(F.col("_pane") - F.lit(back) for back in range(0, size_ms, slide_ms)))
-    new = panes.select(key, F.explode(starts).alias("window_start")).dropDuplicates([key, "window_start"])
+    span_ms, reach_ms = STRETCH_SIZES * size_ms, size_ms - slide_ms
+    known = rows.filter(F.col(key).isNotNull() & F.col(ts_col).isNotNull()).select(key, tumbling_start(ts_col, slide_ms).alias("pane"))
+    # The last windows of a stretch reach into the next one.
+    stretches = F.array_distinct(F.array(*(tumbling_start(F.col("pane") - F.lit(back), span_ms) for back in (0, reach_ms))))
+    seen = known.select(key, "pane", F.explode(stretches).alias("stretch")).groupBy(key, "stretch").agg(F.collect_set("pane").alias("panes"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batches.write(batch.groupBy("window_start").agg(F.count("*").alias("n_new")), root, "growth", batch_id)
+        starts = F.flatten(F.transform("panes", lambda pane: F.sequence(pane - F.lit(reach_ms), pane, F.lit(slide_ms))))
+        own = F.filter(F.array_distinct(starts), lambda start: (start - F.col("stretch")).between(0, span_ms - 1))
+        found = batch.select(F.col(key).alias("value"), "stretch", own.alias("starts"), F.lit(batch_id).alias("version"))
+        batches.write(found, root, "seen", batch_id)
         batches.write_clock(batch.sparkSession, root, batch_id, None)
 
-    return _start(new, "append", process, root, trigger)
+    return _start(seen, "update", process, root, trigger)
 
 
 def read_distinct_counts(spark: SparkSession, root: str, size_ms: int, out_col: str) -> DataFrame:
     """``window_start, window_end`` and the count of every window, as of the last batch."""
-    counts = batches.read_done(spark, root, "growth").groupBy("window_start").agg(F.sum("n_new").alias(out_col))
+    last = batches.read_done(spark, root, "seen").groupBy("value", "stretch").agg(F.max_by("starts", "version").alias("starts"))
+    counts = last.select(F.explode("starts").alias("window_start")).groupBy("window_start").agg(F.count("*").alias(out_col))
     return counts.select("window_start", (F.col("window_start") + size_ms).alias("window_end"), out_col)
 
 

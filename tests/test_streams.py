@@ -447,6 +447,23 @@ def test_active_users_and_abandoned_carts_resume_and_equal_the_tables(spark, fee
     assert same_rows(spark_rows(found), duck_rows(tables, user_jobs.ABANDONED_CARTS_SQL))
 
 
+def test_distinct_counts_hold_a_stretch_of_a_user_in_one_entry(spark):
+    from eventide.streaming import visitors
+
+    feed, out = (tempfile.mkdtemp(prefix="eventide-visits-") for _ in range(2))
+    minute, held = 60_000, []
+    for first, last in ((0, 90), (30, 121)):
+        spark.range(first, last).selectExpr("id % 2 as user_id", f"id * {minute} as ts").coalesce(1).write.mode("append").parquet(feed)
+        stream = spark.readStream.schema("user_id long, ts long").parquet(feed)
+        query = visitors.start_distinct_counts(stream, out, "user_id", "ts", 5 * minute, minute, trigger={"availableNow": True})
+        query.awaitTermination()
+        held.append(sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]))
+    # Two users in the hours from -1 to 2; only the first and last minute have one of them.
+    assert held[0] <= 6 and held[1] <= 8
+    found = {r["window_start"] // minute: r["n_users"] for r in visitors.read_distinct_counts(spark, out, 5 * minute, "n_users").collect()}
+    assert found == {start: 1 if start in (-4, 120) else 2 for start in range(-4, 121)}
+
+
 def test_late_checkout_withdraws_a_reported_cart(spark):
     from eventide.streaming import visitors
 
