@@ -91,12 +91,16 @@ def start(
         seen = batches.read(spark, root, "offsets", batch_id - 1) if batch_id else None
         unseen = _unseen(batch, seen).persist()
         good, bad = records.split_parsed(unseen)
+        good = good.persist()
         order = [F.col(c) for c in ("kafka_ts", *_PARTITION, "kafka_offset")]
-        placed = running(good, [], order, F.unix_micros("kafka_ts"), {"place": ("count", F.lit(1))})
+        # One pass numbers the records and finds the newest time up to each.
+        placed = running(good, [], order, F.unix_micros("kafka_ts"), {"place": ("count", F.lit(1)), "newest": ("max", "ts")})
         prior = batches.clock_before(spark, root, batch_id)
         classified = lateness.classify_rows(
-            placed, size, delay_ms=delay_ms, lateness_ms=lateness_ms, order_col="place", prior_max=prior
-        ).persist()
+            placed, size, delay_ms=delay_ms, lateness_ms=lateness_ms, order_col="place", prior_max=prior, newest_col="newest"
+        )
+        # Numbering leaves few large parts; all that follows goes by user and window.
+        classified = classified.repartition("user_id", "window_start").persist()
         try:
             newest = batches.latest(prior, classified.agg(F.max("ts")).first()[0])
             watermark = F.lit(None if newest is None else newest - delay_ms - 1).cast("bigint")
@@ -131,6 +135,7 @@ def start(
             batches.write_clock(spark, root, batch_id, newest)
         finally:
             classified.unpersist()
+            good.unpersist()
             unseen.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")

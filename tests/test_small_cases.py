@@ -362,3 +362,17 @@ def test_sessions_exchange_events_once_for_each_step(spark, tmp_path, capsys):
         assert sorted(map(tuple, cut.collect())) == whole
     finally:
         spark.conf.unset(scan.ROWS_PER_BLOCK_CONF)
+
+
+@pytest.mark.parametrize("delay_ms", [0, 3_000])
+@pytest.mark.parametrize("prior_max", [None, 12_000])
+def test_newest_times_at_hand_give_the_same_lateness(spark, delay_ms, prior_max):
+    times = [5_000, 14_000, 9_000, 14_000, 31_000, 12_500, 28_000, 30_500, 45_000, 9_999]
+    newest = [max(times[: i + 1]) for i in range(len(times))]
+    rows = spark.createDataFrame(list(zip(range(len(times)), times, newest)), "seq bigint, ts bigint, newest bigint")
+    how = {"size": "10 seconds", "delay_ms": delay_ms, "lateness_ms": 2_000, "prior_max": prior_max}
+    found, known = (
+        {r["seq"]: r["lateness_class"] for r in lateness.classify_rows(df, **how, newest_col=column).collect()}
+        for df, column in ((rows.drop("newest"), None), (rows, "newest"))
+    )
+    assert len(set(found.values())) > 1 and found == known
