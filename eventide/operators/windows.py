window_top_groups: shuffle events by user and window before grouping by page

Symptom: tasks that read the events spilled to disk, 923 MB over 20,000,000 events (335 MB of Parquet).
Evidence: each event is copied into three windows and nearly every page of a user's window has one event, so combining before the shuffle kept 51 of 60 million groups in memory and saved nothing.
Fix: rows are shuffled once by user and window, then grouped and ranked there; the second shuffle is gone.
Effect: at 1 GB of input CPU 867 -> 619 s, shuffle 5.40 -> 1.64 GB, spill 1.08 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 671 -> 973 MB; at 6 GB of input CPU 3858 -> 2517 s, shuffle 32.61 -> 9.82 GB, spill 7.98 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 69 -> 20 s, peak JVM execution memory of a task 1611 -> 872 MB; with hot keys, at 1 GB of input CPU 763 -> 566 s, shuffle 4.66 -> 1.56 GB, spill 0.97 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 671 -> 973 MB.

@@ -77,14 +77,23 @@ def count_per_window(
     slide: str | int | None = None,
     time_col: Column | None = None,
     extra_aggs: Sequence[Column] = (),
+    shuffle_by: Sequence[str] = (),
 ) -> DataFrame:
     """Rows per key and window (``n_events``), plus any extra aggregates.
 
     Grouping on the window struct keeps a single partial/final aggregate,
     whose partial side combines rows before the shuffle.
+
+    Where most groups have a single row, combining first saves nothing, and each
+    task that reads rows holds a group for nearly all of them.  ``shuffle_by``
+    (some of the keys and ``window_start``; for ``ts_ms`` windows) shuffles the
+    rows before any are combined.  What follows by the same columns then needs
+    no other shuffle.
     """
     if time_col is None:
         windowed = assign_windows(df, ts_ms, size, slide)
+        if shuffle_by:
+            windowed = windowed.repartition(*shuffle_by)
         return windowed.groupBy(*keys, "window_start", "window_end").agg(F.count(F.lit(1)).alias("n_events"), *extra_aggs)
     grouped = df.withColumn("_t", time_col).filter(F.col("_t").isNotNull()).groupBy(*keys, window_of("_t", size, slide).alias("_window"))
     agg = grouped.agg(F.count(F.lit(1)).alias("n_events"), *extra_aggs)

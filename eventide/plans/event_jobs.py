@@ -174,7 +174,9 @@ def window_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("page").isNotNull() & F.col("duration").isNotNull()
     )
     per_page = windows.count_per_window(
-        src, ["user_id", "page"], "ts", SLIDE_SIZE, SLIDE_EVERY, extra_aggs=[F.sum("duration").alias("sum_duration"), windows.exact_sum("duration").alias("exact")]
+        src, ["user_id", "page"], "ts", SLIDE_SIZE, SLIDE_EVERY,
+        extra_aggs=[F.sum("duration").alias("sum_duration"), windows.exact_sum("duration").alias("exact")],
+        shuffle_by=["user_id", "window_start"],
     ).withColumn("avg_duration", F.col("sum_duration") / F.col("n_events"))
     order = [*windows.by_mean("exact", "n_events", "avg_duration"), F.col("page").asc()]
     ranked = windows.top_k(per_page, ["user_id", "window_start"], order, 2)

@@ -133,3 +133,22 @@ def test_pages_are_ranked_by_exact_means(spark, tmp_path):
     for job in (event_jobs.window_top_groups, event_jobs.window_top_groups_on_time):
         found = {(r.user_id, r["rank"]): r.page for r in job(spark, str(tmp_path)).collect()}
         assert found == {(1, 1): "b", (1, 2): "a", (2, 1): "c", (2, 2): "d"}
+
+
+def test_top_pages_shuffle_rows_once_before_grouping(spark, tmp_path, capsys):
+    """Nearly every page of a user's window has one event: no task may group them before the shuffle."""
+    rows = [
+        ("a", 1.0, 1, 5), ("a", 3.0, 1, 5), ("a", 3.0, 1, 5), ("b", math.nan, 1, 5), ("c", 9e18, 1, 5),
+        (None, 9.0, 1, 5), ("d", None, 1, 5), ("e", 9.0, None, 5), ("f", 9.0, 1, None), ("", -1.0, 2, -1),
+    ]
+    table = spark.createDataFrame(rows, "page string, duration double, user_id long, ts long")
+    table.selectExpr("*", "1L event_id", "1L seq", "timestamp'2025-06-02' ingest_ts").write.parquet(str(tmp_path / "page_events.parquet"))
+    top = event_jobs.window_top_groups(spark, str(tmp_path))
+    top.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")  # a plan is printed from its last step
+    found = {(r.user_id, r.window_start, r["rank"]): (r.page, r.n_events) for r in top.collect()}
+    starts = {1: (-20_000, -10_000, 0), 2: (-30_000, -20_000, -10_000)}
+    want = {(1, s, rank): page for s in starts[1] for rank, page in ((1, ("b", 1)), (2, ("c", 1)))}
+    assert found == want | {(2, s, 1): ("", 1) for s in starts[2]}
