@@ -171,10 +171,14 @@ def rows_where(df: DataFrame, cond: Column, columns: Sequence[str]) -> DataFrame
     return df.select(F.inline(F.coalesce(picked, F.array().cast(f"array<{df.select(F.struct(*columns)).schema[0].dataType.simpleString()}>"))))
 
 
-def split_parsed(df: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
+def split_parsed(df: DataFrame, parse: bool = True, **kwargs) -> tuple[DataFrame, DataFrame]:
     """Lenient parse: ``(parsed, quarantine)``.  The quarantine keeps the
-    rejected rows with their raw value and a reason."""
-    parsed = parse_event_records(df, keep_value=True, **kwargs)
+    rejected rows with their raw value and a reason.
+
+    Each of the two parses every row when it is used.  To parse once for both,
+    persist what ``parse_event_records`` gives with its values kept, and pass
+    that with ``parse=False``."""
+    parsed = parse_event_records(df, keep_value=True, **kwargs) if parse else df
     value_col = kwargs.get("value_col", "value")
     names = [n for n, _ in kwargs.get("schema", EVENT_FIELDS)]
     rest = [c for c in parsed.columns if c not in (value_col, "ok", *names)]

@@ -89,9 +89,8 @@ def start(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = batches.read(spark, root, "offsets", batch_id - 1) if batch_id else None
-        unseen = _unseen(batch, seen).persist()
-        good, bad = records.split_parsed(unseen)
-        good = good.persist()
+        parsed = records.parse_event_records(_unseen(batch, seen), keep_value=True).persist()
+        good, bad = records.split_parsed(parsed, parse=False)
         order = [F.col(c) for c in ("kafka_ts", *_PARTITION, "kafka_offset")]
         # One pass numbers the records and finds the newest time up to each.
         placed = running(good, [], order, F.unix_micros("kafka_ts"), {"place": ("count", F.lit(1)), "newest": ("max", "ts")})
@@ -131,12 +130,11 @@ def start(
             batches.write(still_open, root, "open", batch_id)
             batches.write(lateness.late_rows(classified).drop("place", "lateness_class"), root, "late", batch_id)
             batches.write(bad, root, "rejected", batch_id)
-            batches.write(_stretches(unseen, seen, in_order), root, "offsets", batch_id)
+            batches.write(_stretches(parsed, seen, in_order), root, "offsets", batch_id)
             batches.write_clock(spark, root, batch_id, newest)
         finally:
             classified.unpersist()
-            good.unpersist()
-            unseen.unpersist()
+            parsed.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
     if trigger:

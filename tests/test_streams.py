@@ -350,6 +350,32 @@ def test_window_reports_take_offsets_in_any_order(spark, data_root):
     assert {(r.topic, r.kafka_partition, r.first_offset) for r in kept} == firsts and len(kept) == len(firsts)
 
 
+def test_window_reports_parse_each_record_once(spark, tmp_path, monkeypatch, capsys):
+    """Good and rejected records come from one parse.  The records are made up for the test."""
+    from eventide.streaming import batches, reports
+
+    values = ["1,5000,7,fire,1.5", "1,5000,7,fire,1.5", "2,6000,7,,2", None, "", "3,x,7,home,1", "4,7000,7", "5,8000,8,home,NaN,more"]
+    rows = [("page-log", 0, max(1, i), value) for i, value in enumerate(values)]
+    table = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string")
+    table.withColumn("kafka_ts", F.timestamp_seconds("kafka_offset")).write.parquet(str(tmp_path / "in" / "part-0"))
+    write = batches.write
+
+    def explained(df, root, part, batch_id):
+        if part == "rejected":
+            df.explain()
+        write(df, root, part, batch_id)
+
+    monkeypatch.setattr(batches, "write", explained)
+    root, schema = str(tmp_path / "out"), spark.read.parquet(str(tmp_path / "in" / "part-0")).schema
+    reports.start(_stream(spark, str(tmp_path / "in"), schema), root, F.col("page") == "fire", trigger={"availableNow": True}).awaitTermination()
+    after_reading, kept, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert kept and "RLIKE" not in after_reading  # a plan is printed from its last step
+    found = {(r.user_id, r.kind, r.n_events) for r in reports.read_reports(spark, root).collect()}
+    assert found == {(7, "early", 1), (7, "on_time", 2), (8, "on_time", 1)}
+    rejected = {(r.value, r.reason) for r in batches.read_done(spark, root, "rejected").collect()}
+    assert rejected == {(None, "null value")} | {(value, "does not parse") for value in ("", "3,x,7,home,1", "4,7000,7")}
+
+
 def test_record_ingest_resumes_without_loss_or_duplicates(spark, data_root):
     from eventide.plans import record_jobs
     from eventide.streaming import jobs
